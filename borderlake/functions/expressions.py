@@ -108,7 +108,7 @@ def parse_date(c: str | Column, pattern: str, digits: int | None = 8) -> Column:
     With ``digits`` set, the text must be exactly that many digits.
     """
     col = _col(c)
-    parsed = F.try_to_date(col, F.lit(pattern))
+    parsed = F.try_to_date(col, pattern)
     if digits is None:
         return parsed
     return F.when(col.rlike(f"^[0-9]{{{digits}}}$"), parsed)

@@ -23,6 +23,7 @@ from borderlake.plans.sql_text import (
     CLEANED_CTE,
     VISA_SQL,
     day_sql,
+    nan_sql,
     with_ctes,
 )
 from borderlake.schemas import ADMISSIONS_SCHEMA, AIRPORT_CODES_SCHEMA, RAW_SCHEMAS
@@ -81,7 +82,7 @@ def _missing_union(table: str, schema, with_pct: bool) -> str:
     parts = []
     for f in schema.fields:
         q = f'"{f.name}"'
-        miss = f"{q} IS NULL OR isnan({q})" if f.dataType.typeName() == "double" else f"{q} IS NULL"
+        miss = f"{q} IS NULL OR {nan_sql(q)}" if f.dataType.typeName() == "double" else f"{q} IS NULL"
         parts.append(
             f"SELECT '{f.name}' AS column_name, CAST(count(*) FILTER (WHERE {miss}) AS BIGINT) AS missing_count, "
             f"CAST(count(*) AS BIGINT) AS total_rows FROM {table}"
@@ -115,7 +116,7 @@ def drop_missing_in_subset(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 DROP_MISSING_IN_SUBSET_SQL = (
-    "SELECT * FROM admissions WHERE depdate IS NOT NULL AND NOT isnan(depdate) "
+    f"SELECT * FROM admissions WHERE depdate IS NOT NULL AND NOT {nan_sql('depdate')} "
     "AND i94addr IS NOT NULL AND gender IS NOT NULL"
 )
 
@@ -265,7 +266,7 @@ def _value_profile_sql() -> str:
     for f in ADMISSIONS_SCHEMA.fields:
         q = f'"{f.name}"'
         if f.dataType.typeName() == "double":
-            pres = f"{q} IS NOT NULL AND NOT isnan({q})"
+            pres = f"{q} IS NOT NULL AND NOT {nan_sql(q)}"
             fmt = "CASE WHEN v = floor(v) THEN CAST(CAST(v AS BIGINT) AS VARCHAR) ELSE CAST(v AS VARCHAR) END"
             parts.append(
                 f"SELECT '{f.name}' AS column_name, CAST(count(*) AS BIGINT) AS present, "

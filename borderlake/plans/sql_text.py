@@ -13,23 +13,32 @@ from borderlake.schemas import ADMISSIONS_SCHEMA, ADMISSIONS_SPARSE_COLUMNS
 from pyspark.sql import types as T
 
 
+def nan_sql(x: str) -> str:
+    """NaN test that reads the value itself.
+
+    DuckDB folds ``isnan`` to false when a Parquet file's column statistics
+    leave NaN out, so the test goes through the value's text instead.
+    """
+    return f"(CAST({x} AS VARCHAR) ILIKE '%nan')"
+
+
 def day_sql(x: str) -> str:
     """Date of a day number counted from 1960-01-01 (NULL for NULL, NaN, 0 or out of range)."""
     return (
-        f"CASE WHEN {x} IS NULL OR isnan({x}) OR {x} = 0 OR {x} < -715509 OR {x} > 2936549 "
+        f"CASE WHEN {x} IS NULL OR {nan_sql(x)} OR {x} = 0 OR {x} < -715509 OR {x} > 2936549 "
         f"THEN NULL ELSE CAST(DATE '1960-01-01' + CAST(floor({x}) AS INTEGER) AS DATE) END"
     )
 
 
 def whole_sql(x: str, to: str = "INTEGER") -> str:
     """A double as an integer, dropping the fraction; NULL for NULL or NaN."""
-    return f"CASE WHEN {x} IS NULL OR isnan({x}) THEN NULL ELSE TRY_CAST(trunc({x}) AS {to}) END"
+    return f"CASE WHEN {x} IS NULL OR {nan_sql(x)} THEN NULL ELSE TRY_CAST(trunc({x}) AS {to}) END"
 
 
 def code_text_sql(x: str) -> str:
     """A numeric code as whole-number text ('101'); NULL for NULL or NaN."""
     return (
-        f"CASE WHEN {x} IS NULL OR isnan({x}) THEN NULL WHEN {x} = floor({x}) "
+        f"CASE WHEN {x} IS NULL OR {nan_sql(x)} THEN NULL WHEN {x} = floor({x}) "
         f"THEN CAST(TRY_CAST({x} AS BIGINT) AS VARCHAR) ELSE CAST({x} AS VARCHAR) END"
     )
 
@@ -37,7 +46,7 @@ def code_text_sql(x: str) -> str:
 def _present(name: str, dtype: T.DataType) -> str:
     q = f'"{name}"'
     if isinstance(dtype, T.DoubleType):
-        return f"{q} IS NOT NULL AND NOT isnan({q})"
+        return f"{q} IS NOT NULL AND NOT {nan_sql(q)}"
     return f"{q} IS NOT NULL"
 
 
@@ -114,7 +123,7 @@ CLEAN_DEMOGRAPHICS_CTE = (
     "number_of_veterans ASC NULLS LAST, foreign_born ASC NULLS LAST, average_household_size ASC NULLS LAST, "
     "\"count\" ASC NULLS LAST) AS rn FROM city_demographics WHERE male_population IS NOT NULL "
     "AND female_population IS NOT NULL AND number_of_veterans IS NOT NULL AND foreign_born IS NOT NULL "
-    "AND average_household_size IS NOT NULL AND NOT isnan(average_household_size)) WHERE rn = 1)"
+    f"AND average_household_size IS NOT NULL AND NOT {nan_sql('average_household_size')}) WHERE rn = 1)"
 )
 
 
