@@ -83,6 +83,20 @@ def resolve_collapsed_ports(spark: SparkSession, source_dir: str) -> DataFrame:
     return labels.resolve_collapsed_ports(tables.code_labels(spark, source_dir))
 
 
+RESOLVE_COLLAPSED_PORTS_SQL = "WITH RECURSIVE " + LABELS_CTE + (
+    ", ports AS (SELECT code, label, code_class FROM classified WHERE list_name = 'admprtl'), "
+    "retired AS (SELECT code AS port_code, trim(CASE WHEN regexp_extract(label, '\\(([^)]*)\\)', 1) <> '' "
+    "THEN regexp_extract(label, '\\(([^)]*)\\)', 1) ELSE regexp_extract(label, '(?i)\\binto\\s+([^\\s,;()]+)', 1) END) "
+    "AS succ FROM ports WHERE code_class = 'collapsed'), "
+    "chain(port_code, succ, depth) AS (SELECT port_code, succ, 0 FROM retired UNION ALL "
+    "SELECT c.port_code, r.succ, c.depth + 1 FROM chain c JOIN retired r ON c.succ = r.port_code "
+    "WHERE c.depth < 32 AND r.succ <> c.port_code) "
+    "SELECT x.port_code, x.succ AS successor_code, p.label AS successor_label FROM (SELECT port_code, succ, "
+    "row_number() OVER (PARTITION BY port_code ORDER BY depth DESC) AS rn FROM chain) x "
+    "LEFT JOIN ports p ON x.succ = p.code WHERE x.rn = 1"
+)
+
+
 def port_location(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each port label split into place and validated state code."""
     return labels.port_location(tables.code_labels(spark, source_dir))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from borderlake.operators import analytics, star
+from borderlake.operators.approx import heavy_hitters, stratified_sample
 from borderlake.plans import tables
 from borderlake.plans.sql_text import (
     AIRPORTS_CTE,
@@ -306,3 +307,24 @@ AGE_BAND_BY_VISA_SQL = STAR + (
     "SELECT CASE WHEN age BETWEEN 0 AND 120 THEN CAST(floor(age / 10) * 10 AS INTEGER) END AS age_band, sex, visa_desc, "
     "CAST(count(*) AS BIGINT) AS travellers FROM immigrants GROUP BY 1, 2, 3"
 )
+
+
+# Carriers holding at least this share of records are reported.
+TOP_AIRLINE_SHARE = 0.01
+
+
+def approx_top_airlines(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Carriers with at least 1 percent of records, found in one pass with bounded memory."""
+    return heavy_hitters(tables.admissions(spark, source_dir), "airline", TOP_AIRLINE_SHARE)
+
+
+# Sampling probability per visa stratum (codes 1, 2, 3; every other value shares the default).
+VISA_SAMPLE_FRACTIONS = {1.0: 0.01, 2.0: 0.01, 3.0: 0.01}
+OTHER_VISA_FRACTION = 0.01
+SAMPLE_SEED = 20160401
+
+
+def stratified_sample_by_visa(spark: SparkSession, source_dir: str) -> DataFrame:
+    """A repeatable one-percent sample of admission records from each visa purpose."""
+    df = tables.admissions(spark, source_dir)
+    return stratified_sample(df, F.col("i94visa"), VISA_SAMPLE_FRACTIONS, OTHER_VISA_FRACTION, SAMPLE_SEED)
