@@ -169,39 +169,34 @@ def resolve_collapsed_ports(labels: DataFrame, max_hops: int = 32) -> DataFrame:
 
     The successor is the code in the first parentheses of the label, else the
     word after 'into'.  When a successor is itself retired the chain is
-    followed, one self-join per hop, until it reaches a port that is not; the
-    list is bounded by the file, so every join is a broadcast of a few rows.
+    followed one hop per step, until no successor is retired (or would lead
+    back to the port itself).  The port list is bounded by the file; it and
+    each step are checkpointed, so every step reads a few stored rows instead
+    of re-parsing the file and replaying earlier steps.
     """
-    ports = classify_codes(labels.where(F.col("list_name") == PORT_LIST))
+    ports = classify_codes(labels.where(F.col("list_name") == PORT_LIST)).checkpoint(eager=True)
     in_parens = F.regexp_extract("label", r"\(([^)]*)\)", 1)
     after_into = F.regexp_extract("label", r"(?i)\binto\s+([^\s,;()]+)", 1)
     retired = ports.where(F.col("code_class") == "collapsed").select(
         F.col("code").alias("port_code"),
         F.trim(F.when(in_parens != "", in_parens).otherwise(after_into)).alias("successor_code"),
     )
-    status = ports.select(
-        F.col("code").alias("s_code"), F.col("label").alias("s_label"),
-        F.col("code_class").alias("s_class"),
-    )
     nxt = retired.select(F.col("port_code").alias("n_code"), F.col("successor_code").alias("n_succ"))
-    chain = retired.withColumn("__hops", F.lit(0))
+    chain = retired
     for _ in range(max_hops):
-        step = chain.join(F.broadcast(nxt), chain.successor_code == nxt.n_code, "left")
-        moved = F.col("n_succ").isNotNull() & (F.col("n_succ") != F.col("port_code"))
-        chain = step.select(
+        step = chain.join(F.broadcast(nxt), chain["successor_code"] == nxt["n_code"], "left")
+        moves = F.col("n_succ").isNotNull() & (F.col("n_succ") != F.col("port_code"))
+        stepped = step.select(
             "port_code",
-            F.when(moved, F.col("n_succ")).otherwise(F.col("successor_code")).alias("successor_code"),
-            (F.col("__hops") + moved.cast("int")).alias("__hops"),
-        )
-        # The chain has ended when no successor is itself retired.
-        if not chain.join(F.broadcast(nxt), chain.successor_code == nxt.n_code, "left_semi") \
-                .where(F.col("successor_code") != F.col("port_code")).limit(1).collect():
+            F.when(moves, F.col("n_succ")).otherwise(F.col("successor_code")).alias("successor_code"),
+            moves.alias("moved"),
+        ).checkpoint(eager=True)
+        chain = stepped.select("port_code", "successor_code")
+        if not stepped.where("moved").take(1):
             break
-    chain = chain.drop("__hops")
-    named = chain.join(
-        F.broadcast(status), chain.successor_code == status.s_code, "left"
-    )
-    return named.select("port_code", "successor_code", F.col("s_label").alias("successor_label"))
+    status = ports.select(F.col("code").alias("s_code"), F.col("label").alias("successor_label"))
+    named = chain.join(F.broadcast(status), chain["successor_code"] == status["s_code"], "left")
+    return named.select("port_code", "successor_code", "successor_label")
 
 
 def port_location(labels: DataFrame) -> DataFrame:

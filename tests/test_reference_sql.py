@@ -1,0 +1,58 @@
+"""Every job that has reference SQL returns what the SQL returns (DuckDB over the same tables).
+
+Jobs and their SQL are paired by name: job ``foo`` in a plans module has
+reference SQL ``FOO_SQL`` in the same module.
+"""
+
+from __future__ import annotations
+
+import math
+import os
+from collections import Counter
+
+import duckdb
+import pytest
+
+from borderlake.plans import cleaning_jobs, label_jobs, lake_jobs, report_jobs, stream_jobs
+
+MODULES = [cleaning_jobs, label_jobs, lake_jobs, report_jobs, stream_jobs]
+TABLES = ["admissions", "airport_codes", "city_demographics", "code_label_lines"]
+
+
+def _pairs():
+    out = []
+    for mod in MODULES:
+        for name, value in vars(mod).items():
+            if name.endswith("_SQL") and isinstance(value, str):
+                job = name[: -len("_SQL")].lower()
+                if callable(getattr(mod, job, None)):
+                    out.append((job, getattr(mod, job), value))
+    return sorted(out, key=lambda t: t[0])
+
+
+PAIRS = _pairs()
+
+
+def _norm(v):
+    if isinstance(v, float):
+        return "NaN" if math.isnan(v) else round(v, 9)
+    return v
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+@pytest.mark.parametrize("job,fn,sql", PAIRS, ids=[p[0] for p in PAIRS])
+def test_job_matches_reference_sql(spark, data_root, folder, job, fn, sql):
+    src = os.path.join(data_root, folder)
+    con = duckdb.connect()
+    for t in TABLES:
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{src}/{t}.parquet')")
+    rel = con.sql(sql)
+    want = Counter(tuple(_norm(x) for x in r) for r in rel.fetchall())
+    df = fn(spark, src)
+    got = Counter(tuple(_norm(x) for x in r) for r in df.collect())
+    assert df.columns == rel.columns
+    assert got == want
+
+
+def test_every_registered_sql_has_a_job():
+    assert len(PAIRS) >= 55
