@@ -225,13 +225,14 @@ def register_views(spark: SparkSession, root: str, specs=LAKE_TABLES) -> list[st
 
 
 def _star(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
+    st = tables.Star(spark, source_dir)
     return {
-        "i94_fact": tables.fact(spark, source_dir),
-        "immigrants": tables.immigrants(spark, source_dir),
-        "airports": tables.airports(spark, source_dir),
-        "demographics": tables.demographics(spark, source_dir),
-        "arrivals": tables.arrivals(spark, source_dir),
-        "departures": tables.departures(spark, source_dir),
+        "i94_fact": st.fact,
+        "immigrants": st.immigrants,
+        "airports": st.airports,
+        "demographics": st.demographics,
+        "arrivals": st.arrivals,
+        "departures": st.departures,
     }
 
 

@@ -37,7 +37,8 @@ STATE_POPULATION_CTE = (
 
 def join_immigrants(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every fact row with the attributes of each traveller row of its cicid."""
-    return star.join_immigrants(tables.fact(spark, source_dir), tables.immigrants(spark, source_dir))
+    st = tables.Star(spark, source_dir)
+    return star.join_immigrants(st.fact, st.immigrants)
 
 
 JOIN_IMMIGRANTS_SQL = STAR + (
@@ -48,7 +49,8 @@ JOIN_IMMIGRANTS_SQL = STAR + (
 
 def join_arrivals(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every fact row with the calendar parts of its arrival date."""
-    return star.join_arrivals(tables.fact(spark, source_dir), tables.arrivals(spark, source_dir))
+    st = tables.Star(spark, source_dir)
+    return star.join_arrivals(st.fact, st.arrivals)
 
 
 JOIN_ARRIVALS_SQL = STAR + (
@@ -59,7 +61,8 @@ JOIN_ARRIVALS_SQL = STAR + (
 
 def join_departures(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every fact row with the calendar parts of its departure date."""
-    return star.join_departures(tables.fact(spark, source_dir), tables.departures(spark, source_dir))
+    st = tables.Star(spark, source_dir)
+    return star.join_departures(st.fact, st.departures)
 
 
 JOIN_DEPARTURES_SQL = STAR + (
@@ -97,25 +100,25 @@ def star_aggregate(spark: SparkSession, source_dir: str) -> DataFrame:
     joined, the filter (air arrivals) applies to joined rows, then one grouped
     aggregate runs.
     """
+    st = tables.Star(spark, source_dir)
     return star.star_aggregate(
-        tables.fact(spark, source_dir),
+        st.fact,
         by=["arr_year", "arr_month", "visa_desc", "airport_type"],
         measures={
             "admissions": F.count(F.lit(1)),
             "travellers": F.count_distinct("cicid"),
         },
         where=F.col("mode") == 1,
-        immigrants=tables.immigrants(spark, source_dir),
-        arrivals=tables.arrivals(spark, source_dir),
-        airports=tables.airports(spark, source_dir),
+        immigrants=st.immigrants,
+        arrivals=st.arrivals,
+        airports=st.airports,
     )
 
 
 def monthly_admissions_by_visa(spark: SparkSession, source_dir: str) -> DataFrame:
     """Admissions per arrival year and month by visa purpose."""
-    return analytics.monthly_admissions_by_visa(
-        tables.fact(spark, source_dir), tables.immigrants(spark, source_dir), tables.arrivals(spark, source_dir)
-    )
+    st = tables.Star(spark, source_dir)
+    return analytics.monthly_admissions_by_visa(st.fact, st.immigrants, st.arrivals)
 
 
 MONTHLY_ADMISSIONS_BY_VISA_SQL = STAR + (
@@ -141,9 +144,8 @@ ARRIVALS_BY_PORT_MONTH_SQL = (
 
 def arrivals_by_origin_country(spark: SparkSession, source_dir: str) -> DataFrame:
     """Admissions per origin country and visa purpose, with the country's name and code class."""
-    return analytics.arrivals_by_origin_country(
-        tables.fact(spark, source_dir), tables.immigrants(spark, source_dir), tables.code_labels(spark, source_dir)
-    )
+    st = tables.Star(spark, source_dir)
+    return analytics.arrivals_by_origin_country(st.fact, st.immigrants, st.code_labels)
 
 
 ARRIVALS_BY_ORIGIN_COUNTRY_SQL = STAR.rstrip() + ", " + LABELS_CTE + (
@@ -178,7 +180,8 @@ STAYS_CTE = (
 
 def stay_length_by_visa(spark: SparkSession, source_dir: str) -> DataFrame:
     """Stay length summary (count, excluded, min, max, mean, lower median) per visa purpose."""
-    return analytics.stay_length_by_visa(tables.fact(spark, source_dir), tables.immigrants(spark, source_dir))
+    st = tables.Star(spark, source_dir)
+    return analytics.stay_length_by_visa(st.fact, st.immigrants)
 
 
 STAY_LENGTH_BY_VISA_SQL = STAR.rstrip() + ", " + STAYS_CTE + (
@@ -190,12 +193,14 @@ STAY_LENGTH_BY_VISA_SQL = STAR.rstrip() + ", " + STAYS_CTE + (
 
 def approx_stay_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
     """Approximate stay quartiles and 90th/99th percentiles per visa purpose."""
-    return analytics.approx_stay_quantiles(tables.fact(spark, source_dir), tables.immigrants(spark, source_dir))
+    st = tables.Star(spark, source_dir)
+    return analytics.approx_stay_quantiles(st.fact, st.immigrants)
 
 
 def overstay_candidates(spark: SparkSession, source_dir: str) -> DataFrame:
     """Records that left after their admitted-until date, or had not left by the end of the data."""
-    return analytics.overstay_candidates(tables.fact(spark, source_dir), tables.immigrants(spark, source_dir))
+    st = tables.Star(spark, source_dir)
+    return analytics.overstay_candidates(st.fact, st.immigrants)
 
 
 OVERSTAY_CANDIDATES_SQL = STAR.rstrip() + (

@@ -1,13 +1,76 @@
-"""Inputs of the jobs: delivered tables under their declared schemas, and the star built from them."""
+"""Inputs of the jobs: delivered tables under their declared schemas, and the star built from them.
+
+A ``Star`` reads each delivered table once and builds each lake table once,
+so a job that needs the fact, the travellers and a calendar plans one read
+and one cleaning of the records.  The calendars are taken from the fact's
+date columns: every cleaned record has a fact row carrying its converted
+dates, so the two hold the same dates, and Spark reuses the fact's shuffle
+instead of scanning the records again.
+"""
 
 from __future__ import annotations
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame, SparkSession
 
 from borderlake.operators import cleaning, labels, modeling
 from borderlake.sources.readers import read_raw
 
 
+class Star:
+    """The delivered tables of one source folder and the star schema built from them."""
+
+    def __init__(self, spark: SparkSession, source_dir: str):
+        self.spark = spark
+        self.source_dir = source_dir
+
+    @cached_property
+    def admissions(self) -> DataFrame:
+        return read_raw(self.spark, self.source_dir, "admissions")
+
+    @cached_property
+    def airport_codes(self) -> DataFrame:
+        return read_raw(self.spark, self.source_dir, "airport_codes")
+
+    @cached_property
+    def city_demographics(self) -> DataFrame:
+        return read_raw(self.spark, self.source_dir, "city_demographics")
+
+    @cached_property
+    def code_labels(self) -> DataFrame:
+        """The parsed code-label file (list_name, code, label)."""
+        return labels.parse_code_labels(read_raw(self.spark, self.source_dir, "code_label_lines"))
+
+    @cached_property
+    def cleaned(self) -> DataFrame:
+        return cleaning.clean_immigration(self.admissions)
+
+    @cached_property
+    def fact(self) -> DataFrame:
+        return modeling.build_fact_i94(self.cleaned)
+
+    @cached_property
+    def immigrants(self) -> DataFrame:
+        return modeling.build_dim_immigrants(self.cleaned)
+
+    @cached_property
+    def arrivals(self) -> DataFrame:
+        return modeling.calendar_from_fact(self.fact, "arr_date", "arrdate")
+
+    @cached_property
+    def departures(self) -> DataFrame:
+        return modeling.calendar_from_fact(self.fact, "dep_date", "depdate")
+
+    @cached_property
+    def airports(self) -> DataFrame:
+        return modeling.build_dim_airports(cleaning.clean_airports(self.airport_codes))
+
+    @cached_property
+    def demographics(self) -> DataFrame:
+        return modeling.build_dim_demographics(cleaning.clean_demographics(self.city_demographics))
+
+
 def admissions(spark: SparkSession, source_dir: str) -> DataFrame:
     return read_raw(spark, source_dir, "admissions")
 
@@ -22,32 +85,34 @@ def city_demographics(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def code_labels(spark: SparkSession, source_dir: str) -> DataFrame:
     """The parsed code-label file (list_name, code, label)."""
-    return labels.parse_code_labels(read_raw(spark, source_dir, "code_label_lines"))
+    return Star(spark, source_dir).code_labels
 
 
 def cleaned_admissions(spark: SparkSession, source_dir: str) -> DataFrame:
-    return cleaning.clean_immigration(admissions(spark, source_dir))
+    return Star(spark, source_dir).cleaned
 
 
 def fact(spark: SparkSession, source_dir: str) -> DataFrame:
-    return modeling.build_fact_i94(cleaned_admissions(spark, source_dir))
+    return Star(spark, source_dir).fact
 
 
 def immigrants(spark: SparkSession, source_dir: str) -> DataFrame:
-    return modeling.build_dim_immigrants(cleaned_admissions(spark, source_dir))
+    return Star(spark, source_dir).immigrants
 
 
 def arrivals(spark: SparkSession, source_dir: str) -> DataFrame:
-    return modeling.build_dim_arrivals(cleaned_admissions(spark, source_dir))
+    """Arrival calendar built from the cleaned records' own arrival dates."""
+    return modeling.build_dim_arrivals(Star(spark, source_dir).cleaned)
 
 
 def departures(spark: SparkSession, source_dir: str) -> DataFrame:
-    return modeling.build_dim_departures(cleaned_admissions(spark, source_dir))
+    """Departure calendar built from the cleaned records' own departure dates."""
+    return modeling.build_dim_departures(Star(spark, source_dir).cleaned)
 
 
 def airports(spark: SparkSession, source_dir: str) -> DataFrame:
-    return modeling.build_dim_airports(cleaning.clean_airports(airport_codes(spark, source_dir)))
+    return Star(spark, source_dir).airports
 
 
 def demographics(spark: SparkSession, source_dir: str) -> DataFrame:
-    return modeling.build_dim_demographics(cleaning.clean_demographics(city_demographics(spark, source_dir)))
+    return Star(spark, source_dir).demographics
