@@ -45,6 +45,28 @@ def present(c: str | Column, data_type: T.DataType) -> Column:
     return col.isNotNull()
 
 
+def quote(name: str) -> str:
+    """A column name quoted for Spark SQL text."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+def present_sql(name: str, data_type: T.DataType) -> str:
+    """SQL text of :func:`present` for one column (one expression, parsed once by Spark)."""
+    q = quote(name)
+    if isinstance(data_type, (T.DoubleType, T.FloatType)):
+        return f"({q} IS NOT NULL AND NOT isnan({q}))"
+    return f"{q} IS NOT NULL"
+
+
+def epoch_days_to_date_sql(x: str, zero_is_missing: bool = True) -> str:
+    """SQL text of :func:`epoch_days_to_date` over column ``x``."""
+    q = quote(x)
+    ok = f"{q} IS NOT NULL AND NOT isnan({q}) AND {q} >= {MIN_DAY} AND {q} <= {MAX_DAY}"
+    if zero_is_missing:
+        ok += f" AND {q} != 0"
+    return f"CASE WHEN {ok} THEN date_add(DATE'{EPOCH}', CAST(floor({q}) AS INT)) END"
+
+
 def epoch_days_to_date(c: str | Column, zero_is_missing: bool = True) -> Column:
     """Date of a day number counted from 1960-01-01, fractions rounded down.
 

@@ -9,12 +9,10 @@ on doubles) rather than ``na.drop`` so the NULL tests reach the Parquet scan.
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from borderlake.functions.expressions import is_missing, percentage, present
+from borderlake.functions.expressions import is_missing, percentage, present_sql
 from borderlake.schemas import (
     ADMISSIONS_SPARSE_COLUMNS,
     AIRPORTS_UNUSED_COLUMNS,
@@ -29,7 +27,11 @@ def drop_columns(df: DataFrame, *names: str) -> DataFrame:
 
 
 def all_present(df: DataFrame, subset: Iterable[str] | None = None) -> Column:
-    """Predicate: none of the columns is NULL, and no double among them is NaN."""
+    """Predicate: none of the columns is NULL, and no double among them is NaN.
+
+    Built as one SQL expression: ``c IS NOT NULL`` for every column, plus
+    ``NOT isnan(c)`` for floating columns.
+    """
     types = {f.name: f.dataType for f in df.schema.fields}
     names = list(types) if subset is None else list(subset)
     unknown = [n for n in names if n not in types]
@@ -37,7 +39,7 @@ def all_present(df: DataFrame, subset: Iterable[str] | None = None) -> Column:
         raise ValueError(f"not columns of the table: {unknown}")
     if not names:
         return F.lit(True)
-    return reduce(lambda a, b: a & b, [present(F.col(f"`{n}`"), types[n]) for n in names])
+    return F.expr(" AND ".join(present_sql(n, types[n]) for n in names))
 
 
 def drop_incomplete_rows(df: DataFrame) -> DataFrame:

@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 from borderlake.functions.expressions import (
     decode_visa,
     epoch_days_to_date,
+    epoch_days_to_date_sql,
     split_coordinates,
     surrogate_key,
-    whole_number,
 )
 from borderlake.schemas import (
     AIRPORTS,
@@ -30,44 +30,48 @@ from borderlake.schemas import (
 )
 
 
-def fact_columns(df: DataFrame) -> list[Column]:
-    """The 15 fact columns computed from admission columns (no filtering)."""
+def fact_columns(df: DataFrame | None = None) -> list[Column]:
+    """The 15 fact columns computed from admission columns (no filtering).
+
+    Written as SQL expressions: each is parsed once by Spark, which keeps
+    plan construction cheap; the result is the same native expression tree.
+    """
     return [
-        whole_number("cicid", "bigint").alias("cicid"),
-        whole_number("i94yr").alias("year"),
-        F.col("i94port").alias("port_of_entry"),
-        epoch_days_to_date("arrdate").alias("arr_date"),
-        whole_number("i94mode").alias("mode"),
-        F.col("i94addr").alias("arrival_state"),
-        epoch_days_to_date("depdate").alias("dep_date"),
-        F.col("dtadfile").alias("dtad_file"),
-        F.col("entdepa").alias("arr_flag"),
-        F.col("entdepd").alias("dep_flag"),
-        F.col("matflag").alias("match_flag"),
-        F.col("airline"),
-        whole_number("admnum", "bigint").alias("adm_num"),
-        F.col("fltno").alias("flight_num"),
-        whole_number("i94mon").alias("i94_month"),
+        F.expr("try_cast(cicid AS BIGINT) AS cicid"),
+        F.expr("try_cast(i94yr AS INT) AS year"),
+        F.expr("i94port AS port_of_entry"),
+        F.expr(f"{epoch_days_to_date_sql('arrdate')} AS arr_date"),
+        F.expr("try_cast(i94mode AS INT) AS mode"),
+        F.expr("i94addr AS arrival_state"),
+        F.expr(f"{epoch_days_to_date_sql('depdate')} AS dep_date"),
+        F.expr("dtadfile AS dtad_file"),
+        F.expr("entdepa AS arr_flag"),
+        F.expr("entdepd AS dep_flag"),
+        F.expr("matflag AS match_flag"),
+        F.expr("airline"),
+        F.expr("try_cast(admnum AS BIGINT) AS adm_num"),
+        F.expr("fltno AS flight_num"),
+        F.expr("try_cast(i94mon AS INT) AS i94_month"),
     ]
 
 
 def build_fact_i94(cleaned: DataFrame) -> DataFrame:
     """Admissions fact: 15 renamed and converted columns, one row per distinct combination."""
-    return cleaned.select(*fact_columns(cleaned)).distinct().select(*I94_FACT.columns)
+    return cleaned.select(*fact_columns()).distinct().select(*I94_FACT.columns)
 
 
 def immigrant_columns() -> list[Column]:
     """The nine traveller columns computed from admission columns."""
     return [
-        whole_number("cicid", "bigint").alias("cicid"),
-        whole_number("biryear").alias("birth_year"),
-        whole_number("i94bir").alias("age"),
-        F.col("gender").alias("sex"),
-        whole_number("i94cit").alias("birth_country"),
-        whole_number("i94res").alias("res_country"),
-        F.col("visatype").alias("visa_type"),
+        F.expr("try_cast(cicid AS BIGINT) AS cicid"),
+        F.expr("try_cast(biryear AS INT) AS birth_year"),
+        F.expr("try_cast(i94bir AS INT) AS age"),
+        F.expr("gender AS sex"),
+        F.expr("try_cast(i94cit AS INT) AS birth_country"),
+        F.expr("try_cast(i94res AS INT) AS res_country"),
+        F.expr("visatype AS visa_type"),
         decode_visa("i94visa").alias("visa_desc"),
-        F.col("dtaddto").alias("valid_till_date"),
+        F.expr("dtaddto AS valid_till_date"),
     ]
 
 

@@ -21,10 +21,17 @@ from borderlake.schemas import RAW_SCHEMAS
 
 @dataclass
 class Ingested:
-    """Rows that fit the declared schema, and the rows set aside (stored form)."""
+    """Rows that fit the declared schema, and the rows set aside (stored form).
+
+    ``misfits`` is None when every stored column already has its declared
+    type, so no row can fail to fit.
+    """
 
     rows: DataFrame
-    misfits: DataFrame
+    misfits: DataFrame | None
+
+    def misfit_count(self) -> int:
+        return 0 if self.misfits is None else self.misfits.count()
 
 
 def table_path(source_dir: str, name: str) -> str:
@@ -48,10 +55,13 @@ def read_source(
     """
     if fmt == "parquet":
         stored = spark.read.options(**options).parquet(path)
-        missing = [n for n in schema.names if n not in stored.columns]
+        stored_fields = {f.name: f.dataType for f in stored.schema.fields}
+        missing = [n for n in schema.names if n not in stored_fields]
         if missing:
             raise ValueError(f"declared columns absent from {path}: {missing}")
-        stored = stored.select(*[F.col(f"`{n}`") for n in schema.names])
+        if all(stored_fields[f.name] == f.dataType for f in schema.fields):
+            return Ingested(stored.selectExpr(*[f"`{n}`" for n in schema.names]), None)
+        stored = stored.selectExpr(*[f"`{n}`" for n in schema.names])
     else:
         as_text = T.StructType([T.StructField(f.name, T.StringType(), True) for f in schema.fields])
         stored = spark.read.format(fmt).schema(as_text).options(**options).load(path)
@@ -67,7 +77,7 @@ def read_source(
         converted.append(value.alias(f.name))
         fits.append(src.isNull() | value.isNotNull())
     if not fits:
-        return Ingested(stored, spark.createDataFrame([], stored.schema))
+        return Ingested(stored, None)
     ok = reduce(lambda a, b: a & b, fits)
     flag = "__fits"
     tagged = stored.withColumn(flag, ok)
