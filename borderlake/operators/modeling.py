@@ -55,9 +55,21 @@ def fact_columns(df: DataFrame | None = None) -> list[Column]:
     ]
 
 
-def build_fact_i94(cleaned: DataFrame) -> DataFrame:
+def _distinct(df: DataFrame, cluster_by: str | None) -> DataFrame:
+    """Distinct rows; with ``cluster_by`` the rows are first hash-partitioned on that column.
+
+    A hash partitioning on one output column already places equal rows
+    together, so the distinct needs no second shuffle, and later joins or
+    aggregates keyed by that column reuse the partitioning.
+    """
+    if cluster_by is None:
+        return df.distinct()
+    return df.repartition(cluster_by).distinct()
+
+
+def build_fact_i94(cleaned: DataFrame, cluster_by: str | None = None) -> DataFrame:
     """Admissions fact: 15 renamed and converted columns, one row per distinct combination."""
-    return cleaned.select(*fact_columns()).distinct().select(*I94_FACT.columns)
+    return _distinct(cleaned.select(*fact_columns()), cluster_by).select(*I94_FACT.columns)
 
 
 def immigrant_columns() -> list[Column]:
@@ -75,9 +87,9 @@ def immigrant_columns() -> list[Column]:
     ]
 
 
-def build_dim_immigrants(cleaned: DataFrame) -> DataFrame:
+def build_dim_immigrants(cleaned: DataFrame, cluster_by: str | None = None) -> DataFrame:
     """Traveller dimension: one row per distinct traveller attribute combination."""
-    return cleaned.select(*immigrant_columns()).distinct().select(*IMMIGRANTS.columns)
+    return _distinct(cleaned.select(*immigrant_columns()), cluster_by).select(*IMMIGRANTS.columns)
 
 
 def build_dim_airports(cleaned_airports: DataFrame) -> DataFrame:

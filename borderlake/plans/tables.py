@@ -2,7 +2,10 @@
 
 A ``Star`` reads each delivered table once and builds each lake table once,
 so a job that needs the fact, the travellers and a calendar plans one read
-and one cleaning of the records.  The calendars are taken from the fact's
+and one cleaning of the records.  The fact and the travellers are both
+hash-partitioned on cicid before their distinct: their join, and any count
+keyed by cicid, then reuse that one shuffle, and a hot port is spread over
+every task by the record id.  The calendars are taken from the fact's
 date columns: every cleaned record has a fact row carrying its converted
 dates, so the two hold the same dates, and Spark reuses the fact's shuffle
 instead of scanning the records again.
@@ -48,11 +51,13 @@ class Star:
 
     @cached_property
     def fact(self) -> DataFrame:
-        return modeling.build_fact_i94(self.cleaned)
+        """The fact, hash-partitioned on cicid (see ``modeling.build_fact_i94``)."""
+        return modeling.build_fact_i94(self.cleaned, cluster_by="cicid")
 
     @cached_property
     def immigrants(self) -> DataFrame:
-        return modeling.build_dim_immigrants(self.cleaned)
+        """The travellers, hash-partitioned on cicid like the fact, so joining them needs no shuffle."""
+        return modeling.build_dim_immigrants(self.cleaned, cluster_by="cicid")
 
     @cached_property
     def arrivals(self) -> DataFrame:

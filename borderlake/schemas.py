@@ -66,12 +66,20 @@ DEMOGRAPHICS_KEY = ("city", "state", "state_code", "race")
 
 @dataclass(frozen=True)
 class TableSpec:
-    """A lake table: name, full schema in column order, primary key, partition column."""
+    """A lake table: name, full schema in column order, primary key, partition column.
+
+    ``small_partitions`` marks tables where no partition value can hold more
+    than a handful of rows (a city has one row per race group), so writes may
+    hash-spread values over a fixed number of tasks; elsewhere a value such as
+    a year or a country can hold a large share of the rows and writes
+    rebalance with skew splitting.
+    """
 
     name: str
     schema: T.StructType
     key: tuple[str, ...]
     partition_by: str
+    small_partitions: bool = False
 
     @property
     def columns(self) -> list[str]:
@@ -122,6 +130,7 @@ DEMOGRAPHICS = TableSpec(
     ),
     ("unique_id",),
     "city",
+    small_partitions=True,
 )
 
 

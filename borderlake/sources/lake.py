@@ -28,15 +28,24 @@ def write_partitioned(
     partition_by: str | list[str],
     mode: str = "overwrite",
     dynamic: bool = False,
+    small_partitions: bool = False,
 ) -> None:
     """Write ``df`` as Parquet partitioned by one (or more) columns.
 
     ``mode='overwrite'`` replaces the whole target; with ``dynamic=True`` only
-    the partitions present in ``df`` are replaced.
+    the partitions present in ``df`` are replaced.  With ``small_partitions``
+    (no value holds more than a few rows) values are hash-spread over
+    ``spark.sql.shuffle.partitions`` tasks, one file per folder, written in
+    parallel; otherwise rows are rebalanced, splitting a large value.
     """
     cols = [partition_by] if isinstance(partition_by, str) else list(partition_by)
+    if small_partitions:
+        n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        spread = df.repartition(n, *cols)
+    else:
+        spread = df.hint("rebalance", *cols)
     writer = (
-        df.hint("rebalance", *cols)
+        spread
         .write.mode(mode)
         .option("partitionOverwriteMode", "dynamic" if dynamic else "static")
         .partitionBy(*cols)
@@ -48,7 +57,8 @@ def write_table(df: DataFrame, root: str, spec: TableSpec, partition_by: str | l
                 mode: str = "overwrite", dynamic: bool = False) -> str:
     """Write a lake table under ``root`` in spec column order; returns its path."""
     path = table_location(root, spec.name)
-    write_partitioned(df.select(*spec.columns), path, partition_by or spec.partition_by, mode, dynamic)
+    write_partitioned(df.select(*spec.columns), path, partition_by or spec.partition_by, mode, dynamic,
+                      small_partitions=spec.small_partitions and partition_by is None)
     return path
 
 
