@@ -22,6 +22,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from borderlake.session import ensure_checkpoint_dir
+
 _SUMMARY_SCHEMA = T.StructType(
     [
         T.StructField("item", T.StringType(), True),
@@ -59,6 +61,7 @@ def heavy_hitters(df: DataFrame, column: str, min_share: float = 0.01, counters:
     the per-task summaries are checkpointed to the shared checkpoint folder,
     and only their row total is brought to the driver.
     """
+    ensure_checkpoint_dir(df.sparkSession)
     summaries = (
         df.select(F.col(column).cast("string").alias(column))
         .mapInPandas(_misra_gries(column, counters), _SUMMARY_SCHEMA)

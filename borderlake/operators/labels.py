@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from borderlake.functions.expressions import code_text
+from borderlake.session import ensure_checkpoint_dir
 
 # List names of the four declared code lists.
 COUNTRY_LIST = "admcntyl"
@@ -174,6 +175,7 @@ def resolve_collapsed_ports(labels: DataFrame, max_hops: int = 32) -> DataFrame:
     each step are checkpointed, so every step reads a few stored rows instead
     of re-parsing the file and replaying earlier steps.
     """
+    ensure_checkpoint_dir(labels.sparkSession)
     ports = classify_codes(labels.where(F.col("list_name") == PORT_LIST)).checkpoint(eager=True)
     in_parens = F.regexp_extract("label", r"\(([^)]*)\)", 1)
     after_into = F.regexp_extract("label", r"(?i)\binto\s+([^\s,;()]+)", 1)
