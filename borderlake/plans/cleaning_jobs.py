@@ -1,6 +1,6 @@
 """Jobs for the cleaners, per-column functions and profiles over the delivered tables.
 
-Each ``*_SQL`` constant is reference SQL (DuckDB) stating what the job beside it returns.
+Each ``*_SQL`` constant is equivalent SQL (DuckDB) stating what the job beside it returns.
 """
 
 from __future__ import annotations

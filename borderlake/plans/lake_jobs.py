@@ -11,9 +11,8 @@ import uuid
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from borderlake.operators import cleaning, modeling, quality
+from borderlake.operators import quality
 from borderlake.plans import tables
 from borderlake.plans.pipeline import RawInputs, build_lake as build_lake_at, load_month, monthly_refresh as refresh_at
 from borderlake.plans.sql_text import (

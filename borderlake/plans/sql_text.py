@@ -1,10 +1,10 @@
-"""Building blocks of the reference SQL (DuckDB dialect) that states what the jobs return.
+"""Building blocks of the equivalent SQL (DuckDB dialect) that states what the jobs return.
 
-The reference SQL of a job runs over the delivered tables registered as views
+A job's equivalent SQL runs over the delivered tables registered as views
 under their names (admissions, airport_codes, city_demographics,
 code_label_lines).  These pieces define the cleaned records, the star tables
-and the parsed code lists once, as common table expressions, exactly as the
-contracts of the lake define them.
+and the parsed code lists once, as common table expressions, with the same
+rules the Spark operators apply; tests compare the two.
 """
 
 from __future__ import annotations

@@ -1,7 +1,7 @@
-"""Every job that has reference SQL returns what the SQL returns (DuckDB over the same tables).
+"""Every job that has equivalent SQL returns what the SQL returns (DuckDB over the same tables).
 
 Jobs and their SQL are paired by name: job ``foo`` in a plans module has
-reference SQL ``FOO_SQL`` in the same module.
+equivalent SQL ``FOO_SQL`` in the same module.
 """
 
 from __future__ import annotations
@@ -41,7 +41,7 @@ def _norm(v):
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 @pytest.mark.parametrize("job,fn,sql", PAIRS, ids=[p[0] for p in PAIRS])
-def test_job_matches_reference_sql(spark, data_root, folder, job, fn, sql):
+def test_job_matches_equivalent_sql(spark, data_root, folder, job, fn, sql):
     src = os.path.join(data_root, folder)
     con = duckdb.connect()
     for t in TABLES:
