@@ -68,15 +68,21 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return root
 
 
+# Version of the layout of job output folders; a change of output format bumps it so that
+# streams never resume from checkpoints written by an incompatible earlier layout.
+LAYOUT_VERSION = 1
+
+
 def work_dir(spark: SparkSession, job: str, *scope: str) -> str:
     """A stable folder for the tables one job writes for one input.
 
     The same job over the same input always writes to the same folder, so a
-    rerun replaces its earlier output instead of piling up copies.
+    rerun replaces its earlier output (or, for a stream, resumes from its
+    checkpoint) instead of piling up copies.
     """
     root = ensure_checkpoint_dir(spark).rstrip("/")
     tag = hashlib.sha1("\x1f".join(scope).encode()).hexdigest()[:12] if scope else "default"
-    return f"{root}/borderlake/{job}/{tag}"
+    return f"{root}/borderlake/v{LAYOUT_VERSION}/{job}/{tag}"
 
 
 def local_path(path: str) -> str | None:
