@@ -48,44 +48,43 @@ def column_value_profile(df: DataFrame) -> DataFrame:
     """
     fields = df.schema.fields
     cells = []
-    for f in fields:
+    for i, f in enumerate(fields):
         c = F.col(f"`{f.name}`")
         numeric = isinstance(f.dataType, T.NumericType)
         cells.append(
             F.when(
                 present(c, f.dataType),
                 F.struct(
-                    F.lit(f.name).alias("column_name"),
+                    F.lit(i).alias("pos"),
                     (c.cast("double") if numeric else F.lit(None).cast("double")).alias("num"),
                     (F.lit(None).cast("string") if numeric else c.cast("string")).alias("txt"),
                 ),
             )
         )
+    # Cells carry the column's position, not its name, to keep the shuffled rows narrow.
     exploded = df.select(F.explode(F.array(*cells)).alias("cell")).where(F.col("cell").isNotNull())
     distinct_cells = exploded.groupBy(
-        F.col("cell.column_name").alias("column_name"),
-        F.col("cell.num").alias("num"),
-        F.col("cell.txt").alias("txt"),
+        F.col("cell.pos").alias("pos"), F.col("cell.num").alias("num"), F.col("cell.txt").alias("txt"),
     ).agg(F.count(F.lit(1)).alias("n"))
-    per_col = distinct_cells.groupBy("column_name").agg(
+    per_col = distinct_cells.groupBy("pos").agg(
         F.sum("n").cast("bigint").alias("present"),
         F.count(F.lit(1)).cast("bigint").alias("distinct_values"),
         F.min("num").alias("min_num"), F.max("num").alias("max_num"),
         F.min("txt").alias("min_txt"), F.max("txt").alias("max_txt"),
     )
-    names = F.array(*[F.struct(F.lit(i).alias("pos"), F.lit(f.name).alias("column_name"))
-                      for i, f in enumerate(fields)])
+    names = F.array(*[
+        F.struct(F.lit(i).alias("pos"), F.lit(f.name).alias("column_name"),
+                 F.lit(isinstance(f.dataType, T.NumericType)).alias("is_num"))
+        for i, f in enumerate(fields)
+    ])
     catalog = df.sparkSession.range(1).select(F.inline(names))
-    joined = catalog.join(F.broadcast(per_col), "column_name", "left")
-    num_type = {f.name: f.dataType for f in fields}
-    numeric_names = [n for n, t in num_type.items() if isinstance(t, T.NumericType)]
-    is_num = F.col("column_name").isin(numeric_names) if numeric_names else F.lit(False)
+    joined = catalog.join(F.broadcast(per_col), "pos", "left")
     return joined.orderBy("pos").select(
         "column_name",
         F.coalesce("present", F.lit(0)).cast("bigint").alias("present"),
         F.coalesce("distinct_values", F.lit(0)).cast("bigint").alias("distinct_values"),
-        F.when(is_num, _as_text(F.col("min_num"), T.DoubleType())).otherwise(F.col("min_txt")).alias("min_value"),
-        F.when(is_num, _as_text(F.col("max_num"), T.DoubleType())).otherwise(F.col("max_txt")).alias("max_value"),
+        F.when(F.col("is_num"), _as_text(F.col("min_num"), T.DoubleType())).otherwise(F.col("min_txt")).alias("min_value"),
+        F.when(F.col("is_num"), _as_text(F.col("max_num"), T.DoubleType())).otherwise(F.col("max_txt")).alias("max_value"),
     )
 
 
