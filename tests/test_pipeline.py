@@ -96,3 +96,21 @@ def test_missing_profile_reads_input_once(spark, small_dir):
 
     plan = _plan(profiling.missing_profile(tables.admissions(spark, small_dir)))
     assert plan.count("FileScan parquet") == 1
+
+
+def test_fact_traveller_join_shuffles_each_side_once(spark, small_dir):
+    from borderlake.operators import star
+
+    st = tables.Star(spark, small_dir)
+    saved = {k: spark.conf.get(k) for k in ("spark.sql.autoBroadcastJoinThreshold",
+                                            "spark.sql.adaptive.autoBroadcastJoinThreshold")}
+    try:
+        for k in saved:
+            spark.conf.set(k, "-1")
+        plan = _plan(star.join_immigrants(st.fact, st.immigrants))
+    finally:
+        for k, v in saved.items():
+            spark.conf.set(k, v)
+    assert "SortMergeJoin" in plan
+    assert plan.count("Exchange hashpartitioning") == 2
+    assert plan.count("hashpartitioning(cicid") == 2
