@@ -32,6 +32,10 @@ def _pairs():
 
 PAIRS = _pairs()
 
+# DuckDB result types and the Spark types they stand for.
+SPARK_TYPE = {"INTEGER": "int", "BIGINT": "bigint", "DOUBLE": "double", "DATE": "date", "VARCHAR": "string",
+              "BOOLEAN": "boolean"}
+
 
 def _norm(v):
     if isinstance(v, float):
@@ -51,6 +55,7 @@ def test_job_matches_equivalent_sql(spark, data_root, folder, job, fn, sql):
     df = fn(spark, src)
     got = Counter(tuple(_norm(x) for x in r) for r in df.collect())
     assert df.columns == rel.columns
+    assert [t for _, t in df.dtypes] == [SPARK_TYPE.get(str(t), str(t)) for t in rel.types]
     assert got == want
 
 
