@@ -166,15 +166,14 @@ def encode_texts(docs: DataFrame, ranks: bytes, pattern: str = SPLIT) -> DataFra
     special tokens.  Null and empty texts have no ids.  Other columns are ignored.
     """
     rows = docs.select(F.struct("doc_id").alias("row"), F.coalesce("text", F.lit("")).alias("text"))
-    schema = f"row struct<doc_id:{dict(docs.dtypes)['doc_id']}>, ids binary"
+    schema = rows.select("row", F.lit(b"").alias("ids")).schema
     return rows.mapInArrow(_ids(ranks, pattern), schema).select("row.doc_id", "ids")
 
 
 def decode_ids(encoded: DataFrame, ranks: bytes) -> DataFrame:
     """Add ``decoded``, the bytes that ``ids`` stand for, to ``encoded(doc_id, ids)``."""
     rows = encoded.select(F.struct("doc_id").alias("row"), F.coalesce("ids", F.lit(b"")).alias("ids"))
-    schema = f"row struct<doc_id:{dict(encoded.dtypes)['doc_id']}>, ids binary, decoded binary"
-    return rows.mapInArrow(_bytes(ranks), schema).select("row.doc_id", "ids", "decoded")
+    return rows.mapInArrow(_bytes(ranks), rows.withColumn("decoded", F.lit(b"")).schema).select("row.doc_id", "ids", "decoded")
 
 
 def encoded_documents(spark: SparkSession, source_dir: str, ranks_path: str | None = None) -> DataFrame:

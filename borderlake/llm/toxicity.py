@@ -93,7 +93,7 @@ def _weights(grammar: Grammar):
 def text_weights(docs: DataFrame, grammar: Grammar, column: str = "doc_id") -> DataFrame:
     """``column, weight`` for every row of ``docs``."""
     rows = docs.select(F.struct(column).alias("row"), F.coalesce("text", F.lit("")).alias("text"))
-    schema = f"row struct<`{column}`:{dict(docs.dtypes)[column]}>, weight double"
+    schema = rows.select("row", F.lit(0.0).alias("weight")).schema
     return rows.mapInArrow(_weights(grammar), schema).select(f"row.{column}", "weight")
 
 
@@ -177,8 +177,6 @@ def toxicity_scores(spark: SparkSession, source_dir: str, threshold: float = 0.3
 
 def without_toxic(docs: DataFrame, grammar: Grammar, threshold: float = 0.3) -> DataFrame:
     """The rows of ``docs`` that score below ``threshold``, with all their columns.  Null texts stay."""
-    whole = docs.select(F.struct("*").alias("whole"), "text")
-    kind = whole.schema["whole"].dataType.simpleString()
-    rows = whole.select(F.struct("whole").alias("row"), F.coalesce("text", F.lit("")).alias("text"))
-    scored = rows.mapInArrow(_weights(grammar), f"row struct<whole:{kind}>, weight double")
+    rows = docs.select(F.struct(F.struct("*").alias("whole")).alias("row"), F.coalesce("text", F.lit("")).alias("text"))
+    scored = rows.mapInArrow(_weights(grammar), rows.select("row", F.lit(0.0).alias("weight")).schema)
     return scored.where(probability(F.col("weight"), grammar) < threshold).select("row.whole.*")
