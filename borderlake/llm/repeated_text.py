@@ -164,10 +164,11 @@ def _without_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         )
 
 
-def repeated_text(docs: DataFrame, length: int = 400, gram: int = 32, crowd: int = 4000) -> DataFrame:
+def repeated_text(docs: DataFrame, length: int = 400, gram: int = 96, crowd: int = 4000) -> DataFrame:
     """What is left of each document without the strings of ``length`` bytes that occur more than once.
 
-    1. The string starts of every text are cut into runs with a common anchor.  Equal
+    1. The string starts of every text are cut into runs with a common anchor of ``gram``
+       bytes, longer than lines that many documents share for other reasons.  Equal
        strings have equal anchors, so only runs of one anchor need comparing, and an
        anchor seen once needs nothing.
     2. Runs with the same bytes are equal as a whole: all their strings repeat, and
