@@ -114,13 +114,14 @@ def split_coordinates(c: str | Column, order: tuple[str, str] = ("latitude", "lo
 def surrogate_key(*cols: str | Column) -> Column:
     """Repeatable 64-bit id of a tuple of text values.
 
-    Each value is tagged ('v' + value, or 'n' for NULL) and joined with the
-    unit separator, so NULL position matters; the id is the first 15 hex digits
+    Each value is tagged ('v', its length, ':' and the value, or 'n' for NULL), so
+    that no two tuples give the same text; the id is the first 15 hex digits
     of the SHA-256 of that text, read as a non-negative bigint.  It depends only
     on the values, never on partitioning or row order.
     """
-    tagged = [F.coalesce(F.concat(F.lit("v"), _col(c).cast("string")), F.lit("n")) for c in cols]
-    digest = F.sha2(F.concat_ws("\u001f", *tagged), 256)
+    texts = [_col(c).cast("string") for c in cols]
+    tagged = [F.coalesce(F.concat(F.lit("v"), F.length(t).cast("string"), F.lit(":"), t), F.lit("n")) for t in texts]
+    digest = F.sha2(F.concat(*tagged), 256)
     return F.conv(F.substring(digest, 1, 15), 16, 10).cast("bigint")
 
 

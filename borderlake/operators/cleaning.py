@@ -113,8 +113,9 @@ def drop_sparse_columns(
     report = profile.select(
         "column_name", "missing_pct", F.coalesce(dropped, F.lit(False)).alias("dropped")
     )
-    to_drop = [r.column_name for r in report.where("dropped").select("column_name").collect()]
-    return report, df.drop(*to_drop)
+    rows = report.collect()  # one per column; the table is profiled once
+    table = df.drop(*[r.column_name for r in rows if r.dropped])
+    return df.sparkSession.createDataFrame(rows, report.schema), table
 
 
 def clean_immigration(df: DataFrame, required: Sequence[str] | None = None) -> DataFrame:

@@ -165,7 +165,7 @@ def decode_state(df: DataFrame, labels: DataFrame, fallback: str = OTHER_STATE)
     return named.select("cicid", "i94addr", "state_code", "state_name")
 
 
-def resolve_collapsed_ports(labels: DataFrame, max_hops: int = 32) -> DataFrame:
+def resolve_collapsed_ports(labels: DataFrame) -> DataFrame:
     """Each retired port with the code and label of the port that absorbed it.
 
     The successor is the code in the first parentheses of the label, else the
@@ -185,7 +185,8 @@ def resolve_collapsed_ports(labels: DataFrame, max_hops: int = 32) -> DataFrame:
     )
     nxt = retired.select(F.col("port_code").alias("n_code"), F.col("successor_code").alias("n_succ"))
     chain = retired
-    for _ in range(max_hops):
+    # A chain without a loop is no longer than the list, so only a loop ends by this count.
+    for _ in range(retired.count()):
         step = chain.join(F.broadcast(nxt), chain["successor_code"] == nxt["n_code"], "left")
         moves = F.col("n_succ").isNotNull() & (F.col("n_succ") != F.col("port_code"))
         stepped = step.select(

@@ -31,9 +31,14 @@ def missing_profile(df: DataFrame) -> DataFrame:
 
 
 def _as_text(c, data_type: T.DataType):
-    """Values as text: whole doubles without fraction ('101'), other doubles in shortest form."""
+    """Values as text: whole doubles without fraction ('101'), other doubles as the shortest plain decimal."""
     if isinstance(data_type, (T.DoubleType, T.FloatType)):
-        return F.when(c == F.floor(c), c.try_cast("bigint").cast("string")).otherwise(c.cast("string"))
+        short = c.cast("string")
+        plain = F.regexp_replace(short.try_cast("decimal(38,18)").cast("string"), r"0+$", "")
+        return (
+            F.when(c == F.floor(c), F.coalesce(c.try_cast("bigint").cast("string"), short))
+            .when(short.contains("E"), F.coalesce(plain, short)).otherwise(short)
+        )
     return c.cast("string")
 
 
@@ -98,7 +103,9 @@ def approx_distinct_profile(df: DataFrame, lg_config_k: int = 12) -> DataFrame:
     sketches = []
     for f in df.schema.fields:
         c = F.col(f"`{f.name}`")
-        if isinstance(f.dataType, (T.IntegerType, T.LongType, T.StringType)):
+        if isinstance(f.dataType, T.StringType):
+            v = F.concat(F.lit("="), c)  # sketches leave empty strings out
+        elif isinstance(f.dataType, (T.IntegerType, T.LongType)):
             v = c
         elif isinstance(f.dataType, (T.ShortType, T.ByteType)):
             v = c.cast("int")

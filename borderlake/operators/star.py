@@ -14,7 +14,6 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from borderlake.schemas import I94_FACT
 
 
 def join_immigrants(fact: DataFrame, immigrants: DataFrame) -> DataFrame:
@@ -45,21 +44,23 @@ def join_departures(fact: DataFrame, departures: DataFrame) -> DataFrame:
 AIRPORT_ATTRIBUTES = ("airport_name", "airport_type", "airport_mun", "airport_region", "latitude", "longitude")
 
 
-def join_airports(fact: DataFrame, airports: DataFrame, crosswalk: DataFrame | None = None) -> DataFrame:
+def join_airports(
+    fact: DataFrame, airports: DataFrame, crosswalk: DataFrame | None = None, attributes: Sequence[str] = AIRPORT_ATTRIBUTES
+) -> DataFrame:
     """Fact rows with the airport whose IATA code equals the port code.
 
     Port codes are not airport codes, so a match may name an unrelated place;
     a ``crosswalk`` (port_of_entry, airport_iata_code) can map ports to
     airports instead of plain equality.
     """
-    dim = airports.select(F.col("airport_iata_code").alias("__iata"), *AIRPORT_ATTRIBUTES)
+    dim = airports.select(F.col("airport_iata_code").alias("__iata"), *attributes)
     if crosswalk is None:
         joined = fact.join(dim, fact["port_of_entry"] == dim["__iata"], "left")
     else:
         cw = crosswalk.select(F.col("port_of_entry").alias("__port"), F.col("airport_iata_code").alias("__via"))
         mapped = fact.join(cw, fact["port_of_entry"] == cw["__port"], "left")
         joined = mapped.join(dim, mapped["__via"] == dim["__iata"], "left")
-    return joined.select(*fact.columns, *AIRPORT_ATTRIBUTES)
+    return joined.select(*fact.columns, *attributes)
 
 
 def state_population(demographics: DataFrame) -> DataFrame:
@@ -112,13 +113,10 @@ def star_aggregate(
     if departures is not None:
         star = join_departures(star, departures)
     if airports is not None:
-        star = join_airports(star, airports)
+        star = join_airports(star, airports, attributes=airports.columns)
     if demographics is not None:
         star = join_demographics(star, demographics)
     if where is not None:
         star = star.where(where)
     measures = measures or {"admissions": F.count(F.lit(1))}
     return star.groupBy(*by).agg(*[expr.alias(name) for name, expr in measures.items()])
-
-
-FACT_COLUMNS = tuple(I94_FACT.columns)

@@ -26,16 +26,19 @@ from borderlake.plans.sql_text import (
     nan_sql,
     with_ctes,
 )
-from borderlake.schemas import ADMISSIONS_SCHEMA, AIRPORT_CODES_SCHEMA, RAW_SCHEMAS
-from borderlake.sources.readers import read_source, table_path
+from borderlake.schemas import ADMISSIONS_SCHEMA, AIRPORT_CODES_SCHEMA
+from borderlake.session import work_dir
+from borderlake.sources.readers import ingest_raw
 
 ADMISSION_COLUMNS = ", ".join(f'"{n}"' for n in ADMISSIONS_SCHEMA.names)
 
 
 def source_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Admission records read under the declared schema; misfit rows are set aside."""
-    ingested = read_source(spark, table_path(source_dir, "admissions"), RAW_SCHEMAS["admissions"])
-    return ingested.rows
+    """Admission records read under the declared schema.
+
+    Rows that do not fit it, and their number, are kept in the job's folder ``aside``.
+    """
+    return ingest_raw(spark, source_dir, "admissions", f"{work_dir(spark, 'source_ingest', source_dir)}/aside")
 
 
 SOURCE_INGEST_SQL = f"SELECT {ADMISSION_COLUMNS} FROM admissions"
@@ -71,10 +74,14 @@ SPARED_COLUMNS = ("cicid",)
 
 
 def drop_sparse_columns(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Which admission columns are too sparse to keep (the report of ``cleaning.drop_sparse_columns``)."""
-    report, _table = cleaning.drop_sparse_columns(
+    """Write the admission records without columns too sparse to keep, and report on every column.
+
+    The trimmed records are in the job's folder, as ``admissions``.
+    """
+    report, table = cleaning.drop_sparse_columns(
         tables.admissions(spark, source_dir), SPARSE_THRESHOLD_PCT, SPARED_COLUMNS
     )
+    table.write.mode("overwrite").parquet(f"{work_dir(spark, 'drop_sparse_columns', source_dir)}/admissions")
     return report
 
 

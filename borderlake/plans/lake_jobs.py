@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from borderlake.operators import quality
 from borderlake.plans import tables
-from borderlake.plans.pipeline import RawInputs, build_lake as build_lake_at, load_month, monthly_refresh as refresh_at
+from borderlake.plans.pipeline import RawInputs, build_lake as build_lake_at, load_month, monthly_refresh as refresh_at, write_tables
 from borderlake.plans.sql_text import (
     AIRPORTS_CTE,
     ARRIVALS_CTE,
@@ -38,6 +38,7 @@ from borderlake.schemas import (
     TableSpec,
 )
 from borderlake.session import work_dir
+from borderlake.sources.readers import ingest_raw
 from borderlake.sources import lake
 
 
@@ -104,9 +105,14 @@ def raw_inputs(spark: SparkSession, source_dir: str) -> RawInputs:
 
 
 def build_lake(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Build, write and check the whole lake; returns the 12 check rows."""
+    """Build, write and check the whole lake; returns the 12 check rows.
+
+    Raw rows that do not fit their declared schema are kept, and counted, in the lake's folder ``_aside``.
+    """
     root = work_dir(spark, "build_lake", source_dir)
-    return build_lake_at(spark, raw_inputs(spark, source_dir), root)
+    names = ("admissions", "airport_codes", "city_demographics")
+    inputs = RawInputs(*[ingest_raw(spark, source_dir, n, f"{root}/_aside") for n in names])
+    return build_lake_at(spark, inputs, root)
 
 
 ALL_STAR_CTES = with_ctes(
@@ -202,9 +208,8 @@ def sql_over_views(spark: SparkSession, source_dir: str) -> DataFrame:
     population; any SQL over the views works the same way.
     """
     root = work_dir(spark, "sql_over_views", source_dir)
-    lake.write_table(tables.fact(spark, source_dir), root, I94_FACT)
-    lake.write_table(tables.demographics(spark, source_dir), root, DEMOGRAPHICS)
-    register_views(spark, root, [I94_FACT, DEMOGRAPHICS])
+    write_tables(raw_inputs(spark, source_dir), root)
+    register_views(spark, root)
     return spark.sql(
         "SELECT f.arrival_state, count(*) AS admissions, max(d.state_population) AS state_population "
         "FROM i94_fact f LEFT JOIN (SELECT state_code, sum(pop) AS state_population FROM "

@@ -157,6 +157,11 @@ def load_month(spark: SparkSession, sources: RawInputs, root: str, year: int, mo
     month_rows = modeling.build_fact_i94(cleaned)
     lake.write_partitioned(month_rows.select(*I94_FACT.columns), fact_path, MONTHLY_FACT_PARTITIONS,
                            mode="overwrite", dynamic=True)
+    if month_rows.isEmpty():
+        # Replacing partitions leaves one without new rows as it was, so its folder is written empty.
+        month_rows.select(*[c for c in I94_FACT.columns if c not in MONTHLY_FACT_PARTITIONS]).write.mode("overwrite").parquet(
+            f"{fact_path}/year={year}/i94_month={month}"
+        )
     fact_month = lake.read_month(spark, root, year, month)
     report = [(I94_FACT.name, fact_month.count())]
     report.append((IMMIGRANTS.name, _append_missing(spark, modeling.build_dim_immigrants(cleaned), root, IMMIGRANTS)))

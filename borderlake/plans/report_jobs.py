@@ -94,7 +94,7 @@ JOIN_DEMOGRAPHICS_SQL = STAR_WITH_PLACES.rstrip() + ", " + STATE_POPULATION_CTE
 
 
 def star_aggregate(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Air admissions and distinct travellers by arrival month, visa purpose and airport type.
+    """Air admissions and distinct travellers by arrival month, visa purpose, airport type and population of the address state.
 
     Shows the generic ``star.star_aggregate``: only the dimensions named are
     joined, the filter (air arrivals) applies to joined rows, then one grouped
@@ -103,7 +103,7 @@ def star_aggregate(spark: SparkSession, source_dir: str) -> DataFrame:
     st = tables.Star(spark, source_dir)
     return star.star_aggregate(
         st.fact,
-        by=["arr_year", "arr_month", "visa_desc", "airport_type"],
+        by=["arr_year", "arr_month", "visa_desc", "airport_type", "state_population"],
         measures={
             "admissions": F.count(F.lit(1)),
             "travellers": F.count_distinct("cicid"),
@@ -112,6 +112,7 @@ def star_aggregate(spark: SparkSession, source_dir: str) -> DataFrame:
         immigrants=st.immigrants,
         arrivals=st.arrivals,
         airports=st.airports,
+        demographics=st.demographics,
     )
 
 

@@ -129,8 +129,8 @@ CLEAN_DEMOGRAPHICS_CTE = (
 
 def surrogate_key_sql(*cols: str) -> str:
     """The repeatable 64-bit id of text values (see ``functions.surrogate_key``)."""
-    tagged = ", ".join(f"coalesce('v' || {c}, 'n')" for c in cols)
-    return f"CAST(('0x' || substr(sha256(concat_ws(chr(31), {tagged})), 1, 15)) AS BIGINT)"
+    tagged = ", ".join(f"coalesce('v' || length({c}) || ':' || {c}, 'n')" for c in cols)
+    return f"CAST(('0x' || substr(sha256(concat({tagged})), 1, 15)) AS BIGINT)"
 
 
 DEMOGRAPHICS_CTE = (

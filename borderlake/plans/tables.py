@@ -5,10 +5,9 @@ so a job that needs the fact, the travellers and a calendar plans one read
 and one cleaning of the records.  The fact and the travellers are both
 hash-partitioned on cicid before their distinct: their join, and any count
 keyed by cicid, then reuse that one shuffle, and a hot port is spread over
-every task by the record id.  The calendars are taken from the fact's
-date columns: every cleaned record has a fact row carrying its converted
-dates, so the two hold the same dates, and Spark reuses the fact's shuffle
-instead of scanning the records again.
+every task by the record id.  The calendars come from the cleaned records'
+day numbers alone: a scan of one column and a small distinct, instead of
+building the fact again.
 """
 
 from __future__ import annotations
@@ -61,11 +60,11 @@ class Star:
 
     @cached_property
     def arrivals(self) -> DataFrame:
-        return modeling.calendar_from_fact(self.fact, "arr_date", "arrdate")
+        return modeling.build_dim_arrivals(self.cleaned)
 
     @cached_property
     def departures(self) -> DataFrame:
-        return modeling.calendar_from_fact(self.fact, "dep_date", "depdate")
+        return modeling.build_dim_departures(self.cleaned)
 
     @cached_property
     def airports(self) -> DataFrame:

@@ -87,5 +87,37 @@ def read_source(
 
 
 def read_raw(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
-    """One delivered table (admissions, airport_codes, ...) under its declared schema."""
-    return read_source(spark, table_path(source_dir, name), RAW_SCHEMAS[name]).rows
+    """One delivered table (admissions, airport_codes, ...) under its declared schema.
+
+    A value that does not fit its declared type stops the query: a report must not
+    silently leave rows out.  ``ingest_raw`` loads the rest and keeps such rows apart.
+    """
+    schema = RAW_SCHEMAS[name]
+    stored = spark.read.parquet(table_path(source_dir, name))
+    if all(f.name in stored.columns and stored.schema[f.name].dataType == f.dataType for f in schema.fields):
+        return stored.selectExpr(*[f"`{n}`" for n in schema.names])
+    columns = []
+    for f in schema.fields:
+        source = F.col(f"`{f.name}`")
+        value = source.try_cast(f.dataType)
+        message = F.concat(F.lit(f"{name}.{f.name} is not {f.dataType.simpleString()}: "), source.cast("string"))
+        fits = source.isNull() | value.isNotNull()
+        columns.append(F.when(fits, value).otherwise(F.raise_error(message).cast(f.dataType)).alias(f.name))
+    return stored.select(*columns)
+
+
+def ingest_raw(spark: SparkSession, source_dir: str, name: str, aside: str) -> DataFrame:
+    """The rows of a delivered table that fit; the others are written to ``aside/name``, as they were stored.
+
+    ``aside/name_count`` holds their number, 0 if every row fits.
+    """
+    ingested = read_source(spark, table_path(source_dir, name), RAW_SCHEMAS[name])
+    misfits = 0
+    if ingested.misfits is not None:
+        path = f"{aside.rstrip('/')}/{name}"
+        ingested.misfits.write.mode("overwrite").parquet(path)
+        misfits = spark.read.schema(ingested.misfits.schema).parquet(path).count()
+    spark.createDataFrame([(name, misfits)], "table_name string, misfits bigint").write.mode("overwrite").parquet(
+        f"{aside.rstrip('/')}/{name}_count"
+    )
+    return ingested.rows

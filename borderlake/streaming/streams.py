@@ -18,12 +18,14 @@ from borderlake.schemas import ADMISSIONS_SCHEMA, I94_FACT
 
 
 def read_delivered(spark: SparkSession, folder: str, file_glob: str = "*.parquet", max_files: int = 1000) -> DataFrame:
-    """Admission files in ``folder`` matching ``file_glob``, as a stream under the declared schema."""
+    """Admission files in ``folder`` matching ``file_glob``, as a stream under the declared schema.
+
+    A match may be a file or a folder of part files.
+    """
     return (
         spark.readStream.schema(ADMISSIONS_SCHEMA)
-        .option("pathGlobFilter", file_glob)
         .option("maxFilesPerTrigger", max_files)
-        .parquet(folder)
+        .parquet(f"{folder.rstrip('/')}/{file_glob}")
     )
 
 
