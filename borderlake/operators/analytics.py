@@ -10,7 +10,9 @@ one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from datetime import date
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from borderlake.functions.expressions import age_band, code_text, epoch_days_to_date, parse_date
@@ -107,32 +109,20 @@ def stay_length_by_visa(fact: DataFrame, immigrants: DataFrame) -> DataFrame:
     ever gathered into one task.
     """
     hist = stays(fact, immigrants).groupBy("visa_desc", "stay").agg(F.count(F.lit(1)).alias("n"))
-    w = Window.partitionBy("visa_desc")
-    cum = (
-        hist.where(F.col("stay").isNotNull())
-        .withColumn("__cum", F.sum("n").over(w.orderBy("stay").rowsBetween(Window.unboundedPreceding, 0)))
-        .withColumn("__tot", F.sum("n").over(w))
-    )
-    median = cum.where(
-        (F.col("__cum") >= F.ceil(F.col("__tot") / 2)) & (F.col("__cum") - F.col("n") < F.ceil(F.col("__tot") / 2))
-    ).select("visa_desc", F.col("stay").alias("median_days"))
-    summary = hist.groupBy("visa_desc").agg(
-        F.sum(F.when(F.col("stay").isNotNull(), F.col("n"))).alias("stays"),
-        F.sum(F.when(F.col("stay").isNull(), F.col("n"))).alias("excluded"),
-        F.min("stay").alias("min_days"),
-        F.max("stay").alias("max_days"),
-        F.try_divide(F.sum(F.col("stay") * F.col("n")).cast("double"),
-                     F.sum(F.when(F.col("stay").isNotNull(), F.col("n"))).cast("double")).alias("avg_days"),
-    )
-    out = summary.join(median, summary["visa_desc"].eqNullSafe(median["visa_desc"]), "left").select(
-        summary["visa_desc"], "stays", "excluded", "min_days", "max_days", "avg_days", "median_days"
-    )
-    return out.select(
-        "visa_desc",
-        F.coalesce("stays", F.lit(0)).cast("bigint").alias("stays"),
-        F.coalesce("excluded", F.lit(0)).cast("bigint").alias("excluded"),
-        F.col("min_days").cast("int"), F.col("max_days").cast("int"),
-        F.col("avg_days").cast("double"), F.col("median_days").cast("int"),
+    stay, n = F.col("stay"), F.col("n")
+    measured = F.when(stay.isNotNull(), n)
+    visa = Window.partitionBy("visa_desc")
+    ranked = hist.withColumns({
+        "up_to": F.sum(measured).over(visa.orderBy(stay.asc_nulls_first()).rowsBetween(Window.unboundedPreceding, 0)),
+        "total": F.sum(measured).over(visa),
+    })
+    return ranked.groupBy("visa_desc").agg(
+        F.coalesce(F.sum(measured), F.lit(0)).cast("bigint").alias("stays"),
+        F.coalesce(F.sum(F.when(stay.isNull(), n)), F.lit(0)).cast("bigint").alias("excluded"),
+        F.min("stay").cast("int").alias("min_days"),
+        F.max("stay").cast("int").alias("max_days"),
+        F.try_divide(F.sum(stay * n).cast("double"), F.sum(measured).cast("double")).alias("avg_days"),
+        F.min(F.when(F.col("up_to") >= F.ceil(F.col("total") / 2), stay)).cast("int").alias("median_days"),
     )
 
 
@@ -150,14 +140,13 @@ def approx_stay_quantiles(fact: DataFrame, immigrants: DataFrame, accuracy: int
     )
 
 
-def overstay_candidates(fact: DataFrame, immigrants: DataFrame) -> DataFrame:
+def overstay_candidates(fact: DataFrame, immigrants: DataFrame, cutoff: date | None) -> DataFrame:
     """Records that left after their admitted-until date, or had not left by the end of the data.
 
-    The cutoff is the latest arrival date in the fact, one scalar aggregate.
+    ``cutoff`` is the end of the data: the latest arrival date, None when there is none.
     Per (cicid, arrival, admitted-until) a recorded late departure wins over
     a missing one, and the latest departure gives days_over.
     """
-    cutoff = fact.agg(F.max("arr_date")).first()[0]
     joined = join_immigrants(
         fact.select("cicid", "arr_date", "dep_date"), immigrants.select("cicid", "valid_till_date")
     ).select("cicid", "arr_date", "dep_date", parse_date("valid_till_date", "MMddyyyy").alias("admitted_until"))
@@ -223,8 +212,9 @@ def daily_presence_count(fact: DataFrame) -> DataFrame:
     """Arrivals, departures and travellers present for every day of the arrival span.
 
     Each stay becomes a +1 on its first day and a -1 on the day after its
-    last; the events are summed per day (map-side combined), so the running
-    sum runs over one row per day, never over the records.
+    last; the events are summed per day (map-side combined), so the windows
+    run over one row per day, never over the records.  Days without an event
+    repeat the number present on the day before.
     """
     trips = fact.where(F.col("arr_date").isNotNull()).groupBy("cicid", "arr_date").agg(
         F.max("dep_date").alias("dep_date")
@@ -243,17 +233,23 @@ def daily_presence_count(fact: DataFrame) -> DataFrame:
     per_day = events.groupBy("day").agg(
         F.sum("arrivals").alias("arrivals"), F.sum("departures").alias("departures"), F.sum("delta").alias("delta")
     )
-    span = trips.agg(F.min("arr_date").alias("lo"), F.max("arr_date").alias("hi"))
-    days = span.select(F.explode(F.sequence("lo", "hi")).alias("day"))
-    joined = days.join(per_day, "day", "left")
-    # One row per calendar day of the span: the running sum is over days, not records.
-    running = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
-    return joined.select(
-        "day",
-        F.coalesce("arrivals", F.lit(0)).cast("bigint").alias("arrivals"),
-        F.coalesce("departures", F.lit(0)).cast("bigint").alias("departures"),
-        F.sum(F.coalesce("delta", F.lit(0))).over(running).cast("bigint").alias("present"),
-    )
+    by_day, day = Window.orderBy("day"), F.col("day")
+    every_day = by_day.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    arrived = F.when(F.col("arrivals") > 0, day)
+    counted = per_day.select(
+        "day", "arrivals", "departures",
+        F.sum("delta").over(by_day.rowsBetween(Window.unboundedPreceding, 0)).alias("present"),
+        F.lead("day").over(by_day).alias("next"),
+        F.min(arrived).over(every_day).alias("first"), F.max(arrived).over(every_day).alias("last"),
+    ).where(day.between(F.col("first"), F.col("last")))
+    until = F.least(F.date_sub("next", 1), F.col("last"))
+
+    def on_the_day(events: str) -> Column:
+        return F.when(day == F.col("event_day"), F.col(events)).otherwise(F.lit(0)).cast("bigint").alias(events)
+
+    return counted.withColumnRenamed("day", "event_day").select(
+        F.explode(F.sequence("event_day", until)).alias("day"), "event_day", "arrivals", "departures", "present"
+    ).select("day", on_the_day("arrivals"), on_the_day("departures"), F.col("present").cast("bigint").alias("present"))
 
 
 def late_record_report(admissions: DataFrame) -> DataFrame:

@@ -55,11 +55,16 @@ def check_unique(df: DataFrame, keys: Sequence[str], table_name: str) -> DataFra
 def check_references(
     fact: DataFrame, fact_col: str, dim: DataFrame, dim_col: str, table_name: str = "i94_fact"
 ) -> DataFrame:
-    """Fact rows whose non-NULL ``fact_col`` has no equal ``dim_col`` value in ``dim``."""
+    """Fact rows whose non-NULL ``fact_col`` has no equal ``dim_col`` value in ``dim``.
+
+    Rows are counted per value first, so the join meets one row per value.  NULLs are
+    left out of the sum, not filtered before, so that several checks share one fact.
+    """
     keys = dim.select(F.col(dim_col).alias("__ref")).distinct()
-    refs = fact.select(F.col(fact_col).alias("__ref")).where(F.col("__ref").isNotNull())
+    refs = fact.groupBy(F.col(fact_col).alias("__ref")).agg(F.count(F.lit(1)).alias("__n"))
     orphans = refs.join(keys, "__ref", "left_anti")
-    return _result(orphans.agg(F.count(F.lit(1)).alias("violations")), table_name, f"fk_{fact_col}")
+    violations = F.sum(F.when(F.col("__ref").isNotNull(), F.col("__n")))
+    return _result(orphans.agg(violations.alias("violations")), table_name, f"fk_{fact_col}")
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:

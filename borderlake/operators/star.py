@@ -1,10 +1,10 @@
 """Joins of the fact to its dimensions, and star aggregation.
 
-All joins are left joins that keep every fact row.  None carries a broadcast
-hint for a table that grows with the data: adaptive execution measures each
-side at run time and turns a sort-merge join into a broadcast join only when
-the materialised side is under ``spark.sql.adaptive.autoBroadcastJoinThreshold``;
-above it the sort-merge join stays, with skewed partitions split.
+All joins are left joins that keep every fact row.  Only calendars carry a
+broadcast hint: they have one row per day, whatever the number of records.
+Airports and demographics should come from written tables: Spark then knows their
+size and broadcasts them below ``spark.sql.autoBroadcastJoinThreshold``; above it
+the sort-merge join stays, with skewed partitions split.
 """
 
 from __future__ import annotations
@@ -15,7 +15,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-
 def join_immigrants(fact: DataFrame, immigrants: DataFrame) -> DataFrame:
     """Fact rows with traveller attributes on cicid (every matching traveller row)."""
     extra = [c for c in immigrants.columns if c != "cicid"]
@@ -26,7 +25,7 @@ def join_calendar(fact: DataFrame, calendar: DataFrame, fact_col: str, dim_col:
     """Fact rows with the year, month, ISO week and day of one date, prefixed."""
     parts = [c for c in calendar.columns if c != dim_col]
     dim = calendar.select(F.col(dim_col).alias("__d"), *[F.col(c).alias(prefix + c) for c in parts])
-    joined = fact.join(dim, fact[fact_col] == dim["__d"], "left")
+    joined = fact.join(F.broadcast(dim), fact[fact_col] == dim["__d"], "left")
     return joined.select(*fact.columns, *[prefix + c for c in parts])
 
 

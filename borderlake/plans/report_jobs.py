@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from borderlake.functions.expressions import epoch_days_to_date
 from borderlake.operators import analytics, star
 from borderlake.operators.approx import heavy_hitters, stratified_sample
 from borderlake.plans import tables
@@ -73,7 +74,8 @@ JOIN_DEPARTURES_SQL = STAR + (
 
 def join_airports(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every fact row with the airport whose IATA code equals its port code."""
-    return star.join_airports(tables.fact(spark, source_dir), tables.airports(spark, source_dir))
+    st = tables.Star(spark, source_dir)
+    return star.join_airports(st.fact, st.written("airports"))
 
 
 JOIN_AIRPORTS_SQL = STAR_WITH_PLACES + (
@@ -84,7 +86,8 @@ JOIN_AIRPORTS_SQL = STAR_WITH_PLACES + (
 
 def join_demographics(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every fact row with its address state's listed population, counting each city once."""
-    return star.join_demographics(tables.fact(spark, source_dir), tables.demographics(spark, source_dir))
+    st = tables.Star(spark, source_dir)
+    return star.join_demographics(st.fact, st.written("demographics"))
 
 
 JOIN_DEMOGRAPHICS_SQL = STAR_WITH_PLACES.rstrip() + ", " + STATE_POPULATION_CTE + (
@@ -111,8 +114,8 @@ def star_aggregate(spark: SparkSession, source_dir: str) -> DataFrame:
         where=F.col("mode") == 1,
         immigrants=st.immigrants,
         arrivals=st.arrivals,
-        airports=st.airports,
-        demographics=st.demographics,
+        airports=st.written("airports"),
+        demographics=st.written("demographics"),
     )
 
 
@@ -201,7 +204,9 @@ def approx_stay_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
 def overstay_candidates(spark: SparkSession, source_dir: str) -> DataFrame:
     """Records that left after their admitted-until date, or had not left by the end of the data."""
     st = tables.Star(spark, source_dir)
-    return analytics.overstay_candidates(st.fact, st.immigrants)
+    # The fact's latest arrival, from the records themselves: one column, no shuffle of rows.
+    cutoff = st.cleaned.agg(F.max(epoch_days_to_date("arrdate"))).first()[0]
+    return analytics.overstay_candidates(st.fact, st.immigrants, cutoff)
 
 
 OVERSTAY_CANDIDATES_SQL = STAR.rstrip() + (

@@ -1,6 +1,6 @@
 """Streaming jobs over the delivered admission files of a source folder.
 
-Each job keeps its checkpoint and output under ``work_dir``; running it again
+Each job keeps its checkpoint and output under ``stream_dir``; running it again
 over the same folder resumes from the checkpoint and so changes nothing
 unless new files have arrived.
 """
@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from borderlake.plans import tables
 from borderlake.plans.sql_text import FACT_SELECT, LABELS_CTE, with_ctes
 from borderlake.schemas import ADMISSIONS_SCHEMA
-from borderlake.session import work_dir
+from borderlake.session import stream_dir
 from borderlake.streaming import streams
 
 # Delivered admission files inside a source folder.
@@ -21,7 +21,7 @@ ADMISSION_FILES = "admissions*.parquet"
 
 def stream_arrival_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Running record counts per file month and port, kept by a restartable stream."""
-    out = work_dir(spark, "stream_arrival_counts", source_dir)
+    out = stream_dir(spark, "stream_arrival_counts", source_dir)
     streams.arrival_counts(
         spark, source_dir, tables.code_labels(spark, source_dir), f"{out}/counts", f"{out}/_checkpoint",
         ADMISSION_FILES,
@@ -39,7 +39,7 @@ STREAM_ARRIVAL_COUNTS_SQL = with_ctes(LABELS_CTE) + (
 
 def stream_dedupe_admissions(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each distinct admission record written once by a restartable stream."""
-    out = work_dir(spark, "stream_dedupe_admissions", source_dir)
+    out = stream_dir(spark, "stream_dedupe_admissions", source_dir)
     streams.dedupe_records(spark, source_dir, f"{out}/records", f"{out}/_checkpoint", ADMISSION_FILES)
     return spark.read.schema(ADMISSIONS_SCHEMA).parquet(f"{out}/records")
 
@@ -49,7 +49,7 @@ STREAM_DEDUPE_ADMISSIONS_SQL = "SELECT DISTINCT * FROM admissions"
 
 def stream_upsert_fact(spark: SparkSession, source_dir: str) -> DataFrame:
     """The fact merged by cicid from streamed records, the latest file month winning."""
-    out = work_dir(spark, "stream_upsert_fact", source_dir)
+    out = stream_dir(spark, "stream_upsert_fact", source_dir)
     streams.upsert_fact(spark, source_dir, f"{out}/fact", f"{out}/_checkpoint", ADMISSION_FILES)
     return streams.read_merged(spark, f"{out}/fact")
 

@@ -12,11 +12,13 @@ building the fact again.
 
 from __future__ import annotations
 
+import uuid
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
 from borderlake.operators import cleaning, labels, modeling
+from borderlake.session import work_dir
 from borderlake.sources.readers import read_raw
 
 
@@ -66,6 +68,13 @@ class Star:
     def departures(self) -> DataFrame:
         return modeling.build_dim_departures(self.cleaned)
 
+    def written(self, name: str) -> DataFrame:
+        """The dimension ``name`` written and read back, so that joins to it are planned by its real size."""
+        table = getattr(self, name)
+        path = f"{work_dir(self.spark, 'dimensions', self.source_dir, uuid.uuid4().hex)}/{name}"
+        table.write.parquet(path)
+        return self.spark.read.schema(table.schema).parquet(path)
+
     @cached_property
     def airports(self) -> DataFrame:
         return modeling.build_dim_airports(cleaning.clean_airports(self.airport_codes))

@@ -9,7 +9,6 @@ every executor can read them and lost executors never lose them.
 from __future__ import annotations
 
 import hashlib
-import os
 import tempfile
 
 from pyspark.sql import SparkSession
@@ -73,22 +72,21 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 LAYOUT_VERSION = 1
 
 
-def work_dir(spark: SparkSession, job: str, *scope: str) -> str:
-    """A stable folder for the tables one job writes for one input.
+def stream_dir(spark: SparkSession, job: str, *scope: str) -> str:
+    """A stable folder for the output and checkpoint of one stream over one input.
 
-    The same job over the same input always writes to the same folder, so a
-    rerun replaces its earlier output (or, for a stream, resumes from its
-    checkpoint) instead of piling up copies.
+    Every application that runs the stream again finds the same folder, and so
+    resumes where the last one ended.
     """
     root = ensure_checkpoint_dir(spark).rstrip("/")
     tag = hashlib.sha1("\x1f".join(scope).encode()).hexdigest()[:12] if scope else "default"
     return f"{root}/borderlake/v{LAYOUT_VERSION}/{job}/{tag}"
 
 
-def local_path(path: str) -> str | None:
-    """Filesystem path of a ``file:`` or plain local path; None for other schemes."""
-    if path.startswith("file:"):
-        return path[len("file:"):]
-    if "://" in path:
-        return None
-    return os.path.abspath(path)
+def work_dir(spark: SparkSession, job: str, *scope: str) -> str:
+    """A folder for the tables one job writes for one input in this application.
+
+    Applications that share a checkpoint folder never write to each other's tables.
+    Within one, a rerun of a job over the same input replaces its earlier output.
+    """
+    return f"{stream_dir(spark, job, *scope)}/{spark.sparkContext.applicationId}"

@@ -11,12 +11,33 @@ type and an empty table still has every column.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructType
 
 from borderlake.schemas import LAKE_SPECS, TableSpec
 
 
+# A text value that cannot name a folder, or would read back as NULL, is written with this mark before it.
+MARK = "~"
+NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
+
+
+def _as_folder(name: str) -> Column:
+    value = F.col(name)
+    marked = (value == "") | (value == NULL_FOLDER) | value.startswith(MARK)
+    return F.when(marked, F.concat(F.lit(MARK), value)).otherwise(value)
+
+
+def _from_folder(name: str) -> Column:
+    value = F.col(name)
+    return F.when(value.startswith(MARK), F.substring(value, len(MARK) + 1, 1 << 30)).otherwise(value).alias(name)
+
+
+def _text_columns(schema: StructType, names: list[str]) -> list[str]:
+    return [n for n in names if isinstance(schema[n].dataType, StringType)]
+
+
 def table_location(root: str, name: str) -> str:
     """Path of one lake table under a lake root (any Hadoop file-system URI)."""
     return f"{root.rstrip('/')}/{name}.parquet"
@@ -39,6 +60,7 @@ def write_partitioned(
     parallel; otherwise rows are rebalanced, splitting a large value.
     """
     cols = [partition_by] if isinstance(partition_by, str) else list(partition_by)
+    df = df.withColumns({c: _as_folder(c) for c in _text_columns(df.schema, cols)})
     if small_partitions:
         n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         spread = df.repartition(n, *cols)
@@ -62,18 +84,23 @@ def write_table(df: DataFrame, root: str, spec: TableSpec, partition_by: str | l
     return path
 
 
-def read_partitioned(spark: SparkSession, path: str, spec: TableSpec) -> DataFrame:
+def read_partitioned(
+    spark: SparkSession, path: str, spec: TableSpec, partition_by: str | list[str] | None = None
+) -> DataFrame:
     """Read a partitioned Parquet table under ``spec``'s schema, in spec column order.
 
     The declared schema fixes the partition column's type, so text values such
     as ``060`` are not read as numbers, and a folder holding no data files
-    reads as an empty table with the full column list.
+    reads as an empty table with the full column list.  ``partition_by`` names the
+    columns that the folders stand for, where they are not those of ``spec``.
     """
+    folders = partition_by or spec.partition_by
+    texts = _text_columns(spec.schema, [folders] if isinstance(folders, str) else folders)
     return (
         spark.read.schema(spec.schema)
         .option("basePath", path)
         .parquet(path)
-        .select(*spec.columns)
+        .select(*[_from_folder(c) if c in texts else c for c in spec.columns])
     )
 
 
