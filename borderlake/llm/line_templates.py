@@ -14,56 +14,81 @@ BLANKS = r"[\x20\x09-\x0D]+"
 FIELD = r"(?<![^\x20\x09-\x0D])[^\x20\x09-\x0D0-9]*+[0-9][^\x20\x09-\x0D]*+"
 
 
-def _branch(line: Column, depth: int) -> Column:
-    """Where a line goes in the tree: hashes of its masked words and of its leaf, and a byte per word."""
-    masked = F.when(line.rlike("[0-9]"), F.regexp_replace(line, FIELD, "*")).otherwise(line)
-    words = F.filter(F.split(masked, BLANKS), lambda w: w != "")
-    return F.struct(
-        F.xxhash64(F.array_join(words, " ")).alias("line_key"),
-        F.xxhash64(F.size(words), F.array_join(F.slice(words, 1, depth), " ")).alias("leaf"),
-        F.transform(words, lambda w: F.shiftright(F.xxhash64(w), 56).cast("tinyint")).alias("codes"),
+# Scripts that put no blanks between words, from Thai to the supplementary ideographs: each character counts as a word.
+DENSE = r"\u0E00-\u0EFF\u1000-\u109F\u1780-\u17FF\u3040-\u30FF\u3400-\u4DBF\u4E00-\u9FFF\uF900-\uFAFF\x{20000}-\x{3FFFF}"
+WORD = rf"[{DENSE}]|[\p{{L}}\p{{N}}][^\x20\x09-\x0D{DENSE}]*+"
+
+
+def _branches(lines: DataFrame, depth: int) -> DataFrame:
+    """``lines`` with, instead of ``line``, where it goes in the tree.
+
+    These are hashes of its words and of its leaf, a byte per word, and the number of
+    constant words.  Fields are masked.
+    """
+    def constant(text: str) -> Column:
+        return F.regexp_count(text, F.lit(WORD))
+
+    masked = F.when(F.col("line").rlike("[0-9]"), F.regexp_replace("line", FIELD, "*"))
+    words = F.array_remove(F.split("text", BLANKS), "")
+    template = F.col("masked").isNotNull()
+    return (
+        lines.withColumn("masked", masked).withColumn("constant", constant("masked")).withColumn("template", template)
+        .withColumns({
+            "text": F.when(F.col("template"), F.col("masked")).otherwise(F.col("line")),
+            "constant": F.when(F.col("template"), F.col("constant")).otherwise(constant("line")),
+        })
+        .withColumn("words", words)
+        .withColumns({
+            "line_key": F.xxhash64(F.array_join("words", " ")),
+            "leaf": F.xxhash64(F.size("words"), F.array_join(F.slice("words", 1, depth), " ")),
+            "codes": F.transform("words", lambda w: F.shiftright(F.xxhash64(w), 56).cast("tinyint")),
+        })
+        .drop("line", "masked", "template", "text", "words")
     )
 
 
-def recurring_lines(lines: DataFrame, alike: float = 0.8, evidence: int = 40) -> DataFrame:
+def recurring_lines(lines: DataFrame, alike: float = 0.8, passage: int = 5, share: float = 0.003) -> DataFrame:
     """``(line_key, leaf, first_doc)`` of the lines whose template recurs across documents.
 
-    ``lines(doc_id, line_key, leaf, codes)`` has one row per line and document.  The
-    line of a leaf found in most documents is the leaf's template; lines that agree
-    with it on a share ``alike`` of their words belong to it, and the words that
-    differ are its variable fields.  Every other line is a template of its own.
+    ``lines(doc_id, line_key, leaf, codes, constant)`` has one row per line and document.
+    The line of a leaf found in most documents is the leaf's template; lines that agree
+    with it on a share ``alike`` of their words belong to it, and the words that differ
+    are its variable fields.  Every other line is a template of its own.
 
-    A template recurs when two documents hold it and its words times its documents
-    reach ``evidence``: a long passage in two documents is no chance, a three-word
-    line may be.  ``first_doc`` is the smallest document that holds the template.
+    A template of ``passage`` constant words or more recurs when two documents hold it.
+    A shorter one may be chance, so it must stand in a ``share`` of all documents too,
+    and a single word never recurs.  ``first_doc`` is the smallest document that holds it.
     """
-    known = lines.groupBy("leaf", "line_key", "codes").agg(
+    known = lines.groupBy("leaf", "line_key", "codes", "constant").agg(
         F.count("*").alias("docs"), F.min("doc_id").alias("first_doc"), F.max("doc_id").alias("last_doc")
     )
     by_use = W.partitionBy("leaf").orderBy(F.desc("docs"), "line_key").rowsBetween(W.unboundedPreceding, W.currentRow)
     top, top_key = F.first("codes").over(by_use), F.first("line_key").over(by_use)
     agree = F.size(F.filter(F.zip_with("codes", "top", lambda a, b: a == b), lambda same: same))
-    template = F.when(agree >= alike * F.size("codes"), F.col("top_key")).otherwise(F.col("line_key"))
-    members = known.withColumns({"top": top, "top_key": top_key}).select(
-        "leaf", "line_key", template.alias("template"), F.size("codes").alias("words"), "docs", "first_doc", "last_doc"
+    joins = F.col("agree") >= alike * F.size("codes")
+    members = known.withColumns({"top": top, "top_key": top_key}).withColumn("agree", agree).select(
+        "leaf", "line_key", "docs", "first_doc", "last_doc", F.when(joins, F.col("top_key")).otherwise(F.col("line_key")).alias("template"),
+        F.when(joins, F.col("constant") - F.size("codes") + F.col("agree")).otherwise(F.col("constant")).alias("same"),
     )
     whole = W.partitionBy("leaf", "template")
+    total = lines.select("doc_id").distinct().count()
     return (
         members.withColumns({
             "docs": F.sum("docs").over(whole), "first_doc": F.min("first_doc").over(whole),
-            "last_doc": F.max("last_doc").over(whole),
+            "last_doc": F.max("last_doc").over(whole), "same": F.min("same").over(whole),
         })
-        .where((F.col("first_doc") < F.col("last_doc")) & (F.col("docs") * F.col("words") >= evidence))
+        .where(F.col("first_doc") < F.col("last_doc"))
+        .where((F.col("same") >= passage) | (F.col("same") >= 2) & (F.col("docs") >= share * total))
         .select("line_key", "leaf", "first_doc")
     )
 
 
-def drop_recurring_lines(docs: DataFrame, depth: int = 3, alike: float = 0.8, evidence: int = 40) -> DataFrame:
+def drop_recurring_lines(docs: DataFrame, depth: int = 3, alike: float = 0.8, passage: int = 5, share: float = 0.003) -> DataFrame:
     """``docs`` with the lines taken out that an earlier document already has.
 
     Lines go down a tree of fixed depth: by their number of words, then by their
-    first ``depth`` words, with words that hold digits masked; ``recurring_lines``
-    finds the templates in its leaves.  The document with the smallest id keeps its
+    first ``depth`` words, with words that hold digits masked where enough others
+    stand beside them; ``recurring_lines`` finds the templates in its leaves.  The document with the smallest id keeps its
     lines, all others lose theirs, so that each passage stays in the data once.
 
     All rows and columns come back, plus ``n_lines`` and ``n_dropped`` (long), which
@@ -72,15 +97,15 @@ def drop_recurring_lines(docs: DataFrame, depth: int = 3, alike: float = 0.8, ev
     rows with a null id keep their lines.  Repeated rows are treated alike.
     """
     text_key = F.xxhash64("text")
-    branches = F.transform(F.split("text", "\n", -1), lambda line: _branch(line, depth))
+    lines = docs.where("doc_id IS NOT NULL AND text IS NOT NULL").select(
+        "doc_id", text_key.alias("text_key"), F.posexplode(F.split("text", "\n", -1)).alias("place", "line")
+    )
     lines = Scratch(docs.sparkSession, "line-templates").keep(
-        docs.where("doc_id IS NOT NULL AND text IS NOT NULL")
-        .select("doc_id", text_key.alias("text_key"), F.posexplode(branches).alias("place", "branch"))
-        .where("size(branch.codes) > 0").select("doc_id", "text_key", "place", "branch.*")
+        _branches(lines.where(F.col("line").rlike(r"[^\x20\x09-\x0D]")), depth)
     )
-    once = lines.groupBy("doc_id", "leaf", "line_key", "codes").agg(F.lit(1))
+    once = lines.groupBy("doc_id", "leaf", "line_key", "codes", "constant").agg(F.lit(1))
     dropped = (
-        lines.drop("codes").join(recurring_lines(once, alike, evidence), ["line_key", "leaf"]).where("doc_id > first_doc")
+        lines.drop("codes", "constant").join(recurring_lines(once, alike, passage, share), ["line_key", "leaf"]).where("doc_id > first_doc")
         .groupBy("doc_id", "text_key").agg(F.collect_set("place").alias("places"))
         .select(F.struct("doc_id", "text_key", "places").alias("__drop"))
     )

@@ -154,6 +154,18 @@ def test_recurring_lines_stay_once_and_other_text_is_unchanged(spark):
     assert out[1]["kept"] == "x"
 
 
+def _without_recurring(spark, rows):
+    return [r["text"] for r in line_templates.drop_recurring_lines(_documents(spark, rows)).orderBy("doc_id").collect()]
+
+
+def test_whether_a_line_recurs_does_not_depend_on_the_number_of_documents(spark):
+    own = _words(7, 3000)
+    for size in (300, 3000):
+        rows = [f"{own[i]}{i}\nAnd.\n}}" + "\nAll rights reserved." * (i % 100 == 0) for i in range(size)]
+        out = _without_recurring(spark, rows)
+        assert out == [rows[0], *(r.replace("\nAll rights reserved.", "") for r in rows[1:])]
+
+
 def test_mixes_meet_their_targets(spark):
     sizes = random.Random(2)
     docs = _documents(spark, ["w " * sizes.randint(1, 40) for _ in range(3000)] + [None, ""])
