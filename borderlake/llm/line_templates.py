@@ -23,14 +23,15 @@ def _branches(lines: DataFrame, depth: int) -> DataFrame:
     """``lines`` with, instead of ``line``, where it goes in the tree.
 
     These are hashes of its words and of its leaf, a byte per word, and the number of
-    constant words.  Fields are masked.
+    constant words.  Fields are masked if half of the words or more, and two at least,
+    are constant; other lines are compared as they are.
     """
     def constant(text: str) -> Column:
         return F.regexp_count(text, F.lit(WORD))
 
     masked = F.when(F.col("line").rlike("[0-9]"), F.regexp_replace("line", FIELD, "*"))
     words = F.array_remove(F.split("text", BLANKS), "")
-    template = F.col("masked").isNotNull()
+    template = (F.col("constant") >= 2) & (2 * F.col("constant") >= F.size(F.array_remove(F.split("masked", BLANKS), "")))
     return (
         lines.withColumn("masked", masked).withColumn("constant", constant("masked")).withColumn("template", template)
         .withColumns({

@@ -166,6 +166,11 @@ def test_whether_a_line_recurs_does_not_depend_on_the_number_of_documents(spark)
         assert out == [rows[0], *(r.replace("\nAll rights reserved.", "") for r in rows[1:])]
 
 
+def test_rows_of_numbers_recur_only_with_equal_values(spark):
+    rows = [f"{i} {i + 1}.5 {i * 7} {i * i}\nx{i},{i}\n1 2 3 4 5 6 7 8" for i in range(60)]
+    assert _without_recurring(spark, rows) == [rows[0], *(r.rsplit("\n", 1)[0] for r in rows[1:])]
+
+
 def test_mixes_meet_their_targets(spark):
     sizes = random.Random(2)
     docs = _documents(spark, ["w " * sizes.randint(1, 40) for _ in range(3000)] + [None, ""])
