@@ -52,9 +52,9 @@ def recurring_lines(lines: DataFrame, alike: float = 0.8, passage: int = 5, shar
     """``(line_key, leaf, first_doc)`` of the lines whose template recurs across documents.
 
     ``lines(doc_id, line_key, leaf, codes, constant)`` has one row per line and document.
-    The line of a leaf found in most documents is the leaf's template; lines that agree
-    with it on a share ``alike`` of their words belong to it, and the words that differ
-    are its variable fields.  Every other line is a template of its own.
+    The line of a leaf found in most documents is a template; lines that agree with it
+    on a share ``alike`` of their words belong to it, and the words that differ are its
+    variable fields.  The first of the other lines is the next template, and so on.
 
     A template of ``passage`` constant words or more recurs when two documents hold it.
     A shorter one may be chance, so it must stand in a ``share`` of all documents too,
@@ -63,19 +63,22 @@ def recurring_lines(lines: DataFrame, alike: float = 0.8, passage: int = 5, shar
     known = lines.groupBy("leaf", "line_key", "codes", "constant").agg(
         F.count("*").alias("docs"), F.min("doc_id").alias("first_doc"), F.max("doc_id").alias("last_doc")
     )
-    by_use = W.partitionBy("leaf").orderBy(F.desc("docs"), "line_key").rowsBetween(W.unboundedPreceding, W.currentRow)
-    top, top_key = F.first("codes").over(by_use), F.first("line_key").over(by_use)
-    agree = F.size(F.filter(F.zip_with("codes", "top", lambda a, b: a == b), lambda same: same))
-    joins = F.col("agree") >= alike * F.size("codes")
-    members = known.withColumns({"top": top, "top_key": top_key}).withColumn("agree", agree).select(
-        "leaf", "line_key", "docs", "first_doc", "last_doc", F.when(joins, F.col("top_key")).otherwise(F.col("line_key")).alias("template"),
-        F.when(joins, F.col("constant") - F.size("codes") + F.col("agree")).otherwise(F.col("constant")).alias("same"),
+    agree = "size(filter(zip_with(t.codes, x.codes, (a, b) -> a = b), same -> same))"
+    templates = f"""aggregate(found, slice(found, 1, 0), (known, x) ->
+        IF(exists(known, t -> {agree} >= {alike} * size(x.codes)), known, array_append(known, x)))"""
+    members = (
+        known.groupBy("leaf").agg(F.array_sort(F.collect_list(
+            F.struct((-F.col("docs")).alias("order"), "line_key", "codes", "constant", "first_doc", "last_doc"))).alias("found"))
+        .withColumn("templates", F.when(F.size("found") > 1, F.expr(templates)).otherwise(F.col("found")))
+        .select("leaf", "templates", F.explode("found").alias("x"))
+        .withColumn("t", F.expr(f"filter(templates, t -> {agree} >= {alike} * size(x.codes))[0]"))
+        .select("leaf", "x.*", F.col("t.line_key").alias("template"), F.expr(f"x.constant - size(x.codes) + {agree}").alias("same"))
     )
     whole = W.partitionBy("leaf", "template")
     total = lines.select("doc_id").distinct().count()
     return (
         members.withColumns({
-            "docs": F.sum("docs").over(whole), "first_doc": F.min("first_doc").over(whole),
+            "docs": -F.sum("order").over(whole), "first_doc": F.min("first_doc").over(whole),
             "last_doc": F.max("last_doc").over(whole), "same": F.min("same").over(whole),
         })
         .where(F.col("first_doc") < F.col("last_doc"))

@@ -171,6 +171,14 @@ def test_rows_of_numbers_recur_only_with_equal_values(spark):
     assert _without_recurring(spark, rows) == [rows[0], *(r.rsplit("\n", 1)[0] for r in rows[1:])]
 
 
+def test_a_leaf_has_several_templates(spark):
+    first = "all of the pages below were printed by {} in the old town hall"
+    second = "all of the birds above had flown from {} to some far warm island"
+    names = ["ann", "bob", "cem", "dee"]
+    rows = [first.format("ann")] * 3 + [second.format(n) for n in names]
+    assert _without_recurring(spark, rows) == [rows[0], "", "", rows[3], "", "", ""]
+
+
 def test_mixes_meet_their_targets(spark):
     sizes = random.Random(2)
     docs = _documents(spark, ["w " * sizes.randint(1, 40) for _ in range(3000)] + [None, ""])
