@@ -207,6 +207,15 @@ def test_sure_personal_data_equals_plain_patterns():
         assert [s[:3] for s in personal_data.base_spans(text)] == want
 
 
+def test_long_secrets_are_found_to_their_end():
+    # The key and the card number are made up for this test.
+    key, card = "aB3-x9_Q" * 60, "4111111111111111"
+    spans = [c[:3] for c in personal_data.candidates(f"token={key} and") if c[0] == "secret"]
+    assert spans == [("secret", 6, 6 + len(key))]
+    spans = [c[:3] for c in personal_data.candidates(f"token={key}/{card}/{key} and") if c[0] == "secret"]
+    assert spans == [("secret", 6, 7 + len(key)), ("secret", 23 + len(key), 24 + 2 * len(key))]
+
+
 def test_personal_data_rows(spark):
     rows = ["mail ann.b@mail.example.com or +1 (555) 010-9999, card 4111 1111 1111 1111, host 10.0.0.1", None, "", "none"]
     spans = personal_data.personal_data(_documents(spark, rows)).where("base").collect()
