@@ -1,4 +1,4 @@
-"""Link embeddings that point almost the same way, by descent on a neighbour graph."""
+"""Link embeddings that point almost the same way, compared within the leaves of random trees."""
 
 from __future__ import annotations
 
@@ -8,15 +8,12 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from borderlake.llm.components import connected_components
 from borderlake.llm.scratch import Scratch
 from borderlake.sources.readers import table_path
 
-FOUND = "a long, b long, cosine double"
-
 
 def _unit_vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Vectors of length 1 as packed doubles; null for those that have no direction."""
@@ -33,113 +30,113 @@ def _unit_vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         )
 
 
-def _leaves(trees: int, depth: int, seed: int):
+def trees_needed(depth: int, threshold: float, recall: float) -> int:
+    """How many trees it takes until a pair at ``threshold`` shares a leaf in one of them with probability ``recall``."""
+    together = (1 - math.acos(threshold) / math.pi) ** depth
+    return 1 if together == 1 else math.ceil(math.log(1 - recall) / math.log(1 - together))
+
+
+def _leaves(threshold: float, recall: float, seed: int):
     """Each vector once per tree, with the leaf it falls into: the sides of ``depth`` random planes it lies on."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        planes = {}
         for batch in batches:
-            units, labels = batch.column("unit").to_pylist(), batch.column("label").to_pylist()
-            leaves = []
-            for unit, label in zip(units, labels, strict=True):
+            ids, leaves = [], []
+            for vec_id, label, unit, depth in zip(*(batch.column(c).to_pylist() for c in ("vec_id", "label", "unit", "depth")), strict=True):
                 vector = np.frombuffer(unit)
-                planes = np.random.default_rng((seed, len(vector))).standard_normal((trees, depth, len(vector)))
-                sides = (planes @ vector > 0) @ (1 << np.arange(depth))
+                shape = (trees_needed(depth, threshold, recall), depth, len(vector))
+                if shape not in planes:
+                    planes[shape] = np.random.default_rng((seed, *shape)).standard_normal(shape)
+                sides = (planes[shape] @ vector > 0) @ (1 << np.arange(depth))
                 leaves += [f"{label}/{len(vector)}/{tree}/{side}" for tree, side in enumerate(sides.tolist())]
-            rows = pa.array(np.repeat(np.arange(len(units)), trees))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(leaves, pa.string()), batch.column("vec_id").take(rows), batch.column("unit").take(rows)],
-                ["key", "vec_id", "unit"],
-            )
+                ids += [vec_id] * len(sides)
+            yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(leaves, pa.string())], ["vec_id", "group"])
 
     return run
 
 
-def _groups(batches: Iterator[pa.RecordBatch], most: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Ids and vectors of rows with one ``key``, which lie together; more than ``most`` come in several parts."""
-    key, ids, units = None, [], []
+def _block_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, ...]]:
+    """``side, ids, copies, vectors`` of rows with one ``key``, which lie together."""
+
+    def arrays(rows: list[tuple]) -> tuple[np.ndarray, ...]:
+        sides, ids, copies, units = zip(*rows, strict=True)
+        return np.array(sides), np.array(ids), np.array(copies), np.frombuffer(b"".join(units)).reshape(len(ids), -1)
+
+    key, rows = None, []
     for batch in batches:
-        for row_key, vec_id, unit in zip(*(batch.column(c).to_pylist() for c in ("key", "vec_id", "unit")), strict=True):
-            if (row_key != key or len(ids) == most) and ids:
-                yield np.array(ids), np.frombuffer(b"".join(units)).reshape(len(ids), -1)
-                ids, units = [], []
+        columns = (batch.column(c).to_pylist() for c in ("key", "side", "vec_id", "copies", "unit"))
+        for row_key, *row in zip(*columns, strict=True):
+            if row_key != key and rows:
+                yield arrays(rows)
+                rows = []
             key = row_key
-            ids.append(vec_id)
-            units.append(unit)
-    if ids:
-        yield np.array(ids), np.frombuffer(b"".join(units)).reshape(len(ids), -1)
+            rows.append(row)
+    if rows:
+        yield arrays(rows)
 
 
-def _nearest(keep: int, threshold: float, most: int):
-    """Compare the vectors of each group and return the nearest ``keep`` of each.
-
-    A vector whose whole list would lie above ``threshold`` is saturated: it also
-    gets the smallest id above it, so that a dense group hangs together.
-    """
+def _linked(threshold: float, result: Callable, names: list[str]):
+    """``result`` of the links between the two blocks of each pair, or within one block."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for ids, vectors in _groups(batches, most):
-            ids, at = np.unique(ids, return_index=True)
-            if len(ids) < 2:
-                continue
-            cosines = vectors[at] @ vectors[at].T
-            np.fill_diagonal(cosines, -2)
-            count = min(keep, len(ids) - 1)
-            near = np.argpartition(-cosines, count - 1, axis=1)[:, :count]
-            linked = cosines >= threshold
-            saturated = np.flatnonzero(linked.sum(axis=1) > keep)
-            a = np.concatenate((np.repeat(np.arange(len(ids)), count), saturated))
-            b = np.concatenate((near.ravel(), linked[saturated].argmax(axis=1)))
-            yield pa.RecordBatch.from_arrays([pa.array(x) for x in (ids[a], ids[b], cosines[a, b])], ["a", "b", "cosine"])
+        for side, ids, copies, vectors in _block_pairs(batches):
+            left, right = np.flatnonzero(side < 2), np.flatnonzero(side != 1)
+            linked = vectors[left] @ vectors[right].T >= threshold
+            if side[0] == 0:
+                np.fill_diagonal(linked, False)
+            rows, columns = linked.any(axis=1), linked.any(axis=0)
+            if rows.any():
+                left, right, linked = left[rows], right[columns], linked[rows][:, columns]
+                found = result(linked, ids[left], ids[right], copies[left], copies[right], side[0] == 0)
+                yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in found], names)
 
     return run
 
 
-def _compare(rows: DataFrame, run: Callable) -> DataFrame:
-    return rows.repartition("key").sortWithinPartitions("key").mapInArrow(run, FOUND)
-
-
-def _best(found: DataFrame, keep: int, threshold: float) -> DataFrame:
-    """The nearest ``keep`` of each vector, and all found above ``threshold``."""
-    place = F.row_number().over(W.partitionBy("a").orderBy(F.desc("cosine"), "b"))
-    once = found.groupBy("a", "b").agg(F.max("cosine").alias("cosine"))
-    return once.withColumn("place", place).where((F.col("place") <= keep) | (F.col("cosine") >= threshold)).drop("place")
+def _forest(linked, left, right, left_copies, right_copies, same) -> tuple[np.ndarray, np.ndarray]:
+    """Each vector with the smallest one that it hangs together with."""
+    if same:
+        np.fill_diagonal(linked, True)
+    most, low, other = np.iinfo(np.int64).max, left, right
+    while True:
+        next_other = np.minimum(other, np.where(linked, low[:, None], most).min(axis=0))
+        next_low = np.minimum(low, np.where(linked, next_other, most).min(axis=1))
+        if (next_low == low).all() and (next_other == other).all():
+            return np.concatenate((left, right)), np.concatenate((low, other))
+        low, other = next_low, next_other
 
 
-def _count_links(threshold: float):
-    """Links of each vector among the two blocks of one group."""
+def _counts(linked, left, right, left_copies, right_copies, same) -> tuple[np.ndarray, np.ndarray]:
+    """Links of each vector; a vector that stands for several counts as often."""
+    if same:
+        return left, linked @ right_copies
+    return np.concatenate((left, right)), np.concatenate((linked @ right_copies, left_copies @ linked))
 
-    def run(key: tuple, table: pa.Table) -> pa.Table:
-        ids, block = table.column("vec_id").to_numpy(), table.column("block").to_numpy()
-        vectors = np.frombuffer(b"".join(table.column("unit").to_pylist())).reshape(len(ids), -1)
-        left, right = block == key[1].as_py(), block == key[2].as_py()
-        linked = vectors[left] @ vectors[right].T >= threshold
-        if key[1] == key[2]:
-            np.fill_diagonal(linked, False)
-            return pa.table({"vec_id": ids, "n": linked.sum(axis=1)})
-        return pa.table({
-            "vec_id": np.concatenate((ids[left], ids[right])), "n": np.concatenate((linked.sum(axis=1), linked.sum(axis=0)))
-        })
 
-    return run
+def _compare(units: DataFrame, groups: DataFrame, block: int, run: Callable, schema: str) -> DataFrame:
+    """``run`` over all pairs of vectors within each group of ``groups(vec_id, group)``, block against block."""
+    sizes = groups.groupBy("group").count().where("count > 1").select("group", F.ceil(F.col("count") / block).cast("int").alias("blocks"))
+    placed = groups.join(sizes, "group").withColumn("block", F.pmod(F.xxhash64("vec_id"), "blocks").cast("int"))
+    pairs = F.transform(F.sequence(F.lit(0), F.col("blocks") - 1), lambda other: F.struct(
+        F.concat_ws("/", "group", F.least("block", other), F.greatest("block", other)).alias("key"),
+        F.when(other == F.col("block"), 0).when(F.col("block") < other, 1).otherwise(2).alias("side")))
+    rows = units.join(placed.select("vec_id", F.inline(pairs)), "vec_id").select("key", "side", "vec_id", "copies", "unit")
+    return rows.repartition("key").sortWithinPartitions("key").mapInArrow(run, schema)
 
 
 def count_links(units: DataFrame, components: DataFrame, threshold: float, block: int) -> DataFrame:
     """``vec_id, n_links``, comparing all vectors of a component, ``block`` against ``block``."""
-    place = F.row_number().over(W.partitionBy("component").orderBy("vec_id")) - 1
-    placed = components.withColumn("block", F.floor(place / block).cast("int"))
-    last = placed.groupBy("component").agg(F.max("block").alias("last"))
-    others = F.transform(F.sequence(F.lit(0), F.col("last")), lambda other: F.struct(
-        F.least("block", other).alias("left"), F.greatest("block", other).alias("right")))
-    rows = placed.join(last, "component").select("vec_id", "component", "block", F.inline(others))
-    return (
-        units.join(rows, "vec_id").select("component", "left", "right", "block", "vec_id", "unit")
-        .groupBy("component", "left", "right").applyInArrow(_count_links(threshold), "vec_id long, n long")
-        .groupBy("vec_id").agg(F.sum("n").alias("n_links"))
-    )
+    groups = components.select("vec_id", F.col("component").alias("group"))
+    counts = _compare(units, groups, block, _linked(threshold, _counts, ["vec_id", "n"]), "vec_id long, n long")
+    return counts.groupBy("vec_id").agg(F.sum("n").alias("n_links"))
 
 
-def link_recall(units: DataFrame, linked: DataFrame, threshold: float, sample: int = 256) -> float:
-    """Share of the true links of ``sample`` vectors, found by comparing them with all, that ``linked(vec_id, n_links)`` has."""
+def link_recall(units: DataFrame, linked: DataFrame, threshold: float, sample: int = 1000) -> float:
+    """Share of the true links of ``sample`` vectors that ``linked(vec_id, n_links)`` has.
+
+    They are found by comparing these vectors with all others.
+    """
     asked = units.orderBy(F.xxhash64("vec_id")).limit(sample).select("vec_id", "label", "unit").collect()
     groups: dict[tuple, list] = {}
     for r in asked:
@@ -147,33 +144,37 @@ def link_recall(units: DataFrame, linked: DataFrame, threshold: float, sample: i
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            true = 0
-            for vec_id, label, unit in zip(*(batch.column(c).to_pylist() for c in ("vec_id", "label", "unit")), strict=True):
-                vector = np.frombuffer(unit)
-                own = [u for i, u in groups.get((label, len(unit)), []) if i != vec_id]
-                if own:
-                    true += int((np.frombuffer(b"".join(own)).reshape(len(own), -1) @ vector >= threshold).sum())
-            yield pa.RecordBatch.from_arrays([pa.array([true])], ["true"])
-
-    true = units.select("vec_id", "label", "unit").mapInArrow(run, "true long").agg(F.sum("true")).first()[0] or 0
-    found = linked.where(F.col("vec_id").isin([r["vec_id"] for r in asked])).agg(F.sum("n_links")).first()[0] or 0
-    return found / true if true else 1.0
+            rows: dict[tuple, list] = {}
+            for vec_id, label, unit, copies in zip(*(batch.column(c).to_pylist() for c in ("vec_id", "label", "unit", "copies")), strict=True):
+                if (label, len(unit)) in groups:
+                    rows.setdefault((label, len(unit)), []).append((vec_id, unit, copies))
+            for key, others in rows.items():
+                (own, own_units), (ids, units, copies) = zip(*groups[key], strict=True), zip(*others, strict=True)
+                a, b = (np.frombuffer(b"".join(u)).reshape(len(u), -1) for u in (own_units, units))
+                true = ((a @ b.T >= threshold) & (np.array(own)[:, None] != np.array(ids))) @ np.array(copies)
+                yield pa.RecordBatch.from_arrays([pa.array(own, pa.int64()), pa.array(true, pa.int64())], ["vec_id", "n"])
+
+    true = units.select("vec_id", "label", "unit", "copies").mapInArrow(run, "vec_id long, n long").groupBy("vec_id").agg(F.sum("n")).collect()
+    found = dict(map(tuple, linked.where(F.col("vec_id").isin([r["vec_id"] for r in asked])).select("vec_id", "n_links").collect()))
+    total = sum(n for _, n in true)
+    return sum(found.values()) / total if total else 1.0
 
 
 def near_vectors(
-    vectors: DataFrame, threshold: float = 0.93, keep: int = 6, trees: int = 8, leaf: int = 250, block: int = 1000,
-    recall: float = 0.98, most_rounds: int = 3, seed: int = 3,
+    vectors: DataFrame, threshold: float = 0.93, leaf: int = 1000, block: int = 1000, recall: float = 0.98,
+    most_rounds: int = 3, seed: int = 3,
 ) -> DataFrame:
     """Link vectors of the same label whose cosine is at least ``threshold``.
 
-    1. A first neighbour graph: ``trees`` times, random planes part the vectors into
-       leaves of about ``leaf``, and each vector gets the nearest ``keep`` of its leaf.
-    2. Descent: vectors that share a neighbour are compared, and lists take in what
-       is nearer.  Lists full of links are enlarged.
-    3. The links of the graph give the components.  Within a component all vectors
+    1. Vectors are scaled to length 1.
+    2. A label of up to ``leaf`` vectors is compared whole.  Random planes part a larger
+       one into leaves of about that size, in as many trees as ``recall`` takes at its depth.
+       All vectors of a leaf are compared, in blocks.
+    3. The links found give the components.  Within a component all vectors
        are compared, in blocks, so that every link between them counts.
-    4. An audit compares a few hundred vectors with all others.  While less than
-       ``recall`` of their links was found, the descent goes on, ``most_rounds`` times at most.
+    4. An audit compares some vectors of the parted labels with all others.  While less
+       than ``recall`` of their links was found, new trees are added, in ``most_rounds``
+       rounds at most.
 
     Cosines are doubles.  Vectors that are null, zero, or hold a null or a non-finite
     component, and those without a label, link with nothing; so do vectors of
@@ -183,26 +184,34 @@ def near_vectors(
     scratch = Scratch(vectors.sparkSession, "near-vectors")
     every = scratch.keep(vectors.select(F.col("vec_id").cast("long"), F.col("label").cast("string"), "embedding").mapInArrow(
         _unit_vectors, "vec_id long, label string, unit binary"
-    ))
-    units = every.where("unit IS NOT NULL AND label IS NOT NULL")
-    largest = units.groupBy("label").count().agg(F.max("count")).first()[0] or 0
-    depth = max(0, math.ceil(math.log2(max(1, largest) / leaf)))
-    lists = scratch.keep(_best(
-        _compare(units.mapInArrow(_leaves(trees, depth, seed), "key string, vec_id long, unit binary"), _nearest(keep, threshold, 4 * leaf)),
-        keep, threshold,
-    ))
-    for done in range(1, most_rounds + 1):
-        near = lists.select(F.col("a").alias("key"), F.col("b").alias("vec_id"))
-        near = near.union(lists.select(F.col("b").alias("key"), F.col("a").alias("vec_id"))).distinct()
-        around = near.join(units, "vec_id").select("key", "vec_id", "unit")
-        lists = scratch.keep(_best(lists.union(_compare(around, _nearest(keep // 2, threshold, leaf))), keep, threshold))
-        components = scratch.keep(connected_components(lists.where(F.col("cosine") >= threshold), scratch).toDF("vec_id", "component"))
+    ).withColumn("digest", F.col("vec_id").cast("string")))
+    usable = every.where("unit IS NOT NULL AND label IS NOT NULL")
+    firsts = scratch.keep(usable.groupBy("label", "digest").agg(F.min("vec_id").alias("first"), F.count("*").alias("copies")))
+    depth = F.greatest(F.lit(0), F.ceil(F.log2(F.count("*") / leaf))).cast("int").alias("depth")
+    units = scratch.keep(
+        usable.select("vec_id", "label", "unit").join(firsts.select(F.col("first").alias("vec_id"), "copies"), "vec_id")
+        .join(firsts.groupBy("label").agg(depth), "label")
+    )
+    parted = units.where("depth > 0")
+    any_parted, found = not parted.isEmpty(), None
+    for done in range(most_rounds):
+        rows = (parted if done else units).withColumn("depth", F.col("depth"))
+        groups = scratch.keep(rows.mapInArrow(_leaves(threshold, recall, seed + done), "vec_id long, group string"))
+        new = scratch.keep(_compare(units, groups, block, _linked(threshold, _forest, ["a", "b"]), "a long, b long"))
+        found = new if found is None else found.union(new)
+        components = scratch.keep(connected_components(found, scratch).toDF("vec_id", "component"))
         links = scratch.keep(count_links(units, components, threshold, block))
-        if done == most_rounds or link_recall(units, links, threshold) >= recall:
+        if not any_parted or link_recall(parted, links, threshold) >= recall:
             break
+    ends = (
+        firsts.join(components.withColumnRenamed("vec_id", "first"), "first", "left")
+        .join(links.withColumnRenamed("vec_id", "first"), "first", "left")
+        .select("label", "digest", (F.coalesce("n_links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
+                F.coalesce("component", "first").alias("component_id"))
+    )
     return (
-        every.select("vec_id").join(components, "vec_id", "left").join(links, "vec_id", "left")
-        .select("vec_id", F.coalesce("n_links", F.lit(0)).alias("n_links"), F.coalesce("component", "vec_id").alias("component_id"))
+        every.select("vec_id", "label", "digest").join(ends, ["label", "digest"], "left")
+        .select("vec_id", F.coalesce("n_links", F.lit(0)).alias("n_links"), F.coalesce("component_id", "vec_id").alias("component_id"))
         .withColumn("kept", F.col("vec_id") == F.col("component_id"))
     )
 

@@ -6,6 +6,7 @@ All texts, chats and personal data below are made up.
 from __future__ import annotations
 
 import hashlib
+import math
 import os
 import random
 import re
@@ -144,6 +145,28 @@ def test_vectors_link_by_cosine_and_label(spark):
     assert all(out[i]["n_links"] == 0 and out[i]["kept"] for i in range(300, 306))
 
 
+def _pairs(pick, count: int, size: int = 16) -> np.ndarray:
+    """Random vectors, each followed by one at a cosine of 0.935."""
+    a, b = pick.standard_normal((2, count, size))
+    a /= np.linalg.norm(a, axis=1)[:, None]
+    b -= (a * b).sum(axis=1)[:, None] * a
+    b /= np.linalg.norm(b, axis=1)[:, None]
+    return np.stack((a, 0.935 * a + math.sqrt(1 - 0.935**2) * b), axis=1).reshape(-1, size)
+
+
+def _vector_table(spark, vectors, labels):
+    rows = [(i, v, label) for i, (v, label) in enumerate(zip(vectors.tolist(), labels, strict=True))]
+    return spark.createDataFrame(rows, "vec_id long, embedding array<double>, label string")
+
+
+def test_small_labels_are_compared_whole_beside_a_large_one(spark):
+    pick = np.random.default_rng(1)
+    vectors = np.concatenate((_pairs(pick, 300), pick.standard_normal((5000, 16))))
+    table = _vector_table(spark, vectors, [f"small{i // 20}" for i in range(600)] + ["large"] * 5000)
+    out = near_vectors.near_vectors(table, leaf=20).where("vec_id < 600 AND n_links > 0")
+    assert out.count() == 600
+
+
 def test_recurring_lines_stay_once_and_other_text_is_unchanged(spark):
     notice = "this notice of {} words stands below very many pages and says nothing new about any of them at all"
     rows = [f"own line {'abcdefghij'[i]}\n\n{notice.format(i)}\n yes " for i in range(8)] + [None, "", "yes"]
