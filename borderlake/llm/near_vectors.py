@@ -133,9 +133,9 @@ def count_links(units: DataFrame, components: DataFrame, threshold: float, block
 
 
 def link_recall(units: DataFrame, linked: DataFrame, threshold: float, sample: int = 1000) -> float:
-    """Share of the true links of ``sample`` vectors that ``linked(vec_id, n_links)`` has.
+    """Share of its true links that ``linked(vec_id, n_links)`` has for a vector, on average.
 
-    They are found by comparing these vectors with all others.
+    ``sample`` vectors are compared with all others; those without links do not count.
     """
     asked = units.orderBy(F.xxhash64("vec_id")).limit(sample).select("vec_id", "label", "unit").collect()
     groups: dict[tuple, list] = {}
@@ -156,8 +156,8 @@ def link_recall(units: DataFrame, linked: DataFrame, threshold: float, sample: i
 
     true = units.select("vec_id", "label", "unit", "copies").mapInArrow(run, "vec_id long, n long").groupBy("vec_id").agg(F.sum("n")).collect()
     found = dict(map(tuple, linked.where(F.col("vec_id").isin([r["vec_id"] for r in asked])).select("vec_id", "n_links").collect()))
-    total = sum(n for _, n in true)
-    return sum(found.values()) / total if total else 1.0
+    shares = [min(1.0, found.get(vec_id, 0) / n) for vec_id, n in true if n]
+    return sum(shares) / len(shares) if shares else 1.0
 
 
 def near_vectors(
@@ -173,8 +173,8 @@ def near_vectors(
     3. The links found give the components.  Within a component all vectors
        are compared, in blocks, so that every link between them counts.
     4. An audit compares some vectors of the parted labels with all others.  While less
-       than ``recall`` of their links was found, new trees are added, in ``most_rounds``
-       rounds at most.
+       than ``recall`` of their links was found, new trees are added; after ``most_rounds``
+       rounds these labels are compared whole, in blocks, which finds every link.
 
     Cosines are doubles.  Vectors that are null, zero, or hold a null or a non-finite
     component, and those without a label, link with nothing; so do vectors of
@@ -194,14 +194,15 @@ def near_vectors(
     )
     parted = units.where("depth > 0")
     any_parted, found = not parted.isEmpty(), None
-    for done in range(most_rounds):
-        rows = (parted if done else units).withColumn("depth", F.col("depth"))
+    for done in range(most_rounds + 1):
+        whole = done == most_rounds
+        rows = (parted if done else units).withColumn("depth", F.lit(0) if whole else F.col("depth"))
         groups = scratch.keep(rows.mapInArrow(_leaves(threshold, recall, seed + done), "vec_id long, group string"))
         new = scratch.keep(_compare(units, groups, block, _linked(threshold, _forest, ["a", "b"]), "a long, b long"))
         found = new if found is None else found.union(new)
         components = scratch.keep(connected_components(found, scratch).toDF("vec_id", "component"))
         links = scratch.keep(count_links(units, components, threshold, block))
-        if not any_parted or link_recall(parted, links, threshold) >= recall:
+        if whole or not any_parted or link_recall(parted, links, threshold) >= recall:
             break
     ends = (
         firsts.join(components.withColumnRenamed("vec_id", "first"), "first", "left")

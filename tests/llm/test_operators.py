@@ -167,6 +167,18 @@ def test_small_labels_are_compared_whole_beside_a_large_one(spark):
     assert out.count() == 600
 
 
+def test_recall_is_met_and_weighs_vectors_alike(spark):
+    pick = np.random.default_rng(2)
+    crowd = np.ones(16) + 0.01 * pick.standard_normal((100, 16))
+    table = _vector_table(spark, np.concatenate((crowd, _pairs(pick, 100))), ["a"] * 300)
+    units = table.select("vec_id", "label", "embedding").mapInArrow(
+        near_vectors._unit_vectors, "vec_id long, label string, unit binary").withColumn("copies", F.lit(1))
+    crowd_only = spark.range(100).select(F.col("id").alias("vec_id"), F.lit(99).alias("n_links"))
+    assert near_vectors.link_recall(units, crowd_only, 0.93) < 0.5
+    out = near_vectors.near_vectors(table, leaf=10, block=40, recall=0.5, most_rounds=0)
+    assert out.where("n_links > 0").count() == 300
+
+
 def test_recurring_lines_stay_once_and_other_text_is_unchanged(spark):
     notice = "this notice of {} words stands below very many pages and says nothing new about any of them at all"
     rows = [f"own line {'abcdefghij'[i]}\n\n{notice.format(i)}\n yes " for i in range(8)] + [None, "", "yes"]
