@@ -166,7 +166,7 @@ def near_vectors(
 ) -> DataFrame:
     """Link vectors of the same label whose cosine is at least ``threshold``.
 
-    1. Vectors are scaled to length 1.
+    1. Equal vectors are compared as one, which counts as often as it occurs.
     2. A label of up to ``leaf`` vectors is compared whole.  Random planes part a larger
        one into leaves of about that size, in as many trees as ``recall`` takes at its depth.
        All vectors of a leaf are compared, in blocks.
@@ -184,7 +184,7 @@ def near_vectors(
     scratch = Scratch(vectors.sparkSession, "near-vectors")
     every = scratch.keep(vectors.select(F.col("vec_id").cast("long"), F.col("label").cast("string"), "embedding").mapInArrow(
         _unit_vectors, "vec_id long, label string, unit binary"
-    ).withColumn("digest", F.col("vec_id").cast("string")))
+    ).withColumn("digest", F.md5("unit")))
     usable = every.where("unit IS NOT NULL AND label IS NOT NULL")
     firsts = scratch.keep(usable.groupBy("label", "digest").agg(F.min("vec_id").alias("first"), F.count("*").alias("copies")))
     depth = F.greatest(F.lit(0), F.ceil(F.log2(F.count("*") / leaf))).cast("int").alias("depth")

@@ -167,6 +167,12 @@ def test_small_labels_are_compared_whole_beside_a_large_one(spark):
     assert out.count() == 600
 
 
+def test_equal_vectors_are_one_component_with_all_links(spark):
+    table = _vector_table(spark, np.ones((2500, 4)), ["a"] * 2500)
+    out = near_vectors.near_vectors(table).select("n_links", "component_id").distinct().collect()
+    assert [tuple(r) for r in out] == [(2499, 0)]
+
+
 def test_recall_is_met_and_weighs_vectors_alike(spark):
     pick = np.random.default_rng(2)
     crowd = np.ones(16) + 0.01 * pick.standard_normal((100, 16))
