@@ -164,21 +164,24 @@ def _compared(k: int):
     """The best of one block of a list for each of a block of queries."""
 
     def run(vectors: pa.Table, queries: pa.Table) -> pa.Table:
-        names = ["query_id", "found"]
-        kind = pa.list_(pa.struct([("far", pa.float64()), ("vec_id", pa.int64())]))
-        if not len(vectors) or not len(queries):
-            return pa.Table.from_arrays([pa.array([], pa.int64()), pa.array([], kind)], names)
-        asked = queries.column("vec_id").to_numpy()
-        row, score, vec_id, _ = _largest(
-            asked, _matrix(queries.column("embedding")), _matrix(vectors.column("embedding")), vectors.column("ids").combine_chunks(), k
-        )
-        ends = np.searchsorted(row, np.arange(len(asked) + 1)).astype(np.int32)
-        found = pa.StructArray.from_arrays([pa.array(-score), pa.array(vec_id)], ["far", "vec_id"])
-        return pa.Table.from_arrays([pa.array(asked), pa.ListArray.from_arrays(pa.array(ends), found)], names)
+        columns = [np.zeros(0, np.int64), np.zeros(0), np.zeros(0, np.int64)]
+        if len(vectors) and len(queries):
+            asked = queries.column("vec_id").to_numpy()
+            row, score, vec_id, _ = _largest(
+                asked, _matrix(queries.column("embedding")), _matrix(vectors.column("embedding")), vectors.column("ids").combine_chunks(), k
+            )
+            columns = [asked[row], score, vec_id]
+        return pa.table(dict(zip(("query_id", "score", "vec_id"), columns, strict=True)))
 
     return run
 
 
+def ranked(found: DataFrame, k: int) -> DataFrame:
+    """The ``k`` best rows of each query, with their ``rank``."""
+    order = W.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+    return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+
+
 def exact_neighbours(entries: DataFrame, asked: list[tuple[int, list[float]]], k: int) -> DataFrame:
     """``query_id, score, vec_id, lists`` of the ``k`` nearest of all ``entries`` to a few vectors, by comparing them all."""
     queries, wanted = np.array([q for q, _ in asked], np.int64), np.array([v for _, v in asked], float)
@@ -200,8 +203,7 @@ def exact_neighbours(entries: DataFrame, asked: list[tuple[int, list[float]]], k
                                 names=["query_id", "score", "vec_id", "lists"]).to_batches()
 
     each = entries.select("embedding", "ids", "lists").mapInArrow(run, "query_id long, score double, vec_id long, lists array<int>")
-    order = W.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    return each.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+    return ranked(each, k)
 
 
 def ratio_for_recall(graph: CentroidGraph, entries: DataFrame, queries: DataFrame, k: int, recall: float, audited: int) -> float:
@@ -289,13 +291,10 @@ def nearest_vectors(
     found = (
         dealt(entries, "vector", "query", F.xxhash64("ids")).groupBy(*key)
         .cogroup(dealt(probes, "query", "vector", F.xxhash64("vec_id")).groupBy(*key))
-        .applyInArrow(_compared(k), "query_id long, found array<struct<far double, vec_id long>>")
-    )
-    nearest = F.slice(F.array_sort(F.array_distinct(F.flatten(F.collect_list("found")))), 1, k)
-    return (
-        found.groupBy("query_id").agg(nearest.alias("nearest")).select("query_id", F.posexplode("nearest").alias("place", "one"))
-        .select("query_id", (F.col("place") + 1).cast("int").alias("rank"), "one.vec_id", (-F.col("one.far")).alias("score"))
+        .applyInArrow(_compared(k), "query_id long, score double, vec_id long")
     )
+    # A neighbour is found in up to ``copies`` lists, so that many times k rows hold the k nearest.
+    return ranked(ranked(found, k * copies).drop("rank").distinct(), k).select("query_id", "rank", "vec_id", "score")
 
 
 def nearest_embeddings(spark: SparkSession, source_dir: str) -> DataFrame:
