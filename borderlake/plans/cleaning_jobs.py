@@ -33,12 +33,12 @@ from borderlake.sources.readers import ingest_raw
 ADMISSION_COLUMNS = ", ".join(f'"{n}"' for n in ADMISSIONS_SCHEMA.names)
 
 
-def source_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
+def source_ingest(spark: SparkSession, source_dir: str, aside: str | None = None) -> DataFrame:
     """Admission records read under the declared schema.
 
-    Rows that do not fit it, and their number, are kept in the job's folder ``aside``.
+    Rows that do not fit it, and their number, are kept under ``aside``, by default in a new folder of the job.
     """
-    return ingest_raw(spark, source_dir, "admissions", f"{work_dir(spark, 'source_ingest', source_dir)}/aside")
+    return ingest_raw(spark, source_dir, "admissions", aside or work_dir(spark, "source_ingest", source_dir))
 
 
 SOURCE_INGEST_SQL = f"SELECT {ADMISSION_COLUMNS} FROM admissions"
@@ -73,15 +73,15 @@ SPARSE_THRESHOLD_PCT = 60.0
 SPARED_COLUMNS = ("cicid",)
 
 
-def drop_sparse_columns(spark: SparkSession, source_dir: str) -> DataFrame:
+def drop_sparse_columns(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
     """Write the admission records without columns too sparse to keep, and report on every column.
 
-    The trimmed records are in the job's folder, as ``admissions``.
+    The trimmed records go to ``target``, by default a new folder of the job.
     """
     report, table = cleaning.drop_sparse_columns(
         tables.admissions(spark, source_dir), SPARSE_THRESHOLD_PCT, SPARED_COLUMNS
     )
-    table.write.mode("overwrite").parquet(f"{work_dir(spark, 'drop_sparse_columns', source_dir)}/admissions")
+    table.write.mode("overwrite").parquet(target or work_dir(spark, "drop_sparse_columns", source_dir))
     return report
 
 

@@ -1,8 +1,7 @@
 """Jobs that build, write, read back and check lake tables.
 
 Tables are written under ``session.work_dir`` (inside ``spark.checkpoint.dir``),
-one folder per job and input, replaced on every run; each job returns what it
-wrote as read back, so the result no longer depends on the raw input's lineage.
+a new folder for every run; each job returns what it wrote as read back, so the result no longer depends on the raw input's lineage.
 """
 
 from __future__ import annotations

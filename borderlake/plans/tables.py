@@ -12,7 +12,6 @@ building the fact again.
 
 from __future__ import annotations
 
-import uuid
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -71,7 +70,7 @@ class Star:
     def written(self, name: str) -> DataFrame:
         """The dimension ``name`` written and read back, so that joins to it are planned by its real size."""
         table = getattr(self, name)
-        path = f"{work_dir(self.spark, 'dimensions', self.source_dir, uuid.uuid4().hex)}/{name}"
+        path = f"{work_dir(self.spark, 'dimensions', self.source_dir)}/{name}"
         table.write.parquet(path)
         return self.spark.read.schema(table.schema).parquet(path)
 

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import hashlib
 import tempfile
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -84,9 +85,8 @@ def stream_dir(spark: SparkSession, job: str, *scope: str) -> str:
 
 
 def work_dir(spark: SparkSession, job: str, *scope: str) -> str:
-    """A folder for the tables one job writes for one input in this application.
+    """A new folder for the tables that one run of a job writes.
 
-    Applications that share a checkpoint folder never write to each other's tables.
-    Within one, a rerun of a job over the same input replaces its earlier output.
+    Runs never write to each other's tables, so what an earlier one returned stays readable.
     """
-    return f"{stream_dir(spark, job, *scope)}/{spark.sparkContext.applicationId}"
+    return f"{stream_dir(spark, job, *scope)}/{spark.sparkContext.applicationId}-{uuid.uuid4().hex[:12]}"

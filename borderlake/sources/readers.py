@@ -4,7 +4,7 @@ No reader infers types.  Each column is read in its stored form and converted
 to the declared type with ``try_cast``; a row holding a value that does not
 convert (a present value that would become NULL) is a misfit.  Misfits are
 returned separately so callers can count and keep them, never silently
-turned to NULL.
+turned to NULL.  Files of one delivery may store a column under different types.
 """
 
 from __future__ import annotations
@@ -12,6 +12,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from functools import reduce
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -21,7 +22,7 @@ from borderlake.schemas import RAW_SCHEMAS
 
 @dataclass
 class Ingested:
-    """Rows that fit the declared schema, and the rows set aside (stored form).
+    """Rows that fit the declared schema, and the rows set aside (values as text).
 
     ``misfits`` is None when every stored column already has its declared
     type, so no row can fail to fit.
@@ -39,6 +40,60 @@ def table_path(source_dir: str, name: str) -> str:
     return f"{source_dir.rstrip('/')}/{name}.parquet"
 
 
+def stored_tables(spark: SparkSession, path: str, names: list[str], **options: str) -> list[DataFrame]:
+    """The Parquet files under ``path``, one table per set of files whose stored column types agree.
+
+    Spark compares the files' footers in one distributed job.  Where types differ, the
+    files are halved by name until those of each part agree, so a change of type
+    between deliveries costs a few such jobs, not one per file.  Tables have the columns
+    ``names`` that their files hold; a name that no file holds is an error.
+    """
+
+    def agreeing(files: list[str]) -> list[tuple[T.StructType, list[str]]]:
+        try:
+            merged = spark.read.options(**options).option("mergeSchema", "true").parquet(*files).schema
+        except Py4JJavaError as error:
+            if "CANNOT_MERGE_SCHEMAS" not in str(error.java_exception) or files == [path]:
+                raise
+            half = len(files) // 2
+            return agreeing(files[:half]) + agreeing(files[half:])
+        return [(T.StructType([T.StructField(f.name, f.dataType) for f in merged.fields if f.name in names]), files)]
+
+    try:
+        parts = agreeing([path])
+    except Py4JJavaError as error:
+        if "CANNOT_MERGE_SCHEMAS" not in str(error.java_exception):
+            raise
+        parts = agreeing(sorted(spark.read.options(**options).parquet(path).inputFiles()))
+    missing = [n for n in names if not any(n in schema.names for schema, _ in parts)]
+    if missing:
+        raise ValueError(f"declared columns absent from {path}: {missing}")
+    by_types: dict[str, tuple[T.StructType, list[str]]] = {}
+    for schema, files in parts:
+        by_types.setdefault(schema.json(), (schema, []))[1].extend(files)
+    return [spark.read.options(**options).schema(schema).parquet(*files) for schema, files in by_types.values()]
+
+
+def _fitted(stored: DataFrame, schema: T.StructType) -> Ingested:
+    """Convert one stored table; a declared column that it lacks is NULL."""
+    types = {f.name: f.dataType for f in stored.schema.fields}
+    source = {n: F.col(f"`{n}`") if n in types else F.lit(None) for n in schema.names}
+    converted, fits = [], []
+    for f in schema.fields:
+        if types.get(f.name) == f.dataType:
+            converted.append(source[f.name].alias(f.name))
+            continue
+        value = source[f.name].try_cast(f.dataType)
+        converted.append(value.alias(f.name))
+        if f.name in types:
+            fits.append(source[f.name].isNull() | value.isNotNull())
+    if not fits:
+        return Ingested(stored.select(*converted), None)
+    ok = reduce(lambda a, b: a & b, fits)
+    as_text = [source[n].cast("string").alias(n) for n in schema.names]
+    return Ingested(stored.where(ok).select(*converted), stored.where(~ok).select(*as_text))
+
+
 def read_source(
     spark: SparkSession,
     path: str,
@@ -48,42 +103,22 @@ def read_source(
 ) -> Ingested:
     """Read ``path`` under ``schema``.
 
-    Parquet keeps its stored column types; text formats (CSV, JSON) are read
-    with every declared column as a string.  Each column is then converted to
-    its declared type; rows where a present value fails to convert go to
-    ``misfits``.  Column names may hold capitals, blanks and hyphens.
+    Parquet keeps its stored column types, which may differ from file to file; text
+    formats (CSV, JSON) are read with every declared column as a string.  Each column is
+    then converted to its declared type; rows where a present value fails to convert go
+    to ``misfits``.  Column names may hold capitals, blanks and hyphens.
     """
     if fmt == "parquet":
-        stored = spark.read.options(**options).parquet(path)
-        stored_fields = {f.name: f.dataType for f in stored.schema.fields}
-        missing = [n for n in schema.names if n not in stored_fields]
-        if missing:
-            raise ValueError(f"declared columns absent from {path}: {missing}")
-        if all(stored_fields[f.name] == f.dataType for f in schema.fields):
-            return Ingested(stored.selectExpr(*[f"`{n}`" for n in schema.names]), None)
-        stored = stored.selectExpr(*[f"`{n}`" for n in schema.names])
+        tables = stored_tables(spark, path, schema.names, **options)
     else:
         as_text = T.StructType([T.StructField(f.name, T.StringType(), True) for f in schema.fields])
-        stored = spark.read.format(fmt).schema(as_text).options(**options).load(path)
-
-    stored_types = {f.name: f.dataType for f in stored.schema.fields}
-    converted, fits = [], []
-    for f in schema.fields:
-        src = F.col(f"`{f.name}`")
-        if stored_types[f.name] == f.dataType:
-            converted.append(src.alias(f.name))
-            continue
-        value = src.try_cast(f.dataType)
-        converted.append(value.alias(f.name))
-        fits.append(src.isNull() | value.isNotNull())
-    if not fits:
-        return Ingested(stored, None)
-    ok = reduce(lambda a, b: a & b, fits)
-    flag = "__fits"
-    tagged = stored.withColumn(flag, ok)
-    rows = tagged.where(F.col(flag)).select(*converted)
-    misfits = tagged.where(~F.col(flag)).drop(flag)
-    return Ingested(rows, misfits)
+        tables = [spark.read.format(fmt).schema(as_text).options(**options).load(path)]
+    parts = [_fitted(table, schema) for table in tables]
+    misfits = [part.misfits for part in parts if part.misfits is not None]
+    return Ingested(
+        reduce(DataFrame.unionByName, [part.rows for part in parts]),
+        reduce(DataFrame.unionByName, misfits) if misfits else None,
+    )
 
 
 def read_raw(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -107,7 +142,7 @@ def read_raw(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
 
 
 def ingest_raw(spark: SparkSession, source_dir: str, name: str, aside: str) -> DataFrame:
-    """The rows of a delivered table that fit; the others are written to ``aside/name``, as they were stored.
+    """The rows of a delivered table that fit; the others are written to ``aside/name``, with their values as text.
 
     ``aside/name_count`` holds their number, 0 if every row fits.
     """

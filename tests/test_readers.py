@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import os
 
+import pytest
 from pyspark.sql import types as T
 
 from borderlake.schemas import ADMISSIONS_SCHEMA
@@ -44,3 +45,20 @@ def test_parquet_keeps_every_row_and_nan(spark, data_root):
     assert adm.count() == raw.count()
     got = read_source(spark, f"{src}/admissions.parquet", ADMISSIONS_SCHEMA)
     assert got.misfit_count() == 0
+
+
+def test_files_may_store_a_column_under_different_types(spark, scratch_dir):
+    path = f"{scratch_dir}/in.parquet"
+    schema = T.StructType([T.StructField("id", T.LongType()), T.StructField("age", T.DoubleType()), T.StructField("note", T.StringType())])
+    # Made up: six deliveries, in which ages are numbers, text or missing.
+    for i, columns in enumerate([
+        "id, CAST(id AS DOUBLE) age, 'a' note", "id, CAST(id AS STRING) age, 'a' note", "id, CAST(id AS INT) age, 'a' note",
+        "id, CAST(id AS STRING) age", "id, CAST(id AS DOUBLE) age, 'a' note, 1 extra", "id, IF(id = 1, 'young', '7') age, 'a' note",
+    ]):
+        spark.sql(f"SELECT {columns} FROM range(3)").coalesce(1).write.mode("append").parquet(path)
+    got = read_source(spark, path, schema)
+    assert got.rows.schema == schema and got.rows.count() == 17
+    assert [tuple(r) for r in got.misfits.collect()] == [("1", "young", "a")]
+    assert got.rows.where("note IS NULL").count() == 3 and got.rows.agg({"age": "sum"}).first()[0] == 5 * 3 + 14
+    with pytest.raises(ValueError, match="nowhere"):
+        read_source(spark, path, schema.add("nowhere", T.StringType()))

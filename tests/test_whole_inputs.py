@@ -28,8 +28,8 @@ def test_a_value_of_the_wrong_type_stops_reports_and_is_set_aside_on_ingest(spar
     records.withColumn("i94bir", bad).write.parquet(f"{scratch_dir}/admissions.parquet")
     with pytest.raises(Exception, match="i94bir is not double: young"):
         read_raw(spark, scratch_dir, "admissions").agg(F.sum("i94bir")).collect()
-    fitting = cleaning_jobs.source_ingest(spark, scratch_dir)
-    aside = f"{cleaning_jobs.work_dir(spark, 'source_ingest', scratch_dir)}/aside"
+    aside = f"{scratch_dir}/aside"
+    fitting = cleaning_jobs.source_ingest(spark, scratch_dir, aside)
     lost = spark.read.parquet(f"{aside}/admissions_count").first()["misfits"]
     assert lost > 0 and spark.read.parquet(f"{aside}/admissions").count() == lost
     assert fitting.count() + lost == records.count()
