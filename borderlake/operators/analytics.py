@@ -10,8 +10,6 @@ one task.
 
 from __future__ import annotations
 
-from datetime import date
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -140,28 +138,27 @@ def approx_stay_quantiles(fact: DataFrame, immigrants: DataFrame, accuracy: int
     )
 
 
-def overstay_candidates(fact: DataFrame, immigrants: DataFrame, cutoff: date | None) -> DataFrame:
+def overstay_candidates(admissions: DataFrame) -> DataFrame:
     """Records that left after their admitted-until date, or had not left by the end of the data.
 
-    ``cutoff`` is the end of the data: the latest arrival date, None when there is none.
-    Per (cicid, arrival, admitted-until) a recorded late departure wins over
-    a missing one, and the latest departure gives days_over.
+    The end of the data is the latest arrival.  Rows with the same (cicid, arrival,
+    admitted-until) are versions of one record, which left on the latest departure that
+    any of them has.  Incomplete records count: those who have not left lack values.
     """
-    joined = join_immigrants(
-        fact.select("cicid", "arr_date", "dep_date"), immigrants.select("cicid", "valid_till_date")
-    ).select("cicid", "arr_date", "dep_date", parse_date("valid_till_date", "MMddyyyy").alias("admitted_until"))
-    until = F.col("admitted_until")
-    late = F.col("dep_date").isNotNull() & (F.col("dep_date") > until)
-    absent = F.col("dep_date").isNull() & (until < F.lit(cutoff)) if cutoff is not None else F.lit(False)
-    flagged = joined.where(until.isNotNull() & (late | absent))
-    per_key = flagged.groupBy("cicid", "arr_date", "admitted_until").agg(
-        F.max(F.when(late, F.col("dep_date"))).alias("__dep")
+    records = admissions.select(
+        F.expr("try_cast(cicid AS BIGINT) AS cicid"), epoch_days_to_date("arrdate").alias("arr_date"),
+        epoch_days_to_date("depdate").alias("dep_date"), parse_date("dtaddto", "MMddyyyy").alias("admitted_until"),
     )
-    status = F.when(F.col("__dep").isNotNull(), F.lit("late_departure")).otherwise(F.lit("no_departure"))
-    end = F.coalesce(F.col("__dep"), F.lit(cutoff).cast("date"))
-    return per_key.select(
-        "cicid", "arr_date", "admitted_until", status.alias("status"),
-        F.datediff(end, until).cast("int").alias("days_over"),
+    cutoff = F.lit(records.agg(F.max("arr_date")).first()[0]).cast("date")
+    until, departure = F.col("admitted_until"), F.col("departure")
+    end = F.coalesce(departure, cutoff)
+    return (
+        records.where(until.isNotNull()).groupBy("cicid", "arr_date", "admitted_until").agg(F.max("dep_date").alias("departure"))
+        .where(end > until)
+        .select(
+            "cicid", "arr_date", "admitted_until", F.when(departure.isNull(), "no_departure").otherwise("late_departure").alias("status"),
+            F.datediff(end, until).alias("days_over"),
+        )
     )
 
 

@@ -226,6 +226,48 @@ def port_location(labels: DataFrame) -> DataFrame:
     )
 
 
+# Kinds of sites that receive no travellers, and the order in which the others stand for their town.
+CLOSED_SITES = ("closed", "heliport")
+MAIN_SITES = ("large_airport", "medium_airport", "small_airport")
+
+
+def _place_name(name: str) -> Column:
+    return F.upper(F.regexp_replace(F.trim(name), " +", " "))
+
+
+def match_ports_to_airports(ports: DataFrame, airports: DataFrame) -> DataFrame:
+    """The airports of each port's town, by name and state, and the main one among them.
+
+    ``ports`` comes from ``port_location``; those without a state are left out.  The main
+    airport is the largest kind, then one with an IATA code, then the smallest ident.
+    ``misleading_code`` marks ports whose code is the IATA code of an airport elsewhere, which
+    a join on codes would name.  Airports are reduced before they meet the ports.
+    """
+    ports = ports.where("state_code IS NOT NULL").withColumn("town", _place_name("place"))
+    serving = (F.col("iso_country") == "US") & ~F.col("type").isin(*CLOSED_SITES) & F.col("iso_region").startswith("US-")
+    sites = airports.select(
+        "ident", "name", "iata_code", _place_name("municipality").alias("town"), F.coalesce(serving, F.lit(False)).alias("serving"),
+        F.substring("iso_region", 4, 100).alias("state"), F.coalesce(F.nullif(F.array_position(F.lit(list(MAIN_SITES)), F.col("type")), F.lit(0)), F.lit(9)).alias("kind"),
+    )
+    main = F.min(F.struct("kind", F.col("iata_code").isNull().alias("uncoded"), "ident", "name", "iata_code")).alias("main")
+    towns = sites.where("serving").groupBy("town", "state").agg(F.count(F.lit(1)).alias("airports"), main)
+    coded = sites.where("iata_code IS NOT NULL").select("iata_code", F.when(F.col("serving"), F.struct("town", "state")).alias("serves"))
+    # One row per port whose code is an airport's; the label file bounds the number of ports.
+    codes = ports.select("port_code", F.struct("town", F.col("state_code").alias("state")).alias("own"))
+    elsewhere = (
+        coded.join(F.broadcast(codes), F.col("iata_code") == F.col("port_code")).groupBy("port_code")
+        .agg(F.max(~F.col("serves").eqNullSafe(F.col("own"))).alias("misleading_code"))
+    )
+    return (
+        ports.join(towns.withColumnRenamed("state", "state_code"), ["town", "state_code"], "left").join(elsewhere, "port_code", "left")
+        .select(
+            "port_code", "place", "state_code", F.coalesce("airports", F.lit(0)).alias("airports"),
+            F.col("main.ident").alias("airport_ident"), F.col("main.name").alias("airport_name"),
+            F.col("main.iata_code").alias("airport_iata_code"), F.coalesce("misleading_code", F.lit(False)).alias("misleading_code"),
+        )
+    )
+
+
 def code_validity_rates(admissions: DataFrame, labels: DataFrame) -> DataFrame:
     """Per coded admission column: total, missing, unlisted, not valid and valid counts.
 

@@ -110,6 +110,34 @@ PORT_LOCATION_SQL = LABELS + (
 )
 
 
+def match_ports_to_airports(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
+    """The crosswalk from ports of entry to the airports of their towns.
+
+    It is written to ``target``, by default a new folder of the job, and read back.
+    """
+    matched = labels.match_ports_to_airports(port_location(spark, source_dir), tables.airport_codes(spark, source_dir))
+    path = target or work_dir(spark, "match_ports_to_airports", source_dir)
+    matched.coalesce(1).write.mode("overwrite").parquet(path)
+    return spark.read.schema(matched.schema).parquet(path)
+
+
+_TOWN = "upper(regexp_replace(trim({}), ' +', ' ', 'g'))"
+_SERVES = (
+    "a.iso_country = 'US' AND a.iso_region = 'US-' || p.state_code AND a.type NOT IN ('closed', 'heliport') AND "
+    f"{_TOWN.format('a.municipality')} = {_TOWN.format('p.place')}"
+)
+MATCH_PORTS_TO_AIRPORTS_SQL = (
+    LABELS.rstrip() + ", places AS (" + PORT_LOCATION_SQL[len(LABELS):] + "), ranked AS (SELECT p.port_code, a.*, "
+    "count(*) OVER (PARTITION BY p.port_code) AS n, row_number() OVER (PARTITION BY p.port_code ORDER BY CASE a.type "
+    "WHEN 'large_airport' THEN 1 WHEN 'medium_airport' THEN 2 WHEN 'small_airport' THEN 3 ELSE 4 END, a.iata_code IS NULL, a.ident) AS place "
+    f"FROM places p JOIN airport_codes a ON {_SERVES}) "
+    "SELECT p.port_code, p.place, p.state_code, coalesce(r.n, 0) AS airports, r.ident AS airport_ident, r.name AS airport_name, "
+    "r.iata_code AS airport_iata_code, EXISTS (SELECT 1 FROM airport_codes a WHERE a.iata_code = p.port_code "
+    f"AND NOT coalesce({_SERVES}, false)) AS misleading_code FROM places p "
+    "LEFT JOIN (SELECT * FROM ranked WHERE place = 1) r ON p.port_code = r.port_code WHERE p.state_code IS NOT NULL"
+)
+
+
 def code_validity_rates(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per coded admission column: missing, unlisted, not valid and valid counts."""
     return labels.code_validity_rates(tables.admissions(spark, source_dir), tables.code_labels(spark, source_dir))

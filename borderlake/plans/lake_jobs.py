@@ -187,6 +187,18 @@ def lake_scan(spark: SparkSession, source_dir: str) -> DataFrame:
 LAKE_SCAN_SQL = with_ctes(CLEANED_CTE, FACT_CTE) + f"SELECT * FROM fact WHERE year = {SCAN_YEAR} AND i94_month = {SCAN_MONTH}"
 
 
+def lake_scan_latest_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The latest file month of the written fact, found in the table itself."""
+    root = work_dir(spark, "lake_scan_latest_month", source_dir)
+    lake.write_table(tables.fact(spark, source_dir), root, I94_FACT)
+    return lake.read_latest_month(spark, root)
+
+
+LAKE_SCAN_LATEST_MONTH_SQL = with_ctes(CLEANED_CTE, FACT_CTE) + (
+    "SELECT * FROM fact WHERE (year, i94_month) = (SELECT (year, i94_month) FROM fact ORDER BY year DESC, i94_month DESC LIMIT 1)"
+)
+
+
 def partitioned_write(spark: SparkSession, source_dir: str) -> DataFrame:
     """Write the traveller dimension partitioned by birth_country twice; read the result back."""
     root = work_dir(spark, "partitioned_write", source_dir)

@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from borderlake.functions.expressions import epoch_days_to_date
 from borderlake.operators import analytics, star
 from borderlake.operators.approx import heavy_hitters, stratified_sample
+from borderlake.operators.summary import ATTRIBUTES, COLUMNS, LEVELS, dashboard_summary
 from borderlake.plans import tables
 from borderlake.plans.sql_text import (
     AIRPORTS_CTE,
@@ -18,9 +18,11 @@ from borderlake.plans.sql_text import (
     STAR,
     code_text_sql,
     day_sql,
+    whole_sql,
     with_ctes,
 )
 from borderlake.schemas import I94_FACT
+from borderlake.session import work_dir
 
 FACT_COLS = ", ".join(f"f.{c}" for c in I94_FACT.columns)
 STAR_WITH_PLACES = STAR.rstrip() + ", " + ", ".join(
@@ -119,6 +121,34 @@ def star_aggregate(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def refresh_dashboard_summary(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
+    """Admissions from the grand total down to month, port, visa purpose and travel mode.
+
+    The table replaces what ``target`` held, by default a new folder of the job.
+    """
+    st = tables.Star(spark, source_dir)
+    summary = dashboard_summary(star.join_immigrants(st.fact, st.immigrants.select("cicid", "visa_desc")))
+    path = target or work_dir(spark, "refresh_dashboard_summary", source_dir)
+    summary.coalesce(1).write.mode("overwrite").parquet(path)
+    return spark.read.schema(summary.schema).parquet(path)
+
+
+def _level_sql(level: tuple[str, ...]) -> str:
+    own = [c for attribute in level for c in ATTRIBUTES[attribute]]
+    types = {f.name: "VARCHAR" if f.dataType.typeName() == "string" else "INTEGER" for f in I94_FACT.schema.fields} | {"visa_desc": "VARCHAR"}
+    columns = ", ".join(c if c in own else f"CAST(NULL AS {types[c]}) AS {c}" for c in COLUMNS)
+    return (
+        f"SELECT '{'+'.join(level) or 'total'}' AS level, {columns}, count(*) AS admissions, count(DISTINCT cicid) AS records, "
+        f"count(stay) AS stays, avg(stay) AS avg_stay_days FROM joined" + (f" GROUP BY {', '.join(own)}" if own else "")
+    )
+
+
+REFRESH_DASHBOARD_SUMMARY_SQL = STAR.rstrip() + (
+    ", joined AS (SELECT f.*, i.visa_desc, CASE WHEN f.dep_date >= f.arr_date THEN f.dep_date - f.arr_date END AS stay "
+    "FROM fact f LEFT JOIN immigrants i ON f.cicid = i.cicid) " + " UNION ALL ".join(map(_level_sql, LEVELS))
+)
+
+
 def monthly_admissions_by_visa(spark: SparkSession, source_dir: str) -> DataFrame:
     """Admissions per arrival year and month by visa purpose."""
     st = tables.Star(spark, source_dir)
@@ -203,23 +233,17 @@ def approx_stay_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def overstay_candidates(spark: SparkSession, source_dir: str) -> DataFrame:
     """Records that left after their admitted-until date, or had not left by the end of the data."""
-    st = tables.Star(spark, source_dir)
-    # The fact's latest arrival, from the records themselves: one column, no shuffle of rows.
-    cutoff = st.cleaned.agg(F.max(epoch_days_to_date("arrdate"))).first()[0]
-    return analytics.overstay_candidates(st.fact, st.immigrants, cutoff)
-
-
-OVERSTAY_CANDIDATES_SQL = STAR.rstrip() + (
-    ", j AS (SELECT f.cicid, f.arr_date, f.dep_date, CASE WHEN regexp_full_match(i.valid_till_date, '[0-9]{8}') "
-    "THEN CAST(try_strptime(i.valid_till_date, '%m%d%Y') AS DATE) END AS admitted_until FROM fact f "
-    "LEFT JOIN immigrants i ON f.cicid = i.cicid), cut AS (SELECT max(arr_date) AS c FROM fact), "
-    "flagged AS (SELECT j.*, (j.dep_date IS NOT NULL AND j.dep_date > j.admitted_until) AS late FROM j, cut "
-    "WHERE j.admitted_until IS NOT NULL AND ((j.dep_date IS NOT NULL AND j.dep_date > j.admitted_until) "
-    "OR (j.dep_date IS NULL AND j.admitted_until < cut.c))) "
-    "SELECT g.cicid, g.arr_date, g.admitted_until, CASE WHEN g.d IS NOT NULL THEN 'late_departure' ELSE 'no_departure' END "
-    "AS status, CAST(coalesce(g.d, (SELECT c FROM cut)) - g.admitted_until AS INTEGER) AS days_over FROM "
-    "(SELECT cicid, arr_date, admitted_until, max(CASE WHEN late THEN dep_date END) AS d FROM flagged "
-    "GROUP BY cicid, arr_date, admitted_until) g"
+    return analytics.overstay_candidates(tables.admissions(spark, source_dir))
+
+
+OVERSTAY_CANDIDATES_SQL = (
+    f"WITH r AS (SELECT {whole_sql('cicid', 'BIGINT')} AS cicid, {day_sql('arrdate')} AS arr_date, {day_sql('depdate')} AS dep_date, "
+    "CASE WHEN regexp_full_match(dtaddto, '[0-9]{8}') THEN CAST(try_strptime(dtaddto, '%m%d%Y') AS DATE) END AS admitted_until "
+    "FROM admissions), versions AS (SELECT cicid, arr_date, admitted_until, max(dep_date) AS departure, "
+    "(SELECT max(arr_date) FROM r) AS cutoff FROM r WHERE admitted_until IS NOT NULL GROUP BY cicid, arr_date, admitted_until) "
+    "SELECT cicid, arr_date, admitted_until, CASE WHEN departure IS NULL THEN 'no_departure' ELSE 'late_departure' END AS status, "
+    "CAST(coalesce(departure, cutoff) - admitted_until AS INTEGER) AS days_over FROM versions "
+    "WHERE coalesce(departure, cutoff) > admitted_until"
 )
 
 

@@ -114,3 +114,15 @@ def read_month(spark: SparkSession, root: str, year: int, month: int) -> DataFra
     """Fact rows of one file month; the year filter prunes folders, the month filter is pushed down."""
     fact = read_table(spark, root, "i94_fact")
     return fact.where((F.col("year") == F.lit(year)) & (F.col("i94_month") == F.lit(month)))
+
+
+def read_latest_month(spark: SparkSession, root: str) -> DataFrame:
+    """Fact rows of the latest file month that the written table holds.
+
+    The latest year needs no column of the files, only their row counts; the month is then
+    looked up in that year's files alone, and only these are read.
+    """
+    fact = read_table(spark, root, "i94_fact")
+    year = fact.agg(F.max("year")).first()[0]
+    month = fact.where(F.col("year") == F.lit(year)).agg(F.max("i94_month")).first()[0]
+    return fact.where((F.col("year") == F.lit(year)) & (F.col("i94_month") == F.lit(month)))

@@ -13,9 +13,9 @@ from collections import Counter
 import duckdb
 import pytest
 
-from borderlake.plans import cleaning_jobs, label_jobs, lake_jobs, report_jobs, stream_jobs
+from borderlake.plans import cleaning_jobs, delivery_jobs, label_jobs, lake_jobs, report_jobs, stream_jobs
 
-MODULES = [cleaning_jobs, label_jobs, lake_jobs, report_jobs, stream_jobs]
+MODULES = [cleaning_jobs, delivery_jobs, label_jobs, lake_jobs, report_jobs, stream_jobs]
 TABLES = ["admissions", "airport_codes", "city_demographics", "code_label_lines"]
 
 
@@ -34,13 +34,13 @@ PAIRS = _pairs()
 
 # DuckDB result types and the Spark types they stand for.
 SPARK_TYPE = {"INTEGER": "int", "BIGINT": "bigint", "DOUBLE": "double", "DATE": "date", "VARCHAR": "string",
-              "BOOLEAN": "boolean"}
+              "BOOLEAN": "boolean", "VARCHAR[]": "array<string>"}
 
 
 def _norm(v):
     if isinstance(v, float):
         return "NaN" if math.isnan(v) else round(v, 9)
-    return v
+    return tuple(v) if isinstance(v, list) else v
 
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
