@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from borderlake.operators import analytics, star
+from borderlake.operators import analytics, star, travel
 from borderlake.operators.approx import heavy_hitters, stratified_sample
 from borderlake.operators.summary import ATTRIBUTES, COLUMNS, LEVELS, dashboard_summary
 from borderlake.plans import tables
@@ -16,12 +16,13 @@ from borderlake.plans.sql_text import (
     DEMOGRAPHICS_CTE,
     LABELS_CTE,
     STAR,
+    VISA_SQL,
     code_text_sql,
     day_sql,
     whole_sql,
     with_ctes,
 )
-from borderlake.schemas import I94_FACT
+from borderlake.schemas import ADMISSIONS_SCHEMA, I94_FACT
 from borderlake.session import work_dir
 
 FACT_COLS = ", ".join(f"f.{c}" for c in I94_FACT.columns)
@@ -363,3 +364,72 @@ def stratified_sample_by_visa(spark: SparkSession, source_dir: str) -> DataFrame
     """A repeatable one-percent sample of admission records from each visa purpose."""
     df = tables.admissions(spark, source_dir)
     return stratified_sample(df, F.col("i94visa"), VISA_SAMPLE_FRACTIONS, OTHER_VISA_FRACTION, SAMPLE_SEED)
+
+
+def _written(table: DataFrame, path: str) -> DataFrame:
+    table.write.mode("overwrite").parquet(path)
+    return table.sparkSession.read.schema(table.schema).parquet(path)
+
+
+def build_flights(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
+    """The flights behind the air arrivals, written to ``target``, by default a new folder of the job."""
+    flights = travel.flights(tables.admissions(spark, source_dir))
+    return _written(flights, target or work_dir(spark, "build_flights", source_dir))
+
+
+BUILD_FLIGHTS_SQL = (
+    f"WITH named AS (SELECT upper(trim(airline)) AS airline, upper(trim(fltno)) AS number, {day_sql('arrdate')} AS arr_date, "
+    f"upper(trim(i94port)) AS port_code, cicid, {whole_sql('i94cit')} AS origin FROM admissions WHERE i94mode = 1), "
+    "air AS (SELECT *, CASE WHEN ltrim(number, '0') = '' THEN '0' ELSE ltrim(number, '0') END AS flight_no FROM named "
+    "WHERE regexp_full_match(number, '[0-9]+') AND airline <> '' AND arr_date IS NOT NULL), "
+    "origins AS (SELECT airline, flight_no, arr_date, port_code, origin FROM air WHERE origin IS NOT NULL GROUP BY airline, flight_no, arr_date, port_code, origin QUALIFY row_number() "
+    "OVER (PARTITION BY airline, flight_no, arr_date, port_code ORDER BY count(DISTINCT cicid) DESC, origin) = 1) "
+    "SELECT a.airline, a.flight_no, a.arr_date, a.port_code, count(DISTINCT a.cicid) AS travellers, count(DISTINCT a.origin) AS origins, "
+    "any_value(o.origin) AS main_origin FROM air a LEFT JOIN origins o ON a.airline = o.airline AND a.flight_no = o.flight_no "
+    "AND a.arr_date = o.arr_date AND a.port_code = o.port_code GROUP BY a.airline, a.flight_no, a.arr_date, a.port_code"
+)
+
+
+def publish_open_counts(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
+    """Admission counts in which every figure stands for ten records or more, written to ``target``."""
+    counts = travel.open_counts(tables.admissions(spark, source_dir))
+    return _written(counts, target or work_dir(spark, "publish_open_counts", source_dir))
+
+
+def _open_counts_sql() -> str:
+    every = travel.OPEN_LEVELS[0]
+    order = ", ".join(f'"{n}" ASC NULLS LAST' for n in ADMISSIONS_SCHEMA.names if n != "cicid")
+    age = whole_sql("i94bir")
+    steps = [
+        f"left1 AS (SELECT {whole_sql('i94yr')} AS year, {whole_sql('i94mon')} AS i94_month, {VISA_SQL} AS visa_desc, "
+        f"upper(trim(i94port)) AS port_code, {whole_sql('i94cit')} AS birth_country, gender AS sex, CASE WHEN ({age}) BETWEEN 0 AND 120 "
+        f"THEN CAST(floor(({age}) / 10) * 10 AS INTEGER) END AS age_band FROM (SELECT * FROM admissions "
+        f"QUALIFY row_number() OVER (PARTITION BY cicid ORDER BY {order}) = 1))"
+    ]
+    found = []
+    for level, columns in enumerate(travel.OPEN_LEVELS, 1):
+        names = ", ".join(columns)
+        shown = ", ".join(c if c in columns else f"NULL AS {c}" for c in every)
+        steps.append(f"left{level + 1} AS (SELECT * FROM left{level} QUALIFY count(*) OVER (PARTITION BY {names}) < 10)")
+        found.append(f"SELECT {level} AS level, {shown}, count(*) AS records FROM left{level} GROUP BY {names} HAVING count(*) >= 10")
+    return "WITH " + ", ".join(steps) + " " + " UNION ALL ".join(found)
+
+
+PUBLISH_OPEN_COUNTS_SQL = _open_counts_sql()
+
+
+def stay_survival(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The share of travellers still present after any number of days, per visa purpose."""
+    return travel.stay_survival(tables.admissions(spark, source_dir))
+
+
+STAY_SURVIVAL_SQL = (
+    f"WITH r AS (SELECT cicid, {day_sql('arrdate')} AS arr, {day_sql('depdate')} AS dep, {VISA_SQL} AS visa_desc FROM admissions), "
+    "stays AS (SELECT visa_desc, arr, max(dep) AS dep, (SELECT max(arr) FROM r) AS cutoff FROM r WHERE arr IS NOT NULL "
+    "GROUP BY cicid, arr, visa_desc HAVING max(dep) IS NULL OR max(dep) >= arr), "
+    "seen AS (SELECT visa_desc, coalesce(dep <= cutoff, false) AS over, least(coalesce(dep, cutoff), cutoff) - arr AS days FROM stays), "
+    "risk AS (SELECT visa_desc, days, count(*) FILTER (WHERE over) AS ended, "
+    "sum(count(*)) OVER (PARTITION BY visa_desc ORDER BY days DESC) AS at_risk FROM seen GROUP BY visa_desc, days) "
+    "SELECT visa_desc, CAST(days AS INTEGER) AS stay_days, CAST(at_risk AS BIGINT) AS at_risk, ended, "
+    "product(1 - ended / at_risk) OVER (PARTITION BY visa_desc ORDER BY days) AS still_present FROM risk WHERE ended > 0"
+)
