@@ -6,14 +6,15 @@ a new folder for every run; each job returns what it wrote as read back, so the
 
 from __future__ import annotations
 
-import uuid
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
 from borderlake.operators import quality
 from borderlake.plans import tables
-from borderlake.plans.pipeline import RawInputs, build_lake as build_lake_at, load_month, monthly_refresh as refresh_at, write_tables
+from borderlake.plans.pipeline import (
+    MONTHLY_FACT_PARTITIONS, RawInputs, build_lake as build_lake_at, load_month, monthly_refresh as refresh_at, write_tables,
+)
 from borderlake.plans.sql_text import (
     AIRPORTS_CTE,
     ARRIVALS_CTE,
@@ -39,6 +40,7 @@ from borderlake.schemas import (
 from borderlake.session import work_dir
 from borderlake.sources.readers import ingest_raw
 from borderlake.sources import lake
+from borderlake.sources.compaction import compact_table
 
 
 def _write_and_read(spark: SparkSession, df: DataFrame, spec: TableSpec, job: str, source_dir: str) -> DataFrame:
@@ -154,23 +156,49 @@ MONTHLY_REFRESH_SQL = ALL_STAR_CTES + " UNION ALL ".join(
 )
 
 
+def load_every_month(spark: SparkSession, source_dir: str, root: str) -> list[DataFrame]:
+    """Load every delivered file month into the lake at ``root``, in calendar order; returns the loads' reports.
+
+    The delivered records are first dealt into one folder per file month, so that each
+    load reads its own month and no other.
+    """
+    sources = raw_inputs(spark, source_dir)
+    delivered = f"{root}/_delivered"
+    file_month = ["i94yr", "i94mon"]
+    lake.write_partitioned(sources.admissions, delivered, file_month)
+    by_month = spark.read.schema(sources.admissions.schema).parquet(delivered).select(*sources.admissions.columns)
+    months = sorted(
+        (int(r[0]), int(r[1])) for r in by_month.select(*file_month).distinct().collect() if r[0] is not None and r[1] is not None)
+    inputs = RawInputs(by_month, sources.airport_codes, sources.city_demographics)
+    return [load_month(spark, inputs, root, year, month) for year, month in months]
+
+
 def incremental_month_load(spark: SparkSession, source_dir: str) -> DataFrame:
     """Load every delivered file month, one at a time in calendar order, into a new lake.
 
     Each load replaces only its own fact month and appends missing dimension
-    rows; the result stacks the per-load reports.  The list of months is the
-    distinct (i94yr, i94mon) pairs, a few rows.
+    rows; the result stacks the per-load reports.
     """
-    sources = raw_inputs(spark, source_dir)
-    months = sorted(
-        (int(r[0]), int(r[1]))
-        for r in sources.admissions.select("i94yr", "i94mon").distinct().collect()
-        if r[0] is not None and r[1] is not None
-    )
-    # A new lake per run: earlier runs' folders are left as they are.
-    root = work_dir(spark, "incremental_month_load", source_dir, uuid.uuid4().hex)
-    reports = [load_month(spark, sources, root, y, m) for y, m in months]
-    return reduce(lambda a, b: a.unionByName(b), reports)
+    return reduce(DataFrame.unionByName, load_every_month(spark, source_dir, work_dir(spark, "incremental_month_load", source_dir)))
+
+
+def compact_lake(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Load every month into a new lake, then merge the small files that this leaves.
+
+    One row per table: its rows as read back, and its data files before and after.
+    """
+    root = work_dir(spark, "compact_lake", source_dir)
+    load_every_month(spark, source_dir, root)
+    return compact_tables(spark, root, {I94_FACT.name: MONTHLY_FACT_PARTITIONS})
+
+
+def compact_tables(spark: SparkSession, root: str, partitions: dict[str, list[str]]) -> DataFrame:
+    """Compact the six tables of a lake; ``partitions`` names the folders of those not laid out as their spec says."""
+    report = []
+    for spec in LAKE_TABLES:
+        before, after = compact_table(spark, root, spec, partitions.get(spec.name))
+        report.append((spec.name, lake.read_table(spark, root, spec).count(), before, after))
+    return spark.createDataFrame(report, "table_name string, row_count bigint, files_before bigint, files_after bigint")
 
 
 # File month read back by ``lake_scan``.

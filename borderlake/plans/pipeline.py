@@ -12,6 +12,8 @@ others.  Its fact is partitioned by (year, i94_month) so one month's folder
 can be replaced on its own; dimension rows made from the month are appended
 only when absent, by an anti-join against the table as it is at that moment,
 so a load stopped part way and started again converges on the same lake.
+The month's records are cleaned and stored once, and met only by table rows
+whose keys lie in their range.
 """
 
 from __future__ import annotations
@@ -116,20 +118,32 @@ def _append_missing(spark: SparkSession, new_rows: DataFrame, root: str, spec: T
     which makes a rerun after a partial append add only what is still missing.
     """
     path = lake.table_location(root, spec.name)
-    staging = f"{root.rstrip('/')}/_staging/{spec.name}.parquet"
-    rows = new_rows.select(*spec.columns).distinct()
-    if _exists(spark, path):
-        current = lake.read_partitioned(spark, path, spec)
+    rows = _staged(new_rows.select(*spec.columns).distinct(), root, f"{spec.name}_all")
+    known = _exists(spark, path)
+    if known:
+        key = spec.key[0]
+        low, high = rows.agg(F.min(key), F.max(key)).first()
+        current = lake.read_partitioned(spark, path, spec).where(F.col(key).between(F.lit(low), F.lit(high)) | F.col(key).isNull())
         cond = reduce(lambda a, b: a & b, [rows[c].eqNullSafe(current[c]) for c in spec.columns])
-        rows = rows.join(current, cond, "left_anti")
-    rows.write.mode("overwrite").parquet(staging)
-    staged = spark.read.schema(spec.schema).parquet(staging).select(*spec.columns)
-    added = staged.count()
-    if added:
-        lake.write_partitioned(staged, path, spec.partition_by, mode="append")
+        rows = _staged(rows.join(current, cond, "left_anti"), root, spec.name)
+    added = rows.count()
+    if added or not known:
+        # A few rows for very many folders would otherwise all be written by one task.
+        lake.write_partitioned(rows, path, spec.partition_by, mode="append", small_partitions=added < SPREAD_BELOW)
     return added
 
 
+# Appends of fewer rows are spread over tasks by partition value; larger ones by size.
+SPREAD_BELOW = 1_000_000
+
+
+def _staged(rows: DataFrame, root: str, name: str) -> DataFrame:
+    """``rows`` stored under the lake's staging folder, so that all later steps see the same ones."""
+    path = f"{root.rstrip('/')}/_staging/{name}.parquet"
+    rows.write.mode("overwrite").parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def _exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
@@ -152,7 +166,7 @@ def load_month(spark: SparkSession, sources: RawInputs, root: str, year: int, mo
     batch = sources.admissions.where(
         (F.col("i94yr") == F.lit(float(year))) & (F.col("i94mon") == F.lit(float(month)))
     )
-    cleaned = cleaning.clean_immigration(batch)
+    cleaned = _staged(cleaning.clean_immigration(batch), root, "records")
     fact_path = lake.table_location(root, I94_FACT.name)
     month_rows = modeling.build_fact_i94(cleaned)
     lake.write_partitioned(month_rows.select(*I94_FACT.columns), fact_path, MONTHLY_FACT_PARTITIONS,
