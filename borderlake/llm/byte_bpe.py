@@ -5,7 +5,7 @@ from __future__ import annotations
 import base64
 import os
 import struct
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import ahocorasick
@@ -20,7 +20,8 @@ from borderlake.sources.readers import table_path
 
 # How the vocabularies in tiktoken's rank format split a text before merging.
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-REMEMBERED = 500_000
+# Pieces and token pairs whose result is kept, some megabytes of each.
+REMEMBERED = 50_000
 
 
 class BytePairs(dict):
@@ -133,24 +134,26 @@ def byte_pairs(ranks: bytes) -> BytePairs:
     return BytePairs(ranks)
 
 
-def _ids(ranks: bytes, pattern: str):
+def _in_batches(column: str, results: dict[str, Callable]):
+    """Arrow batches with ``column`` replaced by the ``results`` worked out from each of its values in turn."""
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids, split = byte_pairs(ranks).__getitem__, regex.compile(pattern).findall
-        for batch in small_batches(batches, "text"):
-            packed = [b"".join(map(ids, split(text))) for text in batch.column("text").to_pylist()]
-            yield pa.RecordBatch.from_arrays([batch.column("row"), pa.array(packed, pa.binary())], ["row", "ids"])
+        for batch in small_batches(batches, column):
+            values, columns = batch.column(column).to_pylist(), [batch.column("row")]
+            for result in results.values():
+                values = [result(v) for v in values]
+                columns.append(pa.array(values, pa.binary()))
+            yield pa.RecordBatch.from_arrays(columns, ["row", *results])
 
     return run
 
 
-def _bytes(ranks: bytes):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        token = byte_pairs(ranks).tokens.__getitem__
-        for batch in small_batches(batches, "ids"):
-            texts = [b"".join(map(token, np.frombuffer(ids, "<u4").tolist())) for ids in batch.column("ids").to_pylist()]
-            yield pa.RecordBatch.from_arrays([batch.column("row"), batch.column("ids"), pa.array(texts, pa.binary())], ["row", "ids", "decoded"])
+def _encoder(ranks: bytes, pattern: str) -> Callable[[str], bytes]:
+    return lambda text: b"".join(map(byte_pairs(ranks).__getitem__, regex.findall(pattern, text)))
 
-    return run
+
+def _decoder(ranks: bytes) -> Callable[[bytes], bytes]:
+    return lambda ids: b"".join(map(byte_pairs(ranks).tokens.__getitem__, np.frombuffer(ids, "<u4").tolist()))
 
 
 def read_ranks(path: str) -> bytes:
@@ -165,15 +168,28 @@ def encode_texts(docs: DataFrame, ranks: bytes, pattern: str = SPLIT) -> DataFra
     The text is split by ``pattern`` and each match is encoded for itself, without
     special tokens.  Null and empty texts have no ids.  Other columns are ignored.
     """
+    return _encoded(docs, {"ids": _encoder(ranks, pattern)})
+
+
+def _encoded(docs: DataFrame, results: dict[str, Callable]) -> DataFrame:
     rows = docs.select(F.struct("doc_id").alias("row"), F.coalesce("text", F.lit("")).alias("text"))
-    schema = rows.select("row", F.lit(b"").alias("ids")).schema
-    return rows.mapInArrow(_ids(ranks, pattern), schema).select("row.doc_id", "ids")
+    schema = rows.select("row", *[F.lit(b"").alias(name) for name in results]).schema
+    return rows.mapInArrow(_in_batches("text", results), schema).select("row.doc_id", *results)
+
+
+def encode_and_decode(docs: DataFrame, ranks: bytes, pattern: str = SPLIT) -> DataFrame:
+    """``encode_texts``, with ``decoded``, the bytes that the ids stand for.
+
+    Both steps share one Python process and one copy of the vocabulary for each task.
+    """
+    return _encoded(docs, {"ids": _encoder(ranks, pattern), "decoded": _decoder(ranks)})
 
 
 def decode_ids(encoded: DataFrame, ranks: bytes) -> DataFrame:
-    """Add ``decoded``, the bytes that ``ids`` stand for, to ``encoded(doc_id, ids)``."""
+    """``doc_id, decoded``: the bytes that the ids of ``encoded(doc_id, ids)`` stand for."""
     rows = encoded.select(F.struct("doc_id").alias("row"), F.coalesce("ids", F.lit(b"")).alias("ids"))
-    return rows.mapInArrow(_bytes(ranks), rows.withColumn("decoded", F.lit(b"")).schema).select("row.doc_id", "ids", "decoded")
+    schema = rows.select("row", F.lit(b"").alias("decoded")).schema
+    return rows.mapInArrow(_in_batches("ids", {"decoded": _decoder(ranks)}), schema).select("row.doc_id", "decoded")
 
 
 def encoded_documents(spark: SparkSession, source_dir: str, ranks_path: str | None = None) -> DataFrame:
@@ -182,8 +198,7 @@ def encoded_documents(spark: SparkSession, source_dir: str, ranks_path: str | No
     The vocabulary is the multilingual one in the folder ``TOKENIZER_DIR``, unless ``ranks_path`` names another.
     """
     ranks = read_ranks(ranks_path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
-    encoded = encode_texts(spark.read.parquet(table_path(source_dir, "documents")), ranks)
-    return decode_ids(encoded, ranks).select(
+    return encode_and_decode(spark.read.parquet(table_path(source_dir, "documents")), ranks).select(
         "doc_id", F.expr("CAST(octet_length(ids) / 4 AS BIGINT)").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"),
     )

@@ -48,21 +48,30 @@ def _branches(lines: DataFrame, depth: int) -> DataFrame:
     )
 
 
-def recurring_lines(lines: DataFrame, alike: float = 0.8, passage: int = 5, share: float = 0.003) -> DataFrame:
+def recurring_lines(
+    lines: DataFrame, alike: float = 0.8, passage: int = 5, share: float = 0.003, fewest: int = 3, fewest_varying: int = 10
+) -> DataFrame:
     """``(line_key, leaf, first_doc)`` of the lines whose template recurs across documents.
 
-    ``lines(doc_id, line_key, leaf, codes, constant)`` has one row per line and document.
+    ``lines(doc_id, line_key, leaf, codes, constant)`` may repeat a line of a document.
     The line of a leaf found in most documents is a template; lines that agree with it
     on a share ``alike`` of their words belong to it, and the words that differ are its
     variable fields.  The first of the other lines is the next template, and so on.
 
     A template of ``passage`` constant words or more recurs when two documents hold it.
-    A shorter one may be chance, so it must stand in a ``share`` of all documents too,
-    and a single word never recurs.  ``first_doc`` is the smallest document that holds it.
+    A shorter one may be chance, so it must stand in a ``share`` of all documents too, and in
+    ``fewest`` at least, or ``fewest_varying`` if it has variable fields; a single word
+    never recurs.  ``first_doc`` is the smallest document that holds it.
+
+    Most leaves belong to one document.  They are left out by their keys alone, and the words'
+    codes are fetched for the others, once for each line, from the first document that has it.
     """
-    known = lines.groupBy("leaf", "line_key", "codes", "constant").agg(
+    found_in = lines.select("leaf", "line_key", "doc_id").distinct().groupBy("leaf", "line_key").agg(
         F.count("*").alias("docs"), F.min("doc_id").alias("first_doc"), F.max("doc_id").alias("last_doc")
     )
+    shared = found_in.groupBy("leaf").agg(F.min("first_doc").alias("low"), F.max("last_doc").alias("high")).where("low < high").select("leaf")
+    wanted = found_in.join(shared, "leaf", "left_semi").withColumn("doc_id", F.col("first_doc"))
+    known = wanted.join(lines.select("doc_id", "leaf", "line_key", "codes", "constant"), ["doc_id", "leaf", "line_key"]).drop("doc_id").distinct()
     agree = "size(filter(zip_with(t.codes, x.codes, (a, b) -> a = b), same -> same))"
     templates = f"""aggregate(found, slice(found, 1, 0), (known, x) ->
         IF(exists(known, t -> {agree} >= {alike} * size(x.codes)), known, array_append(known, x)))"""
@@ -82,7 +91,8 @@ def recurring_lines(lines: DataFrame, alike: float = 0.8, passage: int = 5, shar
             "last_doc": F.max("last_doc").over(whole), "same": F.min("same").over(whole),
         })
         .where(F.col("first_doc") < F.col("last_doc"))
-        .where((F.col("same") >= passage) | (F.col("same") >= 2) & (F.col("docs") >= share * total))
+        .where((F.col("same") >= passage) | (F.col("same") >= 2) & (F.col("docs") >= F.greatest(
+            F.lit(share * total), F.when(F.col("same") < F.size("codes"), fewest_varying).otherwise(fewest))))
         .select("line_key", "leaf", "first_doc")
     )
 
@@ -107,9 +117,8 @@ def drop_recurring_lines(docs: DataFrame, depth: int = 3, alike: float = 0.8, pa
     lines = Scratch(docs.sparkSession, "line-templates").keep(
         _branches(lines.where(F.col("line").rlike(r"[^\x20\x09-\x0D]")), depth)
     )
-    once = lines.groupBy("doc_id", "leaf", "line_key", "codes", "constant").agg(F.lit(1))
     dropped = (
-        lines.drop("codes", "constant").join(recurring_lines(once, alike, passage, share), ["line_key", "leaf"]).where("doc_id > first_doc")
+        lines.drop("codes", "constant").join(recurring_lines(lines, alike, passage, share), ["line_key", "leaf"]).where("doc_id > first_doc")
         .groupBy("doc_id", "text_key").agg(F.collect_set("place").alias("places"))
         .select(F.struct("doc_id", "text_key", "places").alias("__drop"))
     )

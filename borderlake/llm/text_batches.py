@@ -13,7 +13,10 @@ _BASE = 0x9E3779B97F4A7C15
 
 
 def small_batches(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:
-    """The rows of ``batches`` in batches of some megabytes of ``column``, or of one longer text."""
+    """The rows of ``batches`` in batches of some megabytes of ``column``, or of one longer text.
+
+    After the last one, tables for hashing are let go: Python processes outlive their tasks.
+    """
     for batch in batches:
         sizes = pc.binary_length(batch.column(column).cast(pa.large_binary())).fill_null(0).to_numpy(zero_copy_only=False)
         total, start = np.cumsum(sizes), 0
@@ -22,6 +25,7 @@ def small_batches(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[pa
             end = max(start + 1, int(np.searchsorted(total, done + BYTES_AT_ONCE, "right")))
             yield batch.slice(start, end - start)
             start = end
+    SpanHashes.release()
 
 
 def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -60,6 +64,10 @@ class SpanHashes:
         self.sums = np.zeros(len(raw) + 1, np.uint64)
         np.cumsum(self._codes[raw] * self._powers[: len(raw)], out=self.sums[1:])
 
+    @classmethod
+    def release(cls) -> None:
+        cls._powers = cls._inverses = np.ones(1, np.uint64)
+
     def of(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """Equal bytes have equal hashes wherever they lie."""
         return mixed((self.sums[ends] - self.sums[starts]) * self._inverses[starts] + (ends - starts).astype(np.uint64))

@@ -12,6 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from borderlake.llm.scratch import Scratch
 from borderlake.llm.text_batches import small_batches
 from borderlake.sources.readers import table_path
 
@@ -107,20 +108,16 @@ def _fit_line(weights: np.ndarray, toxic: np.ndarray, ridge: float = 0.01) -> tu
     return float(beta[0]), float(beta[1])
 
 
-def learn_grammar(examples: DataFrame, most: int = 8000, evidence: float = 12.0) -> Grammar:
-    """Learn insults from ``examples(doc_id, text, toxic)``, of which at most ``most`` are used.
+def learn_grammar(examples: DataFrame, evidence: float = 12.0) -> Grammar:
+    """Learn insults from ``examples(doc_id, text, toxic)``, some thousands as ``labelled_examples`` gives them.
 
     A word beginning of three to ten letters counts as an insult if texts that hold
     it are toxic so much more often than others that chance would need ``evidence``
     nats.  Of beginnings that contain each other the one with most evidence stays,
     and it weighs the more the fewer clean texts hold it.
-    Which examples are used depends on their ids alone.  Rows without a text or
-    label teach nothing; without any toxic example only threats are known.
+    Rows without a text or label teach nothing; without any toxic example only threats are known.
     """
-    used = (
-        examples.where("text IS NOT NULL AND toxic IS NOT NULL").select("doc_id", "text", "toxic")
-        .orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)
-    )
+    used = examples.where("text IS NOT NULL AND toxic IS NOT NULL").select("text", "toxic")
     counts = {int(r["toxic"] > 0): r["n"] for r in used.groupBy((F.col("toxic") > 0).cast("int").alias("toxic")).agg(F.count("*").alias("n")).collect()}
     toxic, clean = counts.get(1, 0), counts.get(0, 0)
     if not toxic or not clean:
@@ -135,7 +132,7 @@ def learn_grammar(examples: DataFrame, most: int = 8000, evidence: float = 12.0)
         used.select("toxic", F.explode(F.array_distinct(starts)).alias("start")).where("length(start) >= 3")
         .groupBy("start").agg(F.count_if(F.col("toxic") > 0).alias("yes"), F.count_if(F.col("toxic") <= 0).alias("no"))
         .withColumns({"precision": precision, "strength": strength}).where(f"precision > 0.6 AND strength >= {evidence}")
-        .orderBy(F.desc("strength"), F.desc(F.length("start")), "start").limit(5000).select("start", "precision").collect()
+        .orderBy(F.desc("strength"), F.desc(F.length("start")), "start").select("start", "precision").collect()
     )
     insults: dict[str, float] = {}
     for start, precise in strong:
@@ -158,10 +155,16 @@ def held_out(doc_id):
     return F.crc32(doc_id.cast("string").cast("binary")) % 4 == 2
 
 
-def labelled_examples(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """Texts with their label, without those kept back."""
-    known = labels.where(~held_out(F.col("doc_id"))).select("doc_id", "toxic")
-    return docs.select("doc_id", "text").join(known, "doc_id")
+def labelled_examples(docs: DataFrame, labels: DataFrame, most: int = 8000) -> DataFrame:
+    """Texts with their label, of at most ``most`` labelled documents, without those kept back.
+
+    Which ones are used depends on their ids alone.  The ids are picked first and sent to
+    the documents, so only the texts picked are moved; they are stored, for later steps.
+    """
+    known = labels.where(~held_out(F.col("doc_id")) & F.col("toxic").isNotNull()).select("doc_id", "toxic")
+    picked = known.orderBy(F.xxhash64("doc_id"), "doc_id", "toxic").limit(most)
+    texts = docs.select("doc_id", "text").where("text IS NOT NULL")
+    return Scratch(docs.sparkSession, "toxicity-examples").keep(texts.join(F.broadcast(picked), "doc_id"))
 
 
 def toxicity_scores(spark: SparkSession, source_dir: str, threshold: float = 0.3) -> DataFrame:
@@ -176,7 +179,10 @@ def toxicity_scores(spark: SparkSession, source_dir: str, threshold: float = 0.3
 
 
 def without_toxic(docs: DataFrame, grammar: Grammar, threshold: float = 0.3) -> DataFrame:
-    """The rows of ``docs`` that score below ``threshold``, with all their columns.  Null texts stay."""
+    """The rows of ``docs`` that score below ``threshold``, with all their columns.
+
+    Texts in which the grammar matches nothing stay, null and empty ones too, whatever share of the labels is toxic.
+    """
     rows = docs.select(F.struct(F.struct("*").alias("whole")).alias("row"), F.coalesce("text", F.lit("")).alias("text"))
     scored = rows.mapInArrow(_weights(grammar), rows.select("row", F.lit(0.0).alias("weight")).schema)
-    return scored.where(probability(F.col("weight"), grammar) < threshold).select("row.whole.*")
+    return scored.where((F.col("weight") == 0) | (probability(F.col("weight"), grammar) < threshold)).select("row.whole.*")

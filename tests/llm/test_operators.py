@@ -79,8 +79,10 @@ def test_token_ids_equal_those_of_the_reference_library(spark, texts):
     known = byte_bpe.byte_pairs(ranks).ranks
     library = tiktoken.Encoding("own", pat_str=byte_bpe.SPLIT, mergeable_ranks=known, special_tokens={})
     rows = [*texts, "I'll pay 12٣ €  \n\n for 中文字 😀<|endoftext|>\x00"]
-    out = byte_bpe.decode_ids(byte_bpe.encode_texts(_documents(spark, rows), ranks), ranks).collect()
+    out = byte_bpe.encode_and_decode(_documents(spark, rows), ranks).collect()
     assert len(out) == len(rows)
+    apart = byte_bpe.decode_ids(byte_bpe.encode_texts(_documents(spark, rows), ranks), ranks).collect()
+    assert {r["doc_id"]: r["decoded"] for r in apart} == {r["doc_id"]: r["decoded"] for r in out}
     for r in out:
         text = rows[r["doc_id"]] or ""
         assert np.frombuffer(r["ids"], "<u4").tolist() == library.encode_ordinary(text)
@@ -212,6 +214,12 @@ def test_rows_of_numbers_recur_only_with_equal_values(spark):
     assert _without_recurring(spark, rows) == [rows[0], *(r.rsplit("\n", 1)[0] for r in rows[1:])]
 
 
+def test_short_lines_that_differ_in_a_number_stay_in_few_documents(spark):
+    notice = "this notice stands below all four pages and says nothing new"
+    rows = [f"own line {i}\n{notice}" for i in range(4)]
+    assert _without_recurring(spark, rows) == [rows[0], "own line 1", "own line 2", "own line 3"]
+
+
 def test_a_leaf_has_several_templates(spark):
     first = "all of the pages below were printed by {} in the old town hall"
     second = "all of the birds above had flown from {} to some far warm island"
@@ -279,3 +287,13 @@ def test_toxicity_ranks_held_out_texts(spark):
     assert toxicity.learn_grammar(table.limit(0)).insults == {}
     odd = spark.createDataFrame([(1, None), (2, "")], "doc_id long, text string")
     assert toxicity.without_toxic(odd, grammar).count() == 2
+    # Half of the labels are toxic, but nothing is learned from them.
+    unknown = toxicity.learn_grammar(spark.createDataFrame([(i, f"w{i}", i % 2) for i in range(20)], "doc_id long, text string, toxic int"))
+    assert toxicity.without_toxic(odd, unknown).count() == 2
+
+
+def test_examples_are_picked_by_id_before_their_texts(spark):
+    docs = spark.createDataFrame([(i, f"text {i}") for i in range(500)] + [(500, None)], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, i % 2) for i in range(501)] + [(900, 1)], "doc_id long, toxic int")
+    picked = toxicity.labelled_examples(docs, labels, most=100)
+    assert 90 <= picked.count() <= 100 and picked.where(toxicity.held_out(F.col("doc_id"))).count() == 0
