@@ -10,6 +10,7 @@ import math
 import os
 import random
 import re
+import time
 from collections import Counter
 
 import numpy as np
@@ -265,6 +266,41 @@ def test_long_secrets_are_found_to_their_end():
     assert spans == [("secret", 6, 7 + len(key)), ("secret", 23 + len(key), 24 + 2 * len(key))]
 
 
+def test_long_numbers_have_no_end_before_their_last_digit():
+    # Sixty digits, made up for this test.
+    found = [c[:3] for c in personal_data.candidates("no " + "123456" * 10 + " x")]
+    assert found == [("number", 3, 63)]
+
+
+def test_very_many_addresses_take_seconds():
+    text = " ".join(f"10.0.{i % 256}.7 id=abcdef{i}" for i in range(100_000))
+    start = time.monotonic()
+    found = Counter(c[0] for c in personal_data.candidates(text))
+    assert found["ip"] == 100_000 and time.monotonic() - start < 60
+
+
+def test_named_secrets_are_reported_in_a_single_document(spark):
+    # The token is made up for this test.
+    found = personal_data.personal_data(_documents(spark, ["token=aB3x9Qz7Lk, mode=abcdefgh", None])).collect()
+    assert [(r["kind"], r["start"], r["end"], r["base"]) for r in found] == [("secret", 6, 17, False)]
+
+
+def test_trees_select_phone_numbers_and_reject_failed_cards(spark):
+    pick = random.Random(11)
+
+    def digits(n):
+        return "".join(pick.choice("123456789") for _ in range(n))
+
+    # Numbers of all kinds, made up for this test: phones with a plus to learn from, then some without, and decoys.
+    rows = [f"call +{digits(2)} ({digits(3)}) {digits(3)}-{digits(4)} now, row {digits(5)} of {digits(4)}" for _ in range(400)]
+    phones = [f"call {digits(2)} ({digits(3)}) {digits(3)}-{digits(4)} now" for _ in range(50)]
+    cards = [n for n in (digits(16) for _ in range(80)) if not personal_data.passes_luhn(n)]
+    rows += [*phones, *(f"order {n} sent" for n in cards)]
+    found = personal_data.personal_data(_documents(spark, rows)).where("NOT base").collect()
+    hits = Counter("phone" if r["doc_id"] < 450 else "card" for r in found if r["doc_id"] >= 400)
+    assert hits["phone"] >= 40 and hits["card"] <= 0.1 * len(cards)
+
+
 def test_personal_data_rows(spark):
     rows = ["mail ann.b@mail.example.com or +1 (555) 010-9999, card 4111 1111 1111 1111, host 10.0.0.1", None, "", "none"]
     spans = personal_data.personal_data(_documents(spark, rows)).where("base").collect()
