@@ -20,8 +20,8 @@ from borderlake.sources.readers import table_path
 
 # How the vocabularies in tiktoken's rank format split a text before merging.
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-# Pieces and token pairs whose result is kept, some megabytes of each.
-REMEMBERED = 50_000
+# Pieces and token pairs whose result is kept, some tens of megabytes of each.
+REMEMBERED = 300_000
 
 
 class BytePairs(dict):
