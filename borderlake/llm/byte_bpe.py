@@ -6,7 +6,7 @@ import base64
 import os
 import struct
 from collections.abc import Callable, Iterator
-from functools import lru_cache
+from functools import lru_cache, partial
 
 import ahocorasick
 import numpy as np
@@ -21,7 +21,7 @@ from borderlake.sources.readers import table_path
 # How the vocabularies in tiktoken's rank format split a text before merging.
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 # Pieces and token pairs whose result is kept, some tens of megabytes of each.
-REMEMBERED = 300_000
+REMEMBERED = 500_000
 
 
 class BytePairs(dict):
@@ -134,26 +134,32 @@ def byte_pairs(ranks: bytes) -> BytePairs:
     return BytePairs(ranks)
 
 
-def _in_batches(column: str, results: dict[str, Callable]):
-    """Arrow batches with ``column`` replaced by the ``results`` worked out from each of its values in turn."""
+def _in_batches(column: str, makers: dict[str, Callable[[], Callable]]):
+    """Arrow batches with ``column`` replaced by new ones, each worked out from the one before it.
+
+    ``makers`` give the functions for that, once per task.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        steps = [make() for make in makers.values()]
         for batch in small_batches(batches, column):
             values, columns = batch.column(column).to_pylist(), [batch.column("row")]
-            for result in results.values():
-                values = [result(v) for v in values]
+            for step in steps:
+                values = [step(v) for v in values]
                 columns.append(pa.array(values, pa.binary()))
-            yield pa.RecordBatch.from_arrays(columns, ["row", *results])
+            yield pa.RecordBatch.from_arrays(columns, ["row", *makers])
 
     return run
 
 
 def _encoder(ranks: bytes, pattern: str) -> Callable[[str], bytes]:
-    return lambda text: b"".join(map(byte_pairs(ranks).__getitem__, regex.findall(pattern, text)))
+    ids, split = byte_pairs(ranks).__getitem__, regex.compile(pattern).findall
+    return lambda text: b"".join(map(ids, split(text)))
 
 
 def _decoder(ranks: bytes) -> Callable[[bytes], bytes]:
-    return lambda ids: b"".join(map(byte_pairs(ranks).tokens.__getitem__, np.frombuffer(ids, "<u4").tolist()))
+    token = byte_pairs(ranks).tokens.__getitem__
+    return lambda ids: b"".join(map(token, np.frombuffer(ids, "<u4").tolist()))
 
 
 def read_ranks(path: str) -> bytes:
@@ -168,10 +174,10 @@ def encode_texts(docs: DataFrame, ranks: bytes, pattern: str = SPLIT) -> DataFra
     The text is split by ``pattern`` and each match is encoded for itself, without
     special tokens.  Null and empty texts have no ids.  Other columns are ignored.
     """
-    return _encoded(docs, {"ids": _encoder(ranks, pattern)})
+    return _encoded(docs, {"ids": partial(_encoder, ranks, pattern)})
 
 
-def _encoded(docs: DataFrame, results: dict[str, Callable]) -> DataFrame:
+def _encoded(docs: DataFrame, results: dict[str, Callable[[], Callable]]) -> DataFrame:
     rows = docs.select(F.struct("doc_id").alias("row"), F.coalesce("text", F.lit("")).alias("text"))
     schema = rows.select("row", *[F.lit(b"").alias(name) for name in results]).schema
     return rows.mapInArrow(_in_batches("text", results), schema).select("row.doc_id", *results)
@@ -182,14 +188,14 @@ def encode_and_decode(docs: DataFrame, ranks: bytes, pattern: str = SPLIT) -> Da
 
     Both steps share one Python process and one copy of the vocabulary for each task.
     """
-    return _encoded(docs, {"ids": _encoder(ranks, pattern), "decoded": _decoder(ranks)})
+    return _encoded(docs, {"ids": partial(_encoder, ranks, pattern), "decoded": partial(_decoder, ranks)})
 
 
 def decode_ids(encoded: DataFrame, ranks: bytes) -> DataFrame:
     """``doc_id, decoded``: the bytes that the ids of ``encoded(doc_id, ids)`` stand for."""
     rows = encoded.select(F.struct("doc_id").alias("row"), F.coalesce("ids", F.lit(b"")).alias("ids"))
     schema = rows.select("row", F.lit(b"").alias("decoded")).schema
-    return rows.mapInArrow(_in_batches("ids", {"decoded": _decoder(ranks)}), schema).select("row.doc_id", "decoded")
+    return rows.mapInArrow(_in_batches("ids", {"decoded": partial(_decoder, ranks)}), schema).select("row.doc_id", "decoded")
 
 
 def encoded_documents(spark: SparkSession, source_dir: str, ranks_path: str | None = None) -> DataFrame:
