@@ -1,4 +1,4 @@
-"""Link embeddings that point almost the same way, compared within the leaves of random trees."""
+"""Link embeddings that point almost the same way, by descent on a graph of neighbours."""
 
 from __future__ import annotations
 
@@ -8,6 +8,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from borderlake.llm.components import connected_components
@@ -30,13 +31,15 @@ def _unit_vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         )
 
 
-def trees_needed(depth: int, threshold: float, recall: float) -> int:
-    """How many trees it takes until a pair at ``threshold`` shares a leaf in one of them with probability ``recall``."""
-    together = (1 - math.acos(threshold) / math.pi) ** depth
-    return 1 if together == 1 else math.ceil(math.log(1 - recall) / math.log(1 - together))
+def _search_codes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Vectors with a byte per component: enough to rank neighbours, and an eighth of the size to shuffle."""
+    for batch in batches:
+        units = [np.frombuffer(unit) for unit in batch.column("unit").to_pylist()]
+        codes = [np.rint(u * (127 / np.abs(u).max())).astype(np.int8).tobytes() for u in units]
+        yield pa.RecordBatch.from_arrays([batch.column("vec_id"), pa.array(codes, pa.binary())], ["vec_id", "code"])
 
 
-def _leaves(threshold: float, recall: float, seed: int):
+def _leaves(trees: int, seed: int):
     """Each vector once per tree, with the leaf it falls into: the sides of ``depth`` random planes it lies on."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -45,7 +48,7 @@ def _leaves(threshold: float, recall: float, seed: int):
             ids, leaves = [], []
             for vec_id, label, unit, depth in zip(*(batch.column(c).to_pylist() for c in ("vec_id", "label", "unit", "depth")), strict=True):
                 vector = np.frombuffer(unit)
-                shape = (trees_needed(depth, threshold, recall), depth, len(vector))
+                shape = (trees if depth else 1, depth, len(vector))
                 if shape not in planes:
                     planes[shape] = np.random.default_rng((seed, *shape)).standard_normal(shape)
                 sides = (planes[shape] @ vector > 0) @ (1 << np.arange(depth))
@@ -56,16 +59,16 @@ def _leaves(threshold: float, recall: float, seed: int):
     return run
 
 
-def _block_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, ...]]:
-    """``side, ids, copies, vectors`` of rows with one ``key``, which lie together."""
+def _by_key(batches: Iterator[pa.RecordBatch], value: str, vector: str, kind: type) -> Iterator[tuple[np.ndarray, ...]]:
+    """``side, vec_id, value, vector`` of the rows with one ``key``, which lie together."""
 
     def arrays(rows: list[tuple]) -> tuple[np.ndarray, ...]:
-        sides, ids, copies, units = zip(*rows, strict=True)
-        return np.array(sides), np.array(ids), np.array(copies), np.frombuffer(b"".join(units)).reshape(len(ids), -1)
+        sides, ids, values, vectors = zip(*rows, strict=True)
+        return np.array(sides), np.array(ids), np.array(values), np.frombuffer(b"".join(vectors), kind).reshape(len(ids), -1)
 
     key, rows = None, []
     for batch in batches:
-        columns = (batch.column(c).to_pylist() for c in ("key", "side", "vec_id", "copies", "unit"))
+        columns = (batch.column(c).to_pylist() for c in ("key", "side", "vec_id", value, vector))
         for row_key, *row in zip(*columns, strict=True):
             if row_key != key and rows:
                 yield arrays(rows)
@@ -76,66 +79,142 @@ def _block_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray
         yield arrays(rows)
 
 
-def _linked(threshold: float, result: Callable, names: list[str]):
-    """``result`` of the links between the two blocks of each pair, or within one block."""
+def _closest(cosines: np.ndarray, bars: np.ndarray, size: int, room: int, near: float) -> tuple[np.ndarray, np.ndarray]:
+    """Row and column of what may enter the rows' lists: the ``size`` closest, and up to ``room`` links."""
+
+    def among(most: int) -> np.ndarray:
+        return cosines >= -np.partition(-cosines, most - 1, axis=1)[:, most - 1 : most] if cosines.shape[1] > most else True
+
+    return np.nonzero((cosines > bars[:, None]) & (among(size) | (cosines >= near) & among(room)))
+
+
+def _neighbours(size: int, room: int, near: float):
+    """For each key, the pairs of a left and a right row that may enter the list of either.
+
+    Rows of side 0 are on both sides, those of side 1 left only and those of side 2 right only.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for side, ids, copies, vectors in _block_pairs(batches):
+        held, count = [], 0
+
+        def rows() -> pa.RecordBatch:
+            vec_id, other, cosine = (np.concatenate(x) for x in zip(*held, strict=True))
+            return pa.RecordBatch.from_arrays(
+                [pa.array(vec_id, pa.int64()), pa.array(other, pa.int64()), pa.array(cosine, pa.float32())], ["vec_id", "other", "cosine"])
+
+        for side, ids, bars, codes in _by_key(batches, "bar", "code", np.int8):
+            vectors = codes.astype(np.float32)
+            vectors /= np.linalg.norm(vectors, axis=1)[:, None]
             left, right = np.flatnonzero(side < 2), np.flatnonzero(side != 1)
-            linked = vectors[left] @ vectors[right].T >= threshold
-            if side[0] == 0:
+            cosines = vectors[left] @ vectors[right].T
+            cosines[ids[left][:, None] == ids[right]] = -2
+            one_way = np.flatnonzero(side[left] == 1)
+            for table, own, others in ((cosines, left, right), (cosines[one_way].T, right, left[one_way])):
+                if table.size:
+                    row, column = _closest(table, bars[own], size, room, near)
+                    held.append((ids[own[row]], ids[others[column]], table[row, column]))
+                    count += len(row)
+            if count > 100_000:
+                yield rows()
+                held, count = [], 0
+        if held:
+            yield rows()
+
+    return run
+
+
+def _links(threshold: float):
+    """Links between the two blocks of each pair, or within one block: ``vec_id, low, n``.
+
+    ``n`` counts the links of a vector, where one that stands for several counts as often;
+    ``low`` is the smallest vector that it hangs together with.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for side, ids, copies, vectors in _by_key(batches, "copies", "unit", float):
+            left, right = np.flatnonzero(side < 2), np.flatnonzero(side != 1)
+            linked, same = vectors[left] @ vectors[right].T >= threshold, side[0] == 0
+            if same:
                 np.fill_diagonal(linked, False)
             rows, columns = linked.any(axis=1), linked.any(axis=0)
-            if rows.any():
-                left, right, linked = left[rows], right[columns], linked[rows][:, columns]
-                found = result(linked, ids[left], ids[right], copies[left], copies[right], side[0] == 0)
-                yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in found], names)
+            if not rows.any():
+                continue
+            left, right, linked = left[rows], right[columns], linked[rows][:, columns]
+            counts, other_counts = linked @ copies[right], copies[left] @ linked
+            low, other_low = _lowest(linked, ids[left], ids[right])
+            if same:
+                found = ids[left], np.minimum(low, other_low), counts
+            else:
+                found = (np.concatenate(x) for x in ((ids[left], ids[right]), (low, other_low), (counts, other_counts)))
+            yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in found], ["vec_id", "low", "n"])
 
     return run
 
 
-def _forest(linked, left, right, left_copies, right_copies, same) -> tuple[np.ndarray, np.ndarray]:
-    """Each vector with the smallest one that it hangs together with."""
-    if same:
-        np.fill_diagonal(linked, True)
-    most, low, other = np.iinfo(np.int64).max, left, right
+def _lowest(linked: np.ndarray, low: np.ndarray, other: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For the rows and the columns of ``linked``, the smallest id that each hangs together with."""
+    most = np.iinfo(np.int64).max
     while True:
         next_other = np.minimum(other, np.where(linked, low[:, None], most).min(axis=0))
         next_low = np.minimum(low, np.where(linked, next_other, most).min(axis=1))
         if (next_low == low).all() and (next_other == other).all():
-            return np.concatenate((left, right)), np.concatenate((low, other))
+            return low, other
         low, other = next_low, next_other
 
 
-def _counts(linked, left, right, left_copies, right_copies, same) -> tuple[np.ndarray, np.ndarray]:
-    """Links of each vector; a vector that stands for several counts as often."""
-    if same:
-        return left, linked @ right_copies
-    return np.concatenate((left, right)), np.concatenate((linked @ right_copies, left_copies @ linked))
-
-
-def _compare(units: DataFrame, groups: DataFrame, block: int, run: Callable, schema: str) -> DataFrame:
+def _compare(vectors: DataFrame, groups: DataFrame, block: int, run: Callable, schema: str) -> DataFrame:
     """``run`` over all pairs of vectors within each group of ``groups(vec_id, group)``, block against block."""
     sizes = groups.groupBy("group").count().where("count > 1").select("group", F.ceil(F.col("count") / block).cast("int").alias("blocks"))
     placed = groups.join(sizes, "group").withColumn("block", F.pmod(F.xxhash64("vec_id"), "blocks").cast("int"))
     pairs = F.transform(F.sequence(F.lit(0), F.col("blocks") - 1), lambda other: F.struct(
         F.concat_ws("/", "group", F.least("block", other), F.greatest("block", other)).alias("key"),
         F.when(other == F.col("block"), 0).when(F.col("block") < other, 1).otherwise(2).alias("side")))
-    rows = units.join(placed.select("vec_id", F.inline(pairs)), "vec_id").select("key", "side", "vec_id", "copies", "unit")
+    rows = vectors.join(placed.select("vec_id", F.inline(pairs)), "vec_id")
     return rows.repartition("key").sortWithinPartitions("key").mapInArrow(run, schema)
 
 
-def count_links(units: DataFrame, components: DataFrame, threshold: float, block: int) -> DataFrame:
-    """``vec_id, n_links``, comparing all vectors of a component, ``block`` against ``block``."""
-    groups = components.select("vec_id", F.col("component").alias("group"))
-    counts = _compare(units, groups, block, _linked(threshold, _counts, ["vec_id", "n"]), "vec_id long, n long")
-    return counts.groupBy("vec_id").agg(F.sum("n").alias("n_links"))
+NEIGHBOUR = "vec_id long, other long, cosine float"
+
+
+def _lists(found: DataFrame, size: int, room: int, near: float) -> DataFrame:
+    """The ``size`` closest neighbours of each vector; a list that is full of links holds up to ``room``."""
+    pairs = found.groupBy("vec_id", "other").agg(F.max("cosine").alias("cosine"), F.min("fresh").alias("fresh"))
+    rank = F.row_number().over(W.partitionBy("vec_id").orderBy(F.desc("cosine"), "other"))
+    return pairs.withColumn("rank", rank).where(F.col("rank") <= room).where((F.col("rank") <= size) | (F.col("cosine") >= near)).drop("rank")
 
 
-def link_recall(units: DataFrame, linked: DataFrame, threshold: float, sample: int = 1000) -> float:
+def neighbours_of_neighbours(codes: DataFrame, lists: DataFrame, size: int, room: int, near: float, block: int) -> DataFrame:
+    """``lists(vec_id, other, cosine, fresh)`` after one round of descent.
+
+    Every vector is the pivot between those that list it and those that it lists: the
+    latter are compared with each other and with the former.  The work grows with the
+    length of the lists, even where very many list the same vector; they are
+    dealt to several tasks then.  Pivots around which nothing is ``fresh`` are left out.
+    """
+    around = (
+        lists.select(F.col("vec_id").alias("pivot"), F.col("other").alias("vec_id"), F.lit(0).alias("side"), "fresh")
+        .union(lists.select(F.col("other").alias("pivot"), "vec_id", F.lit(1), "fresh"))
+        .groupBy("pivot", "vec_id").agg(F.min("side").alias("side"), F.max("fresh").alias("fresh"))
+    )
+    parts = F.greatest(F.lit(1), F.ceil(F.count_if(F.col("side") == 1) / block)).cast("int").alias("parts")
+    pivots = around.groupBy("pivot").agg(parts, F.max("fresh").alias("any_fresh")).where("any_fresh")
+    part = F.when(F.col("side") == 0, F.sequence(F.lit(0), F.col("parts") - 1)).otherwise(
+        F.array(F.pmod(F.xxhash64("vec_id"), "parts").cast("int")))
+    placed = around.join(pivots, "pivot").select("pivot", "vec_id", "side", F.explode(part).alias("part"))
+    # What a neighbour must exceed to enter a list: nothing while there is room, else its last one; a link always may.
+    bar = F.when(F.count("*") >= size, F.least(F.min("cosine"), F.lit(near - 1e-6))).otherwise(-1.5).cast("float").alias("bar")
+    rows = placed.join(codes.join(lists.groupBy("vec_id").agg(bar), "vec_id"), "vec_id").select(
+        F.concat_ws("/", "pivot", "part").alias("key"), "side", "vec_id", "bar", "code")
+    found = rows.repartition("key").sortWithinPartitions("key").mapInArrow(_neighbours(size, room, near), NEIGHBOUR)
+    return _lists(lists.withColumn("fresh", F.lit(False)).union(found.withColumn("fresh", F.lit(True))), size, room, near)
+
+
+def link_recall(units: DataFrame, linked: DataFrame, threshold: float, sample: int = 1000, enough: int = 50, most: int = 64_000) -> float:
     """Share of its true links that ``linked(vec_id, n_links)`` has for a vector, on average.
 
     ``sample`` vectors are compared with all others; those without links do not count.
+    While fewer than ``enough`` have any, four times as many are taken, ``most`` in the
+    end.  Where even these have no link, there is nothing to measure, and 1 is returned.
     """
     asked = units.orderBy(F.xxhash64("vec_id")).limit(sample).select("vec_id", "label", "unit").collect()
     groups: dict[tuple, list] = {}
@@ -152,33 +231,39 @@ def link_recall(units: DataFrame, linked: DataFrame, threshold: float, sample: i
                 (own, own_units), (ids, units, copies) = zip(*groups[key], strict=True), zip(*others, strict=True)
                 a, b = (np.frombuffer(b"".join(u)).reshape(len(u), -1) for u in (own_units, units))
                 true = ((a @ b.T >= threshold) & (np.array(own)[:, None] != np.array(ids))) @ np.array(copies)
-                yield pa.RecordBatch.from_arrays([pa.array(own, pa.int64()), pa.array(true, pa.int64())], ["vec_id", "n"])
+                some = np.flatnonzero(true)
+                yield pa.RecordBatch.from_arrays([pa.array(np.array(own)[some], pa.int64()), pa.array(true[some], pa.int64())], ["vec_id", "n"])
 
     true = units.select("vec_id", "label", "unit", "copies").mapInArrow(run, "vec_id long, n long").groupBy("vec_id").agg(F.sum("n")).collect()
-    found = dict(map(tuple, linked.where(F.col("vec_id").isin([r["vec_id"] for r in asked])).select("vec_id", "n_links").collect()))
-    shares = [min(1.0, found.get(vec_id, 0) / n) for vec_id, n in true if n]
+    if len(true) < enough and len(asked) == sample < most:
+        return link_recall(units, linked, threshold, min(4 * sample, most), enough, most)
+    found = dict(map(tuple, linked.where(F.col("vec_id").isin([r[0] for r in true])).select("vec_id", "n_links").collect()))
+    shares = [min(1.0, found.get(vec_id, 0) / n) for vec_id, n in true]
     return sum(shares) / len(shares) if shares else 1.0
 
 
 def near_vectors(
-    vectors: DataFrame, threshold: float = 0.93, leaf: int = 1000, block: int = 1000, recall: float = 0.98,
-    most_rounds: int = 3, seed: int = 3,
+    vectors: DataFrame, threshold: float = 0.93, leaf: int = 128, trees: int = 3, size: int = 8, block: int = 1000,
+    recall: float = 0.98, descents: int = 3, most_rounds: int = 3, seed: int = 3,
 ) -> DataFrame:
-    """Link vectors of the same label whose cosine is at least ``threshold``.
+    """Link vectors of the same label whose cosine is at least ``threshold``, by descent on a neighbour graph.
 
     1. Equal vectors are compared as one, which counts as often as it occurs.
-    2. A label of up to ``leaf`` vectors is compared whole.  Random planes part a larger
-       one into leaves of about that size, in as many trees as ``recall`` takes at its depth.
-       All vectors of a leaf are compared, in blocks.
-    3. The links found give the components.  Within a component all vectors
-       are compared, in blocks, so that every link between them counts.
-    4. An audit compares some vectors of the parted labels with all others.  While less
-       than ``recall`` of their links was found, new trees are added; after ``most_rounds``
-       rounds these labels are compared whole, in blocks, which finds every link.
-
-    Cosines are doubles.  Vectors that are null, zero, or hold a null or a non-finite
-    component, and those without a label, link with nothing; so do vectors of
-    different lengths.  ``vec_id`` must be unique and not null.  Other columns are ignored.
+    2. The first graph: random planes part each label into leaves of about ``leaf``
+       vectors, in several ``trees``, and each vector lists its ``size`` closest in them.
+    3. The descent: vectors are compared with the neighbours of their neighbours, and closer
+       ones enter the lists.  A list that is full of links may have more to find,
+       so its room doubles every time.  The descent ends when fewer than one
+       entry in a hundred is new, or after ``descents`` times.
+    4. Lists are ranked by vectors of a byte per component.  All that hangs together by
+       them is compared in doubles, in blocks, which keeps the edges that reach ``threshold``.
+    5. An audit compares some vectors with all others.  While less than ``recall`` of their
+       links was found, new trees are added and the descent goes on; after ``most_rounds``
+       audits labels are compared whole, in blocks, which finds every link.
+
+    Vectors that are null, zero, or hold a null or a non-finite component, and those
+    without a label, link with nothing; so do vectors of different lengths.
+    ``vec_id`` must be unique and not null.  Other columns are ignored.
     Returns ``vec_id, n_links, component_id, kept``.
     """
     scratch = Scratch(vectors.sparkSession, "near-vectors")
@@ -192,21 +277,31 @@ def near_vectors(
         usable.select("vec_id", "label", "unit").join(firsts.select(F.col("first").alias("vec_id"), "copies"), "vec_id")
         .join(firsts.groupBy("label").agg(depth), "label")
     )
-    parted = units.where("depth > 0")
-    any_parted, found = not parted.isEmpty(), None
+    codes = scratch.keep(units.select("vec_id", "unit").mapInArrow(_search_codes, "vec_id long, code binary"))
+    near, room, lists = threshold - 0.01, size, None
     for done in range(most_rounds + 1):
-        whole = done == most_rounds
-        rows = (parted if done else units).withColumn("depth", F.lit(0) if whole else F.col("depth"))
-        groups = scratch.keep(rows.mapInArrow(_leaves(threshold, recall, seed + done), "vec_id long, group string"))
-        new = scratch.keep(_compare(units, groups, block, _linked(threshold, _forest, ["a", "b"]), "a long, b long"))
-        found = new if found is None else found.union(new)
-        components = scratch.keep(connected_components(found, scratch).toDF("vec_id", "component"))
-        links = scratch.keep(count_links(units, components, threshold, block))
-        if whole or not any_parted or link_recall(parted, links, threshold) >= recall:
+        if done == most_rounds:
+            groups = units.select("vec_id", F.concat_ws("/", "label", F.octet_length("unit")).alias("group"))
+        else:
+            leaves = scratch.keep(units.mapInArrow(_leaves(trees, seed + done), "vec_id long, group string"))
+            first = _compare(codes.withColumn("bar", F.lit(-1.5)), leaves, block, _neighbours(size, room, near), NEIGHBOUR)
+            first = first.withColumn("fresh", F.lit(True))
+            lists = scratch.keep(_lists(first if lists is None else lists.withColumn("fresh", F.lit(False)).union(first), size, room, near))
+            for _ in range(descents):
+                room *= 2
+                lists = scratch.keep(neighbours_of_neighbours(codes, lists, size, room, near, block))
+                fresh, entries = lists.agg(F.count_if("fresh"), F.count("*")).first()
+                if 100 * fresh <= entries:
+                    break
+            close = lists.where(F.col("cosine") >= near).select(F.col("vec_id").alias("a"), F.col("other").alias("b"))
+            groups = connected_components(close, scratch).toDF("vec_id", "group")
+        edges = scratch.keep(_compare(units, groups, block, _links(threshold), "vec_id long, low long, n long"))
+        links = edges.groupBy("vec_id").agg(F.sum("n").alias("n_links"))
+        if done == most_rounds or link_recall(units, links, threshold) >= recall:
             break
+    components = connected_components(edges.select(F.col("vec_id").alias("a"), F.col("low").alias("b")), scratch).toDF("first", "component")
     ends = (
-        firsts.join(components.withColumnRenamed("vec_id", "first"), "first", "left")
-        .join(links.withColumnRenamed("vec_id", "first"), "first", "left")
+        firsts.join(components, "first", "left").join(links.withColumnRenamed("vec_id", "first"), "first", "left")
         .select("label", "digest", (F.coalesce("n_links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
                 F.coalesce("component", "first").alias("component_id"))
     )
