@@ -221,13 +221,16 @@ def repeated_text(docs: DataFrame, length: int = 400, gram: int = 96, crowd: int
 
 
 def text_without_repeats(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Bytes that each document loses with all 400-byte strings that also occur elsewhere, and a digest of the rest."""
+    """Bytes that each document loses with all 400-byte strings that also occur elsewhere, and a digest of the rest.
+
+    A repeated row comes back as often as it is there, each with nothing left of its strings.
+    """
     docs = spark.read.parquet(table_path(source_dir, "documents"))
     text = F.coalesce("text", F.lit(""))
     lost = F.aggregate("spans", F.lit(0).cast("long"), lambda total, s: total + s["stop"] - s["start"])
     cut = repeated_text(docs).select(
         *ROW, lost.alias("n_removed"), F.size("spans").cast("long").alias("n_spans"), F.sha2("rest", 256).alias("rest_sha256")
-    )
+    ).dropDuplicates(ROW)
     whole = docs.select(
         "doc_id", F.xxhash64("text").alias("text_key"), F.octet_length(text).cast("long").alias("n_bytes"),
         F.sha2(text.cast("binary"), 256).alias("text_sha256"),
