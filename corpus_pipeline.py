@@ -37,8 +37,11 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def drop_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Take out lines that an earlier document has; a document of which nothing is left goes."""
-    rest = line_templates.drop_recurring_lines(docs)
-    return _with_length(rest.where("n_dropped = 0 OR text RLIKE '[^\\\\x20\\\\x09-\\\\x0D]'"), docs.columns)
+    # Other columns travel in one, so that none is taken for a count of lines.
+    others = F.struct("doc_id", *[c for c in docs.columns if c not in ("doc_id", "text")]).alias("others")
+    rest = line_templates.drop_recurring_lines(docs.select("doc_id", "text", others))
+    left = rest.where("n_dropped = 0 OR text RLIKE '[^\\\\x20\\\\x09-\\\\x0D]'")
+    return _with_length(left.select("text", "others.*"), docs.columns)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
