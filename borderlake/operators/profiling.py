@@ -1,6 +1,6 @@
 """Column profiles of a table: missing values, distinct counts, value ranges.
 
-Each profile is one distributed pass over the table.  Wide aggregates are
+Each profile is one distributed pass over the table (value ranges of text take a second).  Wide aggregates are
 reshaped to one row per column with ``unpivot`` or ``inline`` after
 aggregation, so only one row per column ever leaves the executors.
 """
@@ -49,7 +49,8 @@ def column_value_profile(df: DataFrame) -> DataFrame:
     found with a grouped count (map-side combined, spread over all tasks by the
     value hash, so a hot value never lands on one task), and a second small
     aggregate gives the per-column figures.  Numbers are compared as numbers,
-    text in binary order.
+    text in binary order.  The ends of text columns come from a plain aggregate over
+    the table: among the cells they would make every task sort all of its cells.
     """
     fields = df.schema.fields
     cells = []
@@ -75,14 +76,15 @@ def column_value_profile(df: DataFrame) -> DataFrame:
         F.sum("n").cast("bigint").alias("present"),
         F.count(F.lit(1)).cast("bigint").alias("distinct_values"),
         F.min("num").alias("min_num"), F.max("num").alias("max_num"),
-        F.min("txt").alias("min_txt"), F.max("txt").alias("max_txt"),
     )
+    texts = {i: F.col(f"`{f.name}`").cast("string") for i, f in enumerate(fields) if not isinstance(f.dataType, T.NumericType)}
+    ends = df.agg(F.count(F.lit(1)), *[end(c).alias(f"{end.__name__}_{i}") for i, c in texts.items() for end in (F.min, F.max)])
     names = F.array(*[
-        F.struct(F.lit(i).alias("pos"), F.lit(f.name).alias("column_name"),
-                 F.lit(isinstance(f.dataType, T.NumericType)).alias("is_num"))
+        F.struct(F.lit(i).alias("pos"), F.lit(f.name).alias("column_name"), F.lit(i not in texts).alias("is_num"),
+                 *[(F.col(f"{end}_{i}") if i in texts else F.lit(None).cast("string")).alias(f"{end}_txt") for end in ("min", "max")])
         for i, f in enumerate(fields)
     ])
-    catalog = df.sparkSession.range(1).select(F.inline(names))
+    catalog = ends.select(F.inline(names))
     joined = catalog.join(F.broadcast(per_col), "pos", "left")
     return joined.orderBy("pos").select(
         "column_name",
