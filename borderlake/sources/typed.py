@@ -64,16 +64,18 @@ def typed_admissions(stored: DataFrame) -> DataFrame:
 def load_typed(spark: SparkSession, path: str, target: str) -> DataFrame:
     """Load the delivered records at ``path`` into ``target`` and return them as read back.
 
-    One pass writes ``target/records``, with accepted records in its folder
-    ``accepted=true`` and those set aside, with their reasons and original values, in
-    ``accepted=false``.  ``target/counts`` says how many there are of each; a load that
+    Accepted records go to the folder ``accepted=true`` of ``target/records``, and those set
+    aside, with their reasons and original values, to ``accepted=false``.  Each is written by
+    itself: one write to both folders would have every task sort its records first.  ``target/counts`` says how many there are of each; a load that
     did not write every delivered record raises.
     """
     tables = stored_tables(spark, path, ADMISSIONS_SCHEMA.names)
     typed = reduce(DataFrame.unionByName, [typed_admissions(t) for t in tables])
     marked = typed.withColumn("accepted", F.size("misfits") == 0)
     records = f"{target.rstrip('/')}/records"
-    marked.write.mode("overwrite").partitionBy("accepted").parquet(records)
+    for accepted in (True, False):
+        part = marked.where(F.col("accepted") == accepted).drop("accepted")
+        part.write.mode("overwrite").parquet(f"{records}/accepted={str(accepted).lower()}")
     written = spark.read.schema(marked.schema).parquet(records)
     counts = {r["accepted"]: r["count"] for r in written.groupBy("accepted").count().collect()}
     delivered, accepted, aside = sum(t.count() for t in tables), counts.get(True, 0), counts.get(False, 0)

@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from borderlake.operators import cleaning, profiling
+from borderlake.plans import tables
+from borderlake.sources import typed
 
 
 @pytest.fixture()
@@ -31,3 +34,11 @@ def test_value_ranges_of_text_sort_no_cells(repeats):
     found = profiling.column_value_profile(repeats)
     assert "SortAggregate(key=[pos" not in _plan(found)
     assert [tuple(r) for r in found.where("column_name = 't'").collect()] == [("t", 250, 4, "a", "d")]
+
+
+def test_accepted_and_set_aside_records_have_a_folder_each(spark, small_dir, scratch_dir):
+    records = tables.admissions(spark, small_dir).limit(20).withColumn("cicid", F.lit(1.0))
+    records.write.parquet(f"{scratch_dir}/in")
+    loaded = typed.load_typed(spark, f"{scratch_dir}/in", f"{scratch_dir}/out")
+    parts = [spark.read.parquet(f"{scratch_dir}/out/records/accepted={x}").count() for x in ("true", "false")]
+    assert sum(parts) == loaded.count() == 20
