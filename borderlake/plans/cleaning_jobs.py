@@ -138,7 +138,8 @@ DISTINCT_ROWS_SQL = "SELECT DISTINCT * FROM admissions"
 
 def dedupe_by_key(spark: SparkSession, source_dir: str) -> DataFrame:
     """One admission record per cicid, the smallest by the other columns in table order."""
-    return cleaning.dedupe_by_key(tables.admissions(spark, source_dir), ["cicid"])
+    admissions = tables.admissions(spark, source_dir)
+    return cleaning.dedupe_by_key(admissions, ["cicid"], tasks=cleaning.tasks_for(admissions))
 
 
 DEDUPE_BY_KEY_SQL = (

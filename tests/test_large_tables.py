@@ -42,3 +42,9 @@ def test_accepted_and_set_aside_records_have_a_folder_each(spark, small_dir, scr
     loaded = typed.load_typed(spark, f"{scratch_dir}/in", f"{scratch_dir}/out")
     parts = [spark.read.parquet(f"{scratch_dir}/out/records/accepted={x}").count() for x in ("true", "false")]
     assert sum(parts) == loaded.count() == 20
+
+
+def test_dealt_rows_keep_one_per_key(repeats, large):
+    found = cleaning.dedupe_by_key(repeats, ["k"], tasks=cleaning.tasks_for(repeats))
+    assert _rows(found) == _rows(cleaning.dedupe_by_key(repeats, ["k"])) and found.count() == 4
+    assert _plan(found).count("Exchange hashpartitioning") == 1
