@@ -130,7 +130,8 @@ DROP_MISSING_IN_SUBSET_SQL = (
 
 def distinct_rows(spark: SparkSession, source_dir: str) -> DataFrame:
     """One admission record per distinct combination of all 28 values."""
-    return cleaning.distinct_rows(tables.admissions(spark, source_dir))
+    admissions = tables.admissions(spark, source_dir)
+    return cleaning.distinct_rows(admissions, cleaning.tasks_for(admissions))
 
 
 DISTINCT_ROWS_SQL = "SELECT DISTINCT * FROM admissions"

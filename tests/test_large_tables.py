@@ -48,3 +48,10 @@ def test_dealt_rows_keep_one_per_key(repeats, large):
     found = cleaning.dedupe_by_key(repeats, ["k"], tasks=cleaning.tasks_for(repeats))
     assert _rows(found) == _rows(cleaning.dedupe_by_key(repeats, ["k"])) and found.count() == 4
     assert _plan(found).count("Exchange hashpartitioning") == 1
+
+
+def test_dealt_rows_keep_one_of_each(repeats, large):
+    tasks = cleaning.tasks_for(repeats)
+    found = cleaning.distinct_rows(repeats, tasks)
+    assert _rows(found) == _rows(cleaning.distinct_rows(repeats)) and found.count() == 5
+    assert _plan(found).count("Exchange hashpartitioning") == 1
