@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from borderlake.functions.expressions import age_band, decode_visa, epoch_days_to_date
-from borderlake.operators.cleaning import dedupe_by_key
+from borderlake.operators.cleaning import dedupe_by_key, tasks_for
 
 FLIGHT = ("airline", "flight_no", "arr_date", "port_code")
 
@@ -58,7 +58,7 @@ def open_counts(admissions: DataFrame, least: int = 10) -> DataFrame:
     the last is withheld.  So no record counts twice, and no published figure can be
     split by subtracting another.  Each level works on what the one before left over.
     """
-    records = dedupe_by_key(admissions, ["cicid"]).select(
+    records = dedupe_by_key(admissions, ["cicid"], tasks=tasks_for(admissions)).select(
         F.expr("try_cast(i94yr AS INT) AS year"), F.expr("try_cast(i94mon AS INT) AS i94_month"), decode_visa("i94visa").alias("visa_desc"),
         plain_code("i94port").alias("port_code"), F.expr("try_cast(i94cit AS INT) AS birth_country"), F.col("gender").alias("sex"),
         age_band(F.col("i94bir").try_cast("int")).alias("age_band"),

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from borderlake.operators import cleaning, profiling
+from borderlake.operators import cleaning, profiling, travel
 from borderlake.plans import tables
 from borderlake.sources import typed
 
@@ -55,3 +55,8 @@ def test_dealt_rows_keep_one_of_each(repeats, large):
     found = cleaning.distinct_rows(repeats, tasks)
     assert _rows(found) == _rows(cleaning.distinct_rows(repeats)) and found.count() == 5
     assert _plan(found).count("Exchange hashpartitioning") == 1
+
+
+def test_open_counts_deal_records_by_their_number(spark, small_dir, large):
+    records = tables.admissions(spark, small_dir)
+    assert f", {cleaning.tasks_for(records)}), REPARTITION_BY_NUM" in _plan(travel.open_counts(records))
