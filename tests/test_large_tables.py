@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from borderlake.operators import cleaning, profiling, travel
-from borderlake.plans import tables
+from borderlake.plans import report_jobs, tables
 from borderlake.sources import typed
 
 
@@ -60,3 +60,18 @@ def test_dealt_rows_keep_one_of_each(repeats, large):
 def test_open_counts_deal_records_by_their_number(spark, small_dir, large):
     records = tables.admissions(spark, small_dir)
     assert f", {cleaning.tasks_for(records)}), REPARTITION_BY_NUM" in _plan(travel.open_counts(records))
+
+
+def test_facts_and_travellers_are_dealt_by_their_number(spark, small_dir, large):
+    star = tables.Star(spark, small_dir)
+    wanted = max(-(-star.admissions.count() // 100), spark.sparkContext.defaultParallelism)
+    for name, table in (("fact", star.fact), ("immigrants", star.immigrants)):
+        assert "hashpartitioning(cicid#" in _plan(table) and f", {wanted}), REPARTITION_BY_NUM" in _plan(table), name
+
+
+@pytest.mark.parametrize("job", [
+    report_jobs.weekly_arrivals_iso
+])
+def test_reports_deal_the_fact_by_its_number(spark, small_dir, large, job):
+    tasks = cleaning.tasks_for(tables.admissions(spark, small_dir))
+    assert f", {tasks}), REPARTITION_BY_NUM" in _plan(job(spark, small_dir))
