@@ -70,7 +70,7 @@ def test_facts_and_travellers_are_dealt_by_their_number(spark, small_dir, large)
 
 
 @pytest.mark.parametrize("job", [
-    report_jobs.weekly_arrivals_iso, report_jobs.arrivals_by_port_month
+    report_jobs.weekly_arrivals_iso, report_jobs.arrivals_by_port_month, report_jobs.visitors_per_state_population
 ])
 def test_reports_deal_the_fact_by_its_number(spark, small_dir, large, job):
     tasks = cleaning.tasks_for(tables.admissions(spark, small_dir))
