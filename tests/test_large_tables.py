@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from borderlake.operators import cleaning, profiling, travel
-from borderlake.plans import report_jobs, tables
+from borderlake.plans import lake_jobs, report_jobs, tables
 from borderlake.sources import typed
 
 
@@ -70,7 +70,7 @@ def test_facts_and_travellers_are_dealt_by_their_number(spark, small_dir, large)
 
 
 @pytest.mark.parametrize("job", [
-    report_jobs.weekly_arrivals_iso, report_jobs.arrivals_by_port_month, report_jobs.visitors_per_state_population
+    report_jobs.weekly_arrivals_iso, report_jobs.arrivals_by_port_month, report_jobs.visitors_per_state_population, lake_jobs.check_foreign_keys
 ])
 def test_reports_deal_the_fact_by_its_number(spark, small_dir, large, job):
     tasks = cleaning.tasks_for(tables.admissions(spark, small_dir))
