@@ -13,6 +13,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from borderlake.operators.cleaning import dealt
+
 
 def _result(counted: DataFrame, table_name: str, check_name: str) -> DataFrame:
     v = F.coalesce(F.col("violations"), F.lit(0)).cast("bigint")
@@ -34,17 +36,22 @@ def check_not_null(df: DataFrame, keys: Sequence[str], table_name: str) -> DataF
     return _result(df.agg(F.count_if(cond).alias("violations")), table_name, "key_not_null")
 
 
-def _surplus(df: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """rows - distinct values of ``keys``: a grouped count with map-side combine."""
-    n = "__n"
+def _surplus(df: DataFrame, keys: Sequence[str], tasks: int | None = None) -> DataFrame:
+    """rows - distinct values of ``keys``: a grouped count, with map-side combine unless ``tasks`` deals the rows out first."""
+    n, place = "__n", "__place"
+    if tasks is not None:
+        df, keys = dealt(df, keys, tasks, place), [place, *keys]
     return df.groupBy(*_cols(keys)).agg(F.count(F.lit(1)).alias(n)).agg(
         F.sum(F.col(n) - 1).alias("violations")
     )
 
 
-def check_no_duplicates(df: DataFrame, table_name: str) -> DataFrame:
-    """Rows beyond the first among rows equal in every column (NULL equals NULL)."""
-    return _result(_surplus(df, df.columns), table_name, "no_duplicate_rows")
+def check_no_duplicates(df: DataFrame, table_name: str, tasks: int | None = None) -> DataFrame:
+    """Rows beyond the first among rows equal in every column (NULL equals NULL).
+
+    ``tasks`` (see ``cleaning.tasks_for``) is for large tables that hold few repeats.
+    """
+    return _result(_surplus(df, df.columns, tasks), table_name, "no_duplicate_rows")
 
 
 def check_unique(df: DataFrame, keys: Sequence[str], table_name: str) -> DataFrame:

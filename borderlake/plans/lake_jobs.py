@@ -11,6 +11,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 
 from borderlake.operators import quality
+from borderlake.operators.cleaning import tasks_for
 from borderlake.plans import tables
 from borderlake.plans.pipeline import (
     MONTHLY_FACT_PARTITIONS, RawInputs, build_lake as build_lake_at, load_month, monthly_refresh as refresh_at, write_tables,
@@ -309,7 +310,7 @@ def check_no_duplicate_rows(spark: SparkSession, source_dir: str) -> DataFrame:
     raw = _raw_sources(spark, source_dir)
     return quality.union_all(
         [quality.check_no_duplicates(star[s.name], s.name) for s in LAKE_TABLES]
-        + [quality.check_no_duplicates(raw[n], n) for n, _ in _RAW_KEYS]
+        + [quality.check_no_duplicates(raw[n], n, tasks_for(raw[n])) for n, _ in _RAW_KEYS]
     )
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from borderlake.operators import cleaning, profiling, travel
+from borderlake.operators import cleaning, profiling, quality, travel
 from borderlake.plans import lake_jobs, report_jobs, tables
 from borderlake.sources import typed
 
@@ -75,3 +75,8 @@ def test_facts_and_travellers_are_dealt_by_their_number(spark, small_dir, large)
 def test_reports_deal_the_fact_by_its_number(spark, small_dir, large, job):
     tasks = cleaning.tasks_for(tables.admissions(spark, small_dir))
     assert f", {tasks}), REPARTITION_BY_NUM" in _plan(job(spark, small_dir))
+
+
+def test_dealt_rows_count_the_same_copies(repeats, large):
+    found = quality.check_no_duplicates(repeats, "t", cleaning.tasks_for(repeats))
+    assert [tuple(r) for r in found.collect()] == [("t", "no_duplicate_rows", 295, False)]
