@@ -80,3 +80,8 @@ def test_reports_deal_the_fact_by_its_number(spark, small_dir, large, job):
 def test_dealt_rows_count_the_same_copies(repeats, large):
     found = quality.check_no_duplicates(repeats, "t", cleaning.tasks_for(repeats))
     assert [tuple(r) for r in found.collect()] == [("t", "no_duplicate_rows", 295, False)]
+
+
+@pytest.mark.parametrize("rows", [3_000_000, 30_000_000])
+def test_a_task_gets_no_more_rows_of_a_larger_table(spark, rows):
+    assert rows / cleaning.tasks_for(spark.range(rows)) <= 250_000
