@@ -117,7 +117,7 @@ def _homes(graph: CentroidGraph, boundary: float, copies: int):
 
 
 def _probes(graph: CentroidGraph, ratio: float, sizes: np.ndarray, least: int):
-    """Add ``lists``: those at most ``ratio`` times as far as the nearest, and more while they hold under ``least`` vectors."""
+    """Add ``lists``, nearest first: those at most ``ratio`` times as far as the nearest, and more while they hold under ``least`` vectors."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
@@ -128,8 +128,8 @@ def _probes(graph: CentroidGraph, ratio: float, sizes: np.ndarray, least: int):
                     far = graph.distances(points[open_rows], max(reach, 1.1))
                     chosen = far <= reach * far.min(axis=1, keepdims=True)
                     done = (chosen @ sizes >= least) | chosen.all(axis=1)
-                    for row, own in zip(open_rows[done], chosen[done], strict=True):
-                        lists[row] = np.flatnonzero(own).tolist()
+                    for row, own, away in zip(open_rows[done], chosen[done], far[done], strict=True):
+                        lists[row] = sorted(np.flatnonzero(own).tolist(), key=away.__getitem__)
                     open_rows, reach = open_rows[~done], 1.5 * reach
                 yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(lists, pa.list_(pa.int32()))], [*batch.schema.names, "lists"])
 
@@ -161,7 +161,7 @@ def _largest(queries: np.ndarray, asked: np.ndarray, vectors: np.ndarray, ids: p
 
 
 def _compared(k: int):
-    """The best of one block of a list for each of a block of queries."""
+    """The best of one block of a list for each of a block of queries, as far as they reach its score ``least``."""
 
     def run(vectors: pa.Table, queries: pa.Table) -> pa.Table:
         columns = [np.zeros(0, np.int64), np.zeros(0), np.zeros(0, np.int64)]
@@ -170,7 +170,8 @@ def _compared(k: int):
             row, score, vec_id, _ = _largest(
                 asked, _matrix(queries.column("embedding")), _matrix(vectors.column("embedding")), vectors.column("ids").combine_chunks(), k
             )
-            columns = [asked[row], score, vec_id]
+            enough = score >= queries.column("least").to_numpy()[row]
+            columns = [asked[row][enough], score[enough], vec_id[enough]]
         return pa.table(dict(zip(("query_id", "score", "vec_id"), columns, strict=True)))
 
     return run
@@ -236,7 +237,8 @@ def nearest_vectors(
     4. A query searches the lists whose centres are at most a certain ratio farther than the
        nearest one.  The ratio is measured: ``audited`` queries are compared with all
        vectors, and it is the smallest that finds a share ``recall`` of what they should find.
-    5. Queries and lists meet in blocks of at most about ``block`` rows each.
+    5. Queries and lists meet in blocks of at most about ``block`` rows each.  The nearest list comes first;
+       the others then only give what is at least as near as the ``k``-th found there.
 
     Scores are doubles over the vectors as given.  Ties go to the smaller id, and with fewer
     than ``k`` other vectors all are returned.  Vectors that are null, zero, or hold a null or
@@ -279,20 +281,29 @@ def nearest_vectors(
     def blocks(table: DataFrame, name: str) -> DataFrame:
         return table.select(F.explode("lists").alias("list")).groupBy("list").agg(F.ceil(F.count("*") / block).cast("int").alias(name))
 
-    # One row per list, so its size is bounded by the sample.
-    parts = F.broadcast(blocks(entries, "vector_blocks").join(blocks(probes, "query_blocks"), "list"))
-
-    def dealt(table: DataFrame, own: str, other: str, spread) -> DataFrame:
-        placed = table.withColumn("list", F.explode("lists")).drop("lists").join(parts, "list")
-        every = F.explode(F.sequence(F.lit(0), F.col(f"{other}_blocks") - 1)).alias(f"{other}_block")
-        return placed.select("*", F.pmod(spread, F.col(f"{own}_blocks")).cast("int").alias(f"{own}_block"), every).drop("vector_blocks", "query_blocks")
-
-    key = ["list", "vector_block", "query_block"]
-    found = (
-        dealt(entries, "vector", "query", F.xxhash64("ids")).groupBy(*key)
-        .cogroup(dealt(probes, "query", "vector", F.xxhash64("vec_id")).groupBy(*key))
-        .applyInArrow(_compared(k), "query_id long, score double, vec_id long")
-    )
+    def searched(probes: DataFrame) -> DataFrame:
+        # One row per list, so its size is bounded by the sample.
+        parts = F.broadcast(blocks(entries, "vector_blocks").join(blocks(probes, "query_blocks"), "list"))
+
+        def dealt(table: DataFrame, own: str, other: str, spread) -> DataFrame:
+            placed = table.withColumn("list", F.explode("lists")).drop("lists").join(parts, "list")
+            every = F.explode(F.sequence(F.lit(0), F.col(f"{other}_blocks") - 1)).alias(f"{other}_block")
+            return placed.select("*", F.pmod(spread, F.col(f"{own}_blocks")).cast("int").alias(f"{own}_block"), every).drop("vector_blocks", "query_blocks")
+
+        key = ["list", "vector_block", "query_block"]
+        return (
+            dealt(entries, "vector", "query", F.xxhash64("ids")).groupBy(*key)
+            .cogroup(dealt(probes, "query", "vector", F.xxhash64("vec_id")).groupBy(*key))
+            .applyInArrow(_compared(k), "query_id long, score double, vec_id long")
+        )
+
+    # What the nearest list holds is found first: from the others only what is as near as its k-th can be among the k nearest.
+    unbounded = F.lit(float("-inf"))
+    first = scratch.keep(searched(probes.withColumns({"lists": F.slice("lists", 1, 1), "least": unbounded})))
+    reached = ranked(first, k).where(F.col("rank") == k).select(F.col("query_id").alias("vec_id"), F.col("score").alias("least"))
+    others = probes.withColumn("lists", F.expr("slice(lists, 2, size(lists))")).where(F.size("lists") > 0)
+    others = scratch.keep(others.join(reached, "vec_id", "left").withColumn("least", F.coalesce("least", unbounded)))
+    found = first.union(searched(others))
     # A neighbour is found in up to ``copies`` lists, so that many times k rows hold the k nearest.
     return ranked(ranked(found, k * copies).drop("rank").distinct(), k).select("query_id", "rank", "vec_id", "score")
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from borderlake.llm import nearest_vectors as nearest
@@ -72,3 +73,10 @@ def test_recall_over_many_lists(spark, tmp_path, spread):
     assert found.keys() == want.keys() and all(len(rows) == 20 for rows in found.values())
     hits = sum(len({i for i, _ in rows} & {i for i, _ in found[query]}) for query, rows in want.items())
     assert hits >= 0.93 * 20 * len(want)
+
+
+def test_other_lists_give_only_what_reaches_the_first():
+    vectors = pa.table({"embedding": [[1.0, 0.0], [2.0, 0.0], [3.0, 0.0]], "ids": [[1], [2], [3]]})
+    queries = pa.table({"vec_id": [8, 9], "embedding": [[1.0, 0.0], [1.0, 0.0]], "least": [2.0, float("-inf")]})
+    found = nearest._compared(3)(vectors, queries)
+    assert [*zip(*found.to_pydict().values(), strict=True)] == [(8, 3.0, 3), (8, 2.0, 2), (9, 3.0, 3), (9, 2.0, 2), (9, 1.0, 1)]
