@@ -22,6 +22,9 @@ from borderlake.sources.readers import table_path
 BASE_KINDS = ("email", "ip", "card", "phone")
 ADDED_KINDS = ("number", "secret")
 
+# Thresholds for the scores of added kinds are whole parts of one.
+SCORE_STEPS = 1000
+
 EMAIL_NAME = re.compile(r"[A-Za-z0-9._%+-]")
 EMAIL_HOST = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 # A match takes all digits it can, so none starts inside a run of digits.
@@ -149,37 +152,43 @@ def _candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
-def train_selector(
-    found: DataFrame, most: int = 20_000, precision: float = 0.95
-) -> tuple[GBTClassificationModel, dict[str, float]] | None:
+def train_selector(found: DataFrame, precision: float = 0.95) -> tuple[GBTClassificationModel, dict[str, float]] | None:
     """Boosted trees over labelled candidates, and for each kind the score from which on they are trusted.
 
-    At most ``most`` candidates are used, chosen by a hash of where they stand.  A
-    fifth of them is kept back; a threshold is the lowest at which ``precision`` of
-    those of its kind above it are personal data.  Without both labels in both parts there
+    All labelled candidates are used.  A fifth of them, chosen by a hash of where they
+    stand, is kept back from the trees; a threshold is the lowest score, in steps of a thousandth, at which
+    ``precision`` of those of its kind above it are personal data.  Without both labels in both parts there
     is nothing to learn, and the result is None.
     """
-    order = F.xxhash64("doc_id", "start", "end", "kind")
+    place = F.xxhash64("doc_id", "start", "end", "kind")
     rows = (
         found.where("label IS NOT NULL AND kind NOT IN ('email', 'ip')")
-        .select("label", "features", F.when(F.col("kind") == "secret", "secret").otherwise("number").alias("kind"), order.alias("order"))
-        .orderBy("order").limit(most)
-        .select("label", "kind", array_to_vector("features").alias("features"), (F.pmod("order", F.lit(5)) == 0).alias("kept_back"))
-    ).cache()
+        .select("label", F.when(F.col("kind") == "secret", "secret").otherwise("number").alias("kind"),
+                array_to_vector("features").alias("features"), (F.pmod(place, F.lit(5)) == 0).alias("kept_back"))
+    )
     counts = {(r["kept_back"], r["label"]) for r in rows.groupBy("kept_back", "label").count().collect()}
     if len(counts) < 4:
         return None
     model = GBTClassifier(maxIter=20, maxDepth=4, stepSize=0.3, seed=5).fit(rows.where("NOT kept_back"))
-    judged = model.transform(rows.where("kept_back")).select("kind", vector_to_array("probability")[1].alias("score"), "label").collect()
-    rows.unpersist()
+    step = F.floor(vector_to_array("probability")[1] * SCORE_STEPS).alias("step")
+    judged = model.transform(rows.where("kept_back")).groupBy("kind", step).agg(F.count("*").alias("n"), F.sum("label").alias("right"))
+    # At most one row per kind and step.
+    return model, trusted_from([tuple(r) for r in judged.collect()], precision)
+
+
+def trusted_from(judged: list[tuple[str, int, int, int]], precision: float) -> dict[str, float]:
+    """For each kind the lowest score, at least a half, above which a share ``precision`` is right.
+
+    ``judged`` has ``kind, step, n, right``: of ``n`` candidates whose score lies in a step, ``right`` are personal data.
+    """
     thresholds = {}
     for kind in ADDED_KINDS:
-        right, thresholds[kind] = 0, 1.0
-        for n, (score, label) in enumerate(sorted(((r["score"], r["label"]) for r in judged if r["kind"] == kind), reverse=True), 1):
-            right += label
-            if right >= precision * n:
-                thresholds[kind] = max(score, 0.5)
-    return model, thresholds
+        all_n, all_right, thresholds[kind] = 0, 0, 1.0
+        for step, n, right in sorted((j[1:] for j in judged if j[0] == kind), reverse=True):
+            all_n, all_right = all_n + n, all_right + right
+            if all_right >= precision * all_n:
+                thresholds[kind] = max(step / SCORE_STEPS, 0.5)
+    return thresholds
 
 
 def personal_data(docs: DataFrame) -> DataFrame:

@@ -16,6 +16,7 @@ from collections import Counter
 import numpy as np
 import pytest
 import tiktoken
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
 from borderlake.llm import (
@@ -245,6 +246,30 @@ def test_mixes_meet_their_targets(spark):
     assert again == {k: v for k, v in copies.items() if v}
 
 
+def test_selector_learns_from_all_labelled_candidates(spark, monkeypatch):
+    learned = []
+
+    class Trees:
+        """Stands for the boosted trees: notes what they learn from, and gives every candidate its label as score."""
+
+        def __init__(self, **settings):
+            pass
+
+        def fit(self, rows):
+            learned.append(rows.count())
+            return self
+
+        def transform(self, rows):
+            return rows.withColumn("probability", array_to_vector(F.array(F.lit(0.0), F.col("label") * 0.9)))
+
+    monkeypatch.setattr(personal_data, "GBTClassifier", Trees)
+    found = spark.range(30_000).selectExpr(
+        "id AS doc_id", "1 AS start", "9 AS end", "'number' AS kind", "int(id % 2) AS label", "array(double(id)) AS features")
+    _, thresholds = personal_data.train_selector(found)
+    assert learned == [found.where("pmod(xxhash64(doc_id, start, end, kind), 5) <> 0").count()]
+    assert thresholds == {"number": 0.9, "secret": 1.0}
+
+
 def test_sure_personal_data_equals_plain_patterns():
     plain = {
         "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
