@@ -10,9 +10,7 @@ files stay under ``_compacted`` in the lake for the user to remove.
 
 from __future__ import annotations
 
-from urllib.parse import unquote
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from borderlake.schemas import TableSpec
@@ -44,6 +42,10 @@ class Folders:
             return [below] if below else []
         return [leaf for n in names for leaf in self.leaves(path, f"{below}/{n}" if below else n)]
 
+    def encoded(self, path: str) -> str:
+        """``path`` as it stands in the ``_metadata`` of rows read from it."""
+        return self.path(path).toUri().toString()
+
     def move(self, source: str, target: str) -> None:
         self.fs.mkdirs(self.path(target).getParent())
         if not self.fs.rename(self.path(source), self.path(target)):
@@ -63,16 +65,23 @@ def restore_stopped(folders: Folders, table: str, runs: str) -> int:
 
 def _content(rows: DataFrame) -> tuple:
     """A count and checksums that no reordering changes, and a lost, doubled or altered row does."""
-    mixed = F.xxhash64(*[F.coalesce(F.col(c).cast("string"), F.lit("\0")) for c in rows.columns])
+    mixed = F.xxhash64(*[part for c in rows.columns for part in (F.col(c), F.col(c).isNull())])
     return tuple(rows.agg(F.count(F.lit(1)), F.sum(mixed.cast("decimal(20,0)")), F.bit_xor(F.xxhash64(mixed))).first())
 
 
+def _folder(path: str) -> Column:
+    """The folder of a file path."""
+    return F.expr(f"left({path}, length({path}) - length(substring_index({path}, '/', -1)) - 1)")
+
+
 def compact_table(
     spark: SparkSession, root: str, spec: TableSpec, partition_by: list[str] | None = None, target_bytes: int = TARGET_BYTES
 ) -> tuple[int, int]:
     """Merge the files of one lake table; returns how many data files it had and has.
 
     A partition of less than ``target_bytes`` becomes one file, and none gets more files than it had.
+    Sizes come from the file listing, so no file of a folder that stays is opened, and merged
+    rows are written as they come, so a task does not hold those of a whole file.
     """
     table = lake.table_location(root, spec.name)
     runs = f"{root.rstrip('/')}/_compacted/{spec.name}"
@@ -80,30 +89,32 @@ def compact_table(
     folders = Folders(spark, root)
     restore_stopped(folders, table, runs)
 
-    def stored(*leaves: str) -> DataFrame:
-        return spark.read.schema(spec.schema).option("basePath", table).parquet(*[f"{table}/{leaf}" for leaf in leaves] or [table])
+    def files() -> DataFrame:
+        return spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(table).select("path", "length")
 
-    before = len(stored().inputFiles())
-    folder = F.regexp_extract("_metadata.file_path", "^(.*)/[^/]*$", 1)
-    files = stored().select(folder.alias("folder"), "_metadata.file_path", "_metadata.file_size").distinct()
-    wanted = F.ceil(F.sum("file_size") / target_bytes)
-    crowded = files.groupBy("folder").agg(F.count(F.lit(1)).alias("files"), wanted.alias("wanted")).where("files > wanted")
+    sizes = files().groupBy(_folder("path").alias("folder")).agg(F.count(F.lit(1)).alias("files"), F.sum("length").alias("bytes"))
+    sizes = sizes.withColumn("wanted", F.greatest(F.ceil(F.col("bytes") / target_bytes), F.lit(1))).persist()
+    before = sizes.agg(F.coalesce(F.sum("files"), F.lit(0))).first()[0]
     # A row per folder to rewrite, which is also what has to be moved.
-    plan = {r["folder"]: r["wanted"] for r in crowded.collect()}
+    plan = [(r["folder"], r["wanted"]) for r in sizes.where("files > wanted").collect()]
+    sizes.unpersist()
     if not plan:
         return before, before
-    start = len(next(iter(plan)).rsplit(f"/{spec.name}.parquet/", 1)[0]) + len(f"/{spec.name}.parquet/")
-    leaves = [unquote(f[start:]) for f in plan]
+    start = len(plan[0][0].rsplit(f"/{spec.name}.parquet/", 1)[0]) + len(f"/{spec.name}.parquet/")
+    leaves = [folder[start:] for folder, _ in plan]
     run = f"{runs}/{len(folders.inside(runs)):06d}"
-    rows = stored(*leaves)
-    parts = spark.createDataFrame(list(plan.items()), "folder string, wanted long")
+    rows = spark.read.schema(spec.schema).option("basePath", table).parquet(*[f"{table}/{leaf}" for leaf in leaves])
+    parts = spark.createDataFrame(
+        [(folders.encoded(folder), i, wanted) for i, (folder, wanted) in enumerate(plan)], "folder string, part int, wanted long")
     place = F.pmod(F.xxhash64("file_path", "row_index"), F.col("wanted"))
-    dealt = rows.select("*", folder.alias("folder"), "_metadata.file_path", "_metadata.row_index").join(parts, "folder")
-    dealt.withColumn("place", place).repartition("folder", "place").select(*spec.columns).write.partitionBy(*columns).parquet(f"{run}/new")
+    named = rows.select("*", "_metadata.file_path", "_metadata.row_index").withColumn("folder", _folder("file_path"))
+    dealt = named.join(F.broadcast(parts), "folder").select(*spec.columns, "part", place.alias("place")).repartition("part", "place")
+    with lake.unsorted_writes(spark):
+        dealt.select(*spec.columns).write.partitionBy(*columns).parquet(f"{run}/new")
     new = spark.read.schema(spec.schema).option("basePath", f"{run}/new").parquet(f"{run}/new")
     if _content(rows.select(*spec.columns)) != _content(new.select(*spec.columns)):
         raise RuntimeError(f"the rewritten files of {spec.name} differ from the old ones; the table is as it was")
     for leaf in leaves:
         folders.move(f"{table}/{leaf}", f"{run}/old/{leaf}")
         folders.move(f"{run}/new/{leaf}", f"{table}/{leaf}")
-    return before, len(stored().inputFiles())
+    return before, files().count()

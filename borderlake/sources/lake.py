@@ -11,6 +11,9 @@ type and an empty table still has every column.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
@@ -38,6 +41,25 @@ def _text_columns(schema: StructType, names: list[str]) -> list[str]:
     return [n for n in names if isinstance(schema[n].dataType, StringType)]
 
 
+# Files that one task holds open at once when it writes rows as they come.
+OPEN_FILES = 32
+
+
+@contextmanager
+def unsorted_writes(spark: SparkSession) -> Iterator[None]:
+    """Partitioned writes inside keep a file open per folder instead of sorting each task's rows by folder.
+
+    A task that meets more than ``OPEN_FILES`` folders sorts the rows of the others.
+    """
+    name = "spark.sql.maxConcurrentOutputFileWriters"
+    before = spark.conf.get(name)
+    spark.conf.set(name, str(OPEN_FILES))
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def table_location(root: str, name: str) -> str:
     """Path of one lake table under a lake root (any Hadoop file-system URI)."""
     return f"{root.rstrip('/')}/{name}.parquet"

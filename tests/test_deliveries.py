@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from datetime import date, timedelta
 
 import pytest
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from borderlake.models.forecast import forecast_beside_actual
 from borderlake.operators import analytics, deliveries, history, labels, star, summary, travel
 from borderlake.plans import delivery_jobs, lake_jobs, model_jobs, pipeline
-from borderlake.schemas import ADMISSIONS_SCHEMA, AIRPORT_CODES_SCHEMA, CITY_DEMOGRAPHICS_SCHEMA, I94_FACT
+from borderlake.schemas import ADMISSIONS_SCHEMA, AIRPORT_CODES_SCHEMA, CITY_DEMOGRAPHICS_SCHEMA, DEMOGRAPHICS, I94_FACT, IMMIGRANTS
 from borderlake.sources import compaction, lake
 
 NAN = float("nan")
@@ -190,6 +191,27 @@ def test_compaction_merges_files_and_survives_a_stop(spark, scratch_dir, monkeyp
     assert report["immigrants"][1] == 3
 
 
+def test_compaction_opens_no_file_of_a_folder_that_stays(spark, scratch_dir):
+    _lake(spark, scratch_dir, (1, 2))
+    alone = f"{scratch_dir}/immigrants.parquet/birth_country=999"
+    os.makedirs(alone)
+    with open(f"{alone}/part-0.parquet", "w") as file:
+        file.write("made up for this test: not a Parquet file")
+    assert compaction.compact_table(spark, scratch_dir, IMMIGRANTS) == (7, 4)
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == "0"
+
+
+def test_compaction_finds_folders_whose_names_are_escaped(spark, scratch_dir):
+    names = ["St. Paul + 1", "a/b=c", "50%", "é", None, ""]  # made up
+    rows = spark.createDataFrame([(i, n) for i, n in enumerate(names)], "unique_id long, city string")
+    table = rows.select(*[F.col(f.name) if f.name in rows.columns else F.lit(None).cast(f.dataType).alias(f.name) for f in DEMOGRAPHICS.schema])
+    for _ in range(2):
+        lake.write_table(table, scratch_dir, DEMOGRAPHICS, mode="append")
+    assert compaction.compact_table(spark, scratch_dir, DEMOGRAPHICS) == (12, 6)
+    back = lake.read_table(spark, scratch_dir, DEMOGRAPHICS).select("unique_id", "city").collect()
+    assert sorted((r[0], r[1]) for r in back) == sorted([*enumerate(names)] * 2, key=lambda r: r[0])
+
+
 def test_latest_month_is_found_in_the_table(spark, scratch_dir):
     _lake(spark, scratch_dir, (2, 3))
     assert {r["i94_month"] for r in lake.read_latest_month(spark, scratch_dir).collect()} == {3}
