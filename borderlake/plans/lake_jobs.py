@@ -166,7 +166,8 @@ def load_every_month(spark: SparkSession, source_dir: str, root: str) -> list[Da
     sources = raw_inputs(spark, source_dir)
     delivered = f"{root}/_delivered"
     file_month = ["i94yr", "i94mon"]
-    lake.write_partitioned(sources.admissions, delivered, file_month)
+    with lake.unsorted_writes(spark):
+        sources.admissions.write.partitionBy(*file_month).parquet(delivered)
     by_month = spark.read.schema(sources.admissions.schema).parquet(delivered).select(*sources.admissions.columns)
     months = sorted(
         (int(r[0]), int(r[1])) for r in by_month.select(*file_month).distinct().collect() if r[0] is not None and r[1] is not None)

@@ -111,30 +111,32 @@ def monthly_refresh(spark: SparkSession, sources: RawInputs, root: str) -> DataF
 
 
 def _append_missing(spark: SparkSession, new_rows: DataFrame, root: str, spec: TableSpec) -> int:
-    """Append rows of ``new_rows`` not yet in the table; returns how many were added.
+    """Append rows of ``new_rows``, which are distinct, not yet in the table; returns how many were added.
 
     The rows to add are written to a staging folder first, so the count and the
     append see the same rows; the anti-join is against the table as it is now,
     which makes a rerun after a partial append add only what is still missing.
     """
     path = lake.table_location(root, spec.name)
-    rows = _staged(new_rows.select(*spec.columns).distinct(), root, f"{spec.name}_all")
+    rows = _staged(new_rows.select(*spec.columns), root, f"{spec.name}_all")
     known = _exists(spark, path)
+    key = spec.key[0]
+    low, high, added, folders = rows.agg(F.min(key), F.max(key), F.count(F.lit(1)), F.approx_count_distinct(spec.partition_by)).first()
     if known:
-        key = spec.key[0]
-        low, high = rows.agg(F.min(key), F.max(key)).first()
         current = lake.read_partitioned(spark, path, spec).where(F.col(key).between(F.lit(low), F.lit(high)) | F.col(key).isNull())
         cond = reduce(lambda a, b: a & b, [rows[c].eqNullSafe(current[c]) for c in spec.columns])
         rows = _staged(rows.join(current, cond, "left_anti"), root, spec.name)
-    added = rows.count()
+        added = rows.count()
     if added or not known:
         # A few rows for very many folders would otherwise all be written by one task.
-        lake.write_partitioned(rows, path, spec.partition_by, mode="append", small_partitions=added < SPREAD_BELOW)
+        spread = spec.small_partitions or (folders > FEW_FOLDERS and added < SPREAD_BELOW)
+        lake.write_partitioned(rows, path, spec.partition_by, mode="append", small_partitions=spread)
     return added
 
 
-# Appends of fewer rows are spread over tasks by partition value; larger ones by size.
+# Appends of fewer rows to more folders are spread over tasks by partition value; others by size.
 SPREAD_BELOW = 1_000_000
+FEW_FOLDERS = 16
 
 
 def _staged(rows: DataFrame, root: str, name: str) -> DataFrame:
@@ -168,17 +170,20 @@ def load_month(spark: SparkSession, sources: RawInputs, root: str, year: int, mo
     )
     cleaned = _staged(cleaning.clean_immigration(batch), root, "records")
     fact_path = lake.table_location(root, I94_FACT.name)
-    month_rows = modeling.build_fact_i94(cleaned)
+    # Dealt out by record before repeats are dropped, so no task holds those of a whole file.
+    tasks = cleaning.tasks_for(cleaned)
+    month_rows = modeling.build_fact_i94(cleaned, cluster_by="cicid", tasks=tasks)
     lake.write_partitioned(month_rows.select(*I94_FACT.columns), fact_path, MONTHLY_FACT_PARTITIONS,
                            mode="overwrite", dynamic=True)
-    if month_rows.isEmpty():
+    if cleaned.isEmpty():
         # Replacing partitions leaves one without new rows as it was, so its folder is written empty.
         month_rows.select(*[c for c in I94_FACT.columns if c not in MONTHLY_FACT_PARTITIONS]).write.mode("overwrite").parquet(
             f"{fact_path}/year={year}/i94_month={month}"
         )
     fact_month = lake.read_month(spark, root, year, month)
     report = [(I94_FACT.name, fact_month.count())]
-    report.append((IMMIGRANTS.name, _append_missing(spark, modeling.build_dim_immigrants(cleaned), root, IMMIGRANTS)))
+    travellers = modeling.build_dim_immigrants(cleaned, cluster_by="cicid", tasks=tasks)
+    report.append((IMMIGRANTS.name, _append_missing(spark, travellers, root, IMMIGRANTS)))
     report.append((ARRIVALS.name, _append_missing(
         spark, modeling.calendar_from_fact(fact_month, "arr_date", "arrdate"), root, ARRIVALS)))
     report.append((DEPARTURES.name, _append_missing(

@@ -6,8 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from borderlake.operators import cleaning, profiling, quality, travel
-from borderlake.plans import lake_jobs, report_jobs, tables
-from borderlake.sources import typed
+from borderlake.plans import lake_jobs, pipeline, report_jobs, tables
+from borderlake.sources import lake, typed
 
 
 @pytest.fixture()
@@ -77,6 +77,20 @@ def test_reports_deal_the_fact_by_its_number(spark, small_dir, large, job):
     assert f", {tasks}), REPARTITION_BY_NUM" in _plan(job(spark, small_dir))
 
 
+def test_a_month_load_deals_records_by_their_number_and_cities_over_all_tasks(spark, small_dir, scratch_dir, large, monkeypatch):
+    write, written = lake.write_partitioned, {}
+
+    def noted(df, path, *args, **options):
+        written[path.rsplit("/", 1)[1]] = (_plan(df), options.get("small_partitions", False))
+        write(df, path, *args, **options)
+
+    monkeypatch.setattr(lake, "write_partitioned", noted)
+    monkeypatch.setattr(pipeline, "SPREAD_BELOW", 0)
+    pipeline.load_month(spark, lake_jobs.raw_inputs(spark, small_dir), scratch_dir, 2016, 4)
+    assert "REPARTITION_BY_NUM" in written["i94_fact.parquet"][0]
+    assert written["demographics.parquet"][1] and not written["arrivals.parquet"][1]
+
+
 def test_dealt_rows_count_the_same_copies(repeats, large):
     found = quality.check_no_duplicates(repeats, "t", cleaning.tasks_for(repeats))
     assert [tuple(r) for r in found.collect()] == [("t", "no_duplicate_rows", 295, False)]
